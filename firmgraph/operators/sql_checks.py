@@ -1,0 +1,4 @@
+"""Plain-SQL statements of what some jobs return, over tables registered under
+their own names. Tests run them in DuckDB and compare with the Spark jobs."""
+
+ORACLE_SQL: dict[str, str] = {}
