@@ -458,3 +458,73 @@ def typed_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# ------------------------------------------------------------ whole run
+
+def _raw_inputs(spark, folder):
+    return {n: load_input(spark, folder, n) for n in ("csv_files", "search_responses", "site_pages",
+                                                     "model_replies")}
+
+
+def full_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Import, discover, analyse and collect in order, in a fresh resumable state folder."""
+    from .plans.run import enrichment_run
+
+    _prep(spark)
+    stored = {n: load_stored(spark, folder, n) for n in STORED_SCHEMAS}
+    state = _session.new_run_folder(spark, "enrichment_run")
+    result, _ = enrichment_run(spark, _raw_inputs(spark, folder), stored, state)
+    save_table(result, state, "result")
+    return spark.read.parquet(os.path.join(state, "result.parquet"))
+
+
+# ------------------------------------------------------------- streaming
+
+def _stream_sink(spark, job):
+    return _session.new_run_folder(spark, job)
+
+
+def streamed_domains(spark: SparkSession, folder: str) -> DataFrame:
+    from .streaming.phases import stream_discover_domains
+    from .streaming.runner import table_stream
+    from .tables import INPUT_SCHEMAS
+
+    _prep(spark)
+    firms, domains = _stored(spark, folder, "firms", "firm_domains")
+    sink = _stream_sink(spark, "stream_discover_domains")
+    stream = table_stream(spark, folder, "search_responses", INPUT_SCHEMAS["search_responses"])
+    merged = stream_discover_domains(spark, stream, firms, domains, sink)
+    save_table(merged, sink, "firm_domains")
+    return spark.read.parquet(os.path.join(sink, "firm_domains.parquet")).select(
+        "company_id", "domain", "method", "score", "validated")
+
+
+def streamed_analyses(spark: SparkSession, folder: str) -> DataFrame:
+    from .streaming.phases import stream_analyze_sites
+    from .streaming.runner import table_stream
+    from .tables import INPUT_SCHEMAS
+
+    _prep(spark)
+    firms, domains, analyses = _stored(spark, folder, "firms", "firm_domains", "site_analyses")
+    sink = _stream_sink(spark, "stream_analyze_sites")
+    stream = table_stream(spark, folder, "model_replies", INPUT_SCHEMAS["model_replies"])
+    merged = stream_analyze_sites(spark, stream, firms, domains, analyses, _site_pages(spark, folder), sink)
+    save_table(merged, sink, "site_analyses")
+    return spark.read.parquet(os.path.join(sink, "site_analyses.parquet")).select(
+        "company_id", "chatbot_type", "widget")
+
+
+def streamed_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    from .streaming.phases import stream_collect_emails
+    from .streaming.runner import table_stream
+    from .tables import INPUT_SCHEMAS
+
+    _prep(spark)
+    firms, domains, emails = _stored(spark, folder, "firms", "firm_domains", "email_candidates")
+    sink = _stream_sink(spark, "stream_collect_emails")
+    stream = table_stream(spark, folder, "site_pages", INPUT_SCHEMAS["site_pages"])
+    merged = stream_collect_emails(spark, stream, firms, domains, emails, sink)
+    save_table(merged, sink, "email_candidates")
+    return spark.read.parquet(os.path.join(sink, "email_candidates.parquet")).select(
+        "company_id", "email", "source_path")
