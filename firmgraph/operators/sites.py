@@ -214,3 +214,39 @@ def site_widget_contacts(pages: DataFrame) -> DataFrame:
     return out.select(F.col("site").alias("domain"), "widget",
                       F.array_join(F.coalesce(F.col("e"), F.array().cast("array<string>")), ",").alias("emails"),
                       F.coalesce(F.size("e"), F.lit(0)).cast("long").alias("email_count"))
+
+
+# Plain-SQL statements of the same results (DuckDB dialect), for cross-checks.
+
+FETCH_OK_FILTER_SQL = """
+SELECT domain, path, status, fetched_at
+FROM site_pages
+WHERE error IS NULL AND status IS NOT NULL AND status < 400 AND html IS NOT NULL
+"""
+
+CONTACT_URLS_SQL = """
+WITH d AS (SELECT DISTINCT domain FROM firm_domains WHERE validated AND domain IS NOT NULL),
+     p AS (SELECT * FROM (VALUES (0, ''), (1, '/contacto'), (2, '/contactos'), (3, '/contact'),
+                                 (4, '/contact-us'), (5, '/sobre'), (6, '/sobre-nos'), (7, '/about'),
+                                 (8, '/about-us'), (9, '/quem-somos')) AS t(path_rank, path))
+SELECT d.domain, CAST(p.path_rank AS INTEGER) AS path_rank, p.path, 'https://' || d.domain || p.path AS url
+FROM d CROSS JOIN p
+"""
+
+WIDGET_DETECT_SQL = """
+SELECT domain, path, fetched_at,
+  CASE
+    WHEN html IS NULL OR html = '' THEN NULL
+    WHEN contains(html, 'widget.intercom.io') OR contains(html, 'intercomcdn.com')
+         OR contains(html, 'Intercom(''boot''') THEN 'intercom'
+    WHEN contains(html, 'js.driftt.com') OR contains(html, 'drift.load(') OR contains(html, 'driftt.com')
+         THEN 'drift'
+    WHEN contains(html, 'code.tidio.co') THEN 'tidio'
+    WHEN contains(html, 'static.zdassets.com') OR contains(html, 'zendesk.com/embeddable') THEN 'zendesk'
+    WHEN contains(html, 'client.crisp.chat') OR contains(html, 'window.$crisp') THEN 'crisp'
+    WHEN contains(html, 'embed.tawk.to') THEN 'tawk.to'
+    WHEN regexp_matches(html, '(?i)(id|class|src)=["''][^"'']*chat[^"'']*["'']') THEN 'generico'
+  END AS widget
+FROM site_pages
+WHERE html IS NOT NULL
+"""

@@ -110,3 +110,89 @@ def chatbot_prevalence(firms: DataFrame, analyses: DataFrame) -> DataFrame:
         count_if(F.col("chatbot_type") == "chatbot_deterministico").alias("chatbot_deterministico"),
         count_if(F.col("chatbot_type") == "chatbot_ia_real").alias("chatbot_ia_real"),
         count_if(F.col("widget").isNotNull()).alias("widget_count"))
+
+
+# Plain-SQL statements of the same results, over tables registered under their
+# own names (used by the tests to cross-check the Spark plans in DuckDB).
+
+PENDING_DISCOVERY_SQL = """
+SELECT f.id, f.name, f.municipality, f.district
+FROM firms f
+WHERE NOT EXISTS (SELECT 1 FROM firm_domains d WHERE d.company_id = f.id)
+"""
+
+PENDING_ANALYSIS_SQL = """
+SELECT f.id, f.name, f.municipality, d.domain
+FROM firms f JOIN firm_domains d ON d.company_id = f.id
+WHERE d.validated AND d.domain IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM site_analyses a WHERE a.company_id = f.id)
+"""
+
+PENDING_EMAILS_SQL = """
+SELECT f.id, f.name, f.municipality, d.domain
+FROM firms f JOIN firm_domains d ON d.company_id = f.id
+WHERE d.validated AND d.domain IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM email_candidates e WHERE e.company_id = f.id)
+"""
+
+BATCH_LIMIT_SQL = """
+SELECT f.id, f.name
+FROM firms f
+WHERE NOT EXISTS (SELECT 1 FROM firm_domains d WHERE d.company_id = f.id)
+ORDER BY f.id
+LIMIT 100
+"""
+
+COMPANY_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS company_count FROM firms"
+
+RUN_SUMMARY_SQL = """
+WITH d AS (SELECT company_id, max(CAST(validated AS INTEGER)) AS v FROM firm_domains GROUP BY company_id),
+     a AS (SELECT DISTINCT company_id FROM site_analyses),
+     e AS (SELECT company_id, count(DISTINCT email) AS n FROM email_candidates GROUP BY company_id)
+SELECT CAST(count(*) AS BIGINT) AS companies,
+       CAST(count(d.v) AS BIGINT) AS searched,
+       CAST(coalesce(sum(d.v), 0) AS BIGINT) AS validated,
+       CAST(count(a.company_id) AS BIGINT) AS analysed,
+       CAST(count(e.n) AS BIGINT) AS email_attempted,
+       CAST(coalesce(sum(CASE WHEN e.n > 0 THEN 1 ELSE 0 END), 0) AS BIGINT) AS with_email,
+       CAST(coalesce(sum(e.n), 0) AS BIGINT) AS addresses
+FROM firms f
+LEFT JOIN d ON d.company_id = f.id
+LEFT JOIN a ON a.company_id = f.id
+LEFT JOIN e ON e.company_id = f.id
+"""
+
+OUTREACH_VIEW_SQL = """
+SELECT f.id, f.tax_id, f.name, d.domain, f.municipality, f.activity_code, a.chatbot_type,
+       a.signals_json AS signals, a.failure_example, r.service_order_json AS service_order,
+       r.justifications_json AS justifications, s.email_1, s.email_2, s.email_3,
+       o.contact_email, o.decision_maker, o.contact_status
+FROM firms f
+LEFT JOIN firm_domains d ON d.company_id = f.id
+LEFT JOIN site_analyses a ON a.company_id = f.id
+LEFT JOIN service_rankings r ON r.company_id = f.id
+LEFT JOIN email_sequences s ON s.company_id = f.id
+LEFT JOIN outreach o ON o.company_id = f.id
+"""
+
+SHARED_DOMAIN_GROUPS_SQL = """
+SELECT d.domain, CAST(count(*) AS BIGINT) AS company_count,
+       string_agg(CAST(d.company_id AS VARCHAR), ',' ORDER BY d.company_id) AS ids
+FROM firm_domains d
+WHERE d.validated AND d.domain IS NOT NULL
+  AND EXISTS (SELECT 1 FROM firms f WHERE f.id = d.company_id)
+GROUP BY d.domain
+HAVING count(*) >= 2
+"""
+
+CHATBOT_PREVALENCE_SQL = """
+SELECT f.municipality,
+       CAST(count(*) AS BIGINT) AS analysed,
+       CAST(sum(CASE WHEN a.chatbot_type = 'sem_chatbot' THEN 1 ELSE 0 END) AS BIGINT) AS sem_chatbot,
+       CAST(sum(CASE WHEN a.chatbot_type = 'chatbot_deterministico' THEN 1 ELSE 0 END) AS BIGINT)
+           AS chatbot_deterministico,
+       CAST(sum(CASE WHEN a.chatbot_type = 'chatbot_ia_real' THEN 1 ELSE 0 END) AS BIGINT) AS chatbot_ia_real,
+       CAST(sum(CASE WHEN a.widget IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS widget_count
+FROM site_analyses a JOIN firms f ON f.id = a.company_id
+GROUP BY f.municipality
+"""
