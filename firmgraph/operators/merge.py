@@ -12,9 +12,10 @@ shared (name, municipality) key, or a shared name where some record lacks a
 municipality (a rename can then move a company onto a key no single record
 holds). These groups are connected components. A component whose records all
 share one key and at most one stored company cannot rename or collide, so it
-reduces to an aggregation ("last non-NULL value wins"). Only the remaining,
-tangled components are replayed row by row, each in its own ``applyInPandas``
-group.
+reduces to an aggregation ("last non-NULL value wins"); so does a component
+whose records all carry one tax id. Only the remaining, tangled components are
+replayed row by row: they are clustered by component and sorted, and one
+``mapInPandas`` pass replays them batch after batch.
 """
 
 from __future__ import annotations
@@ -78,9 +79,8 @@ def _edges(recs: DataFrame) -> DataFrame:
     return tax.unionByName(kk).unionByName(nn)
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
+def _replay(records: list[dict]) -> list[dict]:
     """Apply one tangled component's rows in order against its stored companies."""
-    pdf = pdf.astype(object).where(pd.notna(pdf), None)
     fields = list(UPDATABLE + INSERT_ONLY)
     companies, tax_idx, key_idx = {}, {}, {}
 
@@ -97,15 +97,15 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
             del tax_idx[st["tax_id"]]
         key_idx.get((st["name"], st["municipality"]), set()).discard(ref)
 
-    stored = pdf[pdf["phase"] == 0]
-    for _, r in stored.sort_values("id").iterrows():
+    stored = sorted((r for r in records if r["phase"] == 0), key=lambda r: r["id"])
+    for r in stored:
         ref = ("s", int(r["id"]))
         st = {"name": r["name"], "created_at": r["created_at"], **{f: r[f] for f in fields}}
         companies[ref] = st
         index(ref, st)
-    out, touched = [], set()
-    incoming = pdf[pdf["phase"] == 1].sort_values(list(ORDER))
-    for _, r in incoming.iterrows():
+    out, touched = [], []
+    incoming = sorted((r for r in records if r["phase"] == 1), key=lambda r: (r["o1"], r["o2"], r["o3"]))
+    for r in incoming:
         row_ord = (r["o1"], int(r["o2"]), int(r["o3"]))
         match = tax_idx.get(r["tax_id"]) if r["tax_id"] else None
         if match is None:
@@ -131,7 +131,8 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
             unindex(match, old)
             companies[match] = new
             index(match, new)
-            touched.add(match)
+            if match not in touched:
+                touched.append(match)
             out.append({"kind": "map", "row": row_ord, "ref": match})
         else:
             ref = ("n", row_ord)
@@ -140,15 +141,10 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
             st["source"] = r["source"] if r["source"] is not None else DEFAULT_SOURCE
             companies[ref] = st
             index(ref, st)
-            touched.add(ref)
+            touched.append(ref)
             out.append({"kind": "map", "row": row_ord, "ref": ref})
-    rows = []
-    for ref in touched:
-        st = companies[ref]
-        rows.append({"kind": "company", "ref": ref, **st})
-    rows.extend(out)
     result = []
-    for x in rows:
+    for x in [{"kind": "company", "ref": ref, **companies[ref]} for ref in touched] + out:
         ref, row = x.get("ref"), x.get("row")
         rec = {"kind": x["kind"],
                "ref_stored": ref[1] if ref and ref[0] == "s" else None,
@@ -161,12 +157,37 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         for f in fields:
             rec[f] = x.get(f)
         result.append(rec)
-    frame = pd.DataFrame(result, columns=[f.name for f in _REPLAY_OUT.fields])
+    return result
+
+
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=[f.name for f in _REPLAY_OUT.fields])
     for c in ("ref_stored", "ref_o2", "ref_o3", "row_o2", "row_o3"):
         frame[c] = frame[c].astype("Int64")
     return frame
 
 
+def _replay_partitions(batches):
+    """Rows arrive clustered and sorted by component label; a component may span
+    Arrow batches, so the open component is carried over to the next batch."""
+    group, label, out = [], None, []
+    for pdf in batches:
+        pdf = pdf.astype(object).where(pd.notna(pdf), None)
+        for r in pdf.to_dict("records"):
+            if r["label"] != label:
+                if group:
+                    out.extend(_replay(group))
+                group, label = [], r["label"]
+            group.append(r)
+        if len(out) >= 10000:
+            yield _frame(out)
+            out = []
+    if group:
+        out.extend(_replay(group))
+    if out:
+        yield _frame(out)
+
+
 def _last_value(c: str) -> Column:
     """Last non-NULL value of a column in record order (stored record first)."""
     ordk = F.struct(F.col("phase"), *[F.col(o) for o in ORDER])
@@ -189,16 +210,21 @@ def company_upsert(stored: DataFrame, incoming: DataFrame, *, now: Column | None
     stats = recs.groupBy("label").agg(
         F.sum(F.when(F.col("phase") == 0, 1).otherwise(0)).alias("n_stored"),
         F.sum(F.col("phase")).alias("n_incoming"),
-        F.countDistinct("kkey").alias("n_keys"))
+        F.countDistinct("kkey").alias("n_keys"),
+        F.countDistinct(F.coalesce("tax_id", F.lit(""))).alias("n_tax"),
+        F.sum(F.when(F.coalesce("tax_id", F.lit("")) == "", 1).otherwise(0)).alias("no_tax"))
+    # one key and at most one stored company, or one tax id on every record:
+    # either way every row lands on the same company and nothing can collide
     active = stats.filter("n_incoming > 0").withColumn(
-        "simple", (F.col("n_keys") == 1) & (F.col("n_stored") <= 1))
+        "simple", ((F.col("n_keys") == 1) & (F.col("n_stored") <= 1))
+        | ((F.col("n_tax") == 1) & (F.col("no_tax") == 0)))
     work = recs.join(active.select("label", "simple"), "label").checkpoint()
 
     # untangled components: one company each, "last non-NULL wins"
     simple = work.filter("simple")
     first_in = F.min(F.when(F.col("phase") == 1, F.struct(*[F.col(o) for o in ORDER])))
     agg = simple.groupBy("label").agg(
-        F.max("id").alias("stored_id"), F.first("name").alias("name"),
+        F.max("id").alias("stored_id"), _last_value("name").alias("name"),
         first_in.alias("first"),
         F.max(F.when(F.col("phase") == 0, F.col("created_at"))).alias("created_at"),
         *[_last_value(f).alias(f) for f in UPDATABLE],
@@ -222,7 +248,9 @@ def company_upsert(stored: DataFrame, incoming: DataFrame, *, now: Column | None
     # tangled components: ordered replay per component
     tangled = work.filter(~F.col("simple")).select(
         "label", "phase", "id", *ORDER, "name", *UPDATABLE, *INSERT_ONLY, "created_at")
-    replayed = tangled.groupBy("label").applyInPandas(_replay, _REPLAY_OUT).checkpoint()
+    parts = int(tangled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = tangled.repartition(parts, "label").sortWithinPartitions("label", "phase", *ORDER, "id")
+    replayed = clustered.mapInPandas(_replay_partitions, _REPLAY_OUT).checkpoint()
     t_companies = replayed.filter("kind = 'company'").select(
         "ref_stored", "ref_o1", "ref_o2", "ref_o3", "name", *UPDATABLE, *INSERT_ONLY, "created_at")
     t_map = replayed.filter("kind = 'map'").select(
