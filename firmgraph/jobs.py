@@ -528,3 +528,45 @@ def streamed_addresses(spark: SparkSession, folder: str) -> DataFrame:
     save_table(merged, sink, "email_candidates")
     return spark.read.parquet(os.path.join(sink, "email_candidates.parquet")).select(
         "company_id", "email", "source_path")
+
+
+# ---------------------------------------------------- services and models
+
+def search_service_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Send every pending company's search query through a search client and store
+    the responses (in the search_responses layout) with errors captured.
+
+    Without network access the client is ``OfflineSearch``; a deployment passes
+    its own client factory to ``providers.provider_lookup``.
+    """
+    from .operators.providers import OfflineSearch, provider_lookup
+
+    _prep(spark)
+    firms, domains = _stored(spark, folder, "firms", "firm_domains")
+    reqs = DI.search_requests(ST.pending_discovery(firms, domains)).withColumnRenamed("query", "request")
+    answered = provider_lookup(reqs, OfflineSearch)
+    out = _session.new_run_folder(spark, "provider_lookup")
+    responses = answered.select("company_id", F.lit("google").alias("provider"), F.col("request").alias("query"),
+                                F.col("response").alias("payload"), "error",
+                                F.col("responded_at").alias("fetched_at"))
+    save_table(responses, out, "search_responses")
+    return spark.read.parquet(os.path.join(out, "search_responses.parquet"))
+
+
+def chatbot_type_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on analysed sites, then predict none / scripted / AI for pending sites."""
+    from .operators.model import predict_chatbot, site_features, train_chatbot_model
+
+    _prep(spark)
+    firms, domains, analyses = _stored(spark, folder, "firms", "firm_domains", "site_analyses")
+    pages = _site_pages(spark, folder)
+    home = EN.home_pages(pages).withColumnRenamed("site", "site_key")
+    sites = domains.filter(F.col("validated") & F.col("domain").isNotNull()).select(
+        "company_id", "domain", normalize_domain(F.col("domain")).alias("site_key"))
+    feats = site_features(sites.join(home, "site_key"))
+    labelled = feats.join(analyses.select("company_id", "chatbot_type"), "company_id")
+    model = train_chatbot_model(labelled)
+    pending = feats.join(analyses.select("company_id"), "company_id", "left_anti") \
+        .join(firms.select(F.col("id").alias("company_id")), "company_id", "left_semi")
+    return predict_chatbot(model, pending).select("company_id", "domain", "widget", "predicted_type",
+                                                  "confidence")
