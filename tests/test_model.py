@@ -1,4 +1,4 @@
-"""The chatbot-type classifier, judged on held-out analysed sites."""
+"""The chatbot-type classifier, evaluated on held-out analysed sites."""
 
 from pyspark.sql import functions as F
 
