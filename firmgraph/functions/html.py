@@ -30,6 +30,20 @@ def html_unescape(s: pd.Series) -> pd.Series:
     return s.map(lambda v: _html.unescape(v) if isinstance(v, str) and "&" in v else v)
 
 
+def unescape_each(values: Column) -> Column:
+    """Decode the character references of every string of an array; NULLs stay NULL.
+
+    The strings travel to the helper as one NUL-separated string per row (an
+    array would cross Arrow far more slowly). No reference spans a NUL, so
+    each piece decodes exactly as it would alone; a one-letter tag per piece
+    keeps NULL apart from ''.
+    """
+    tagged = F.transform(values, lambda v: F.when(v.isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), v)))
+    pieces = F.split(html_unescape(F.array_join(tagged, "\u0000")), "\u0000")
+    return F.when(F.size(values) == 0, values).otherwise(
+        F.transform(pieces, lambda p: F.when(p.startswith("1"), F.substring(p, 2, 1 << 30))))
+
+
 def visible_markup(html: Column) -> Column:
     """The page without comments, scripts and styles."""
     return F.regexp_replace(F.regexp_replace(html, _COMMENT, " "), _SCRIPT_STYLE, " ")

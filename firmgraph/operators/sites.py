@@ -7,10 +7,8 @@ on the JVM plus one Arrow helper for entity decoding). Only the small results
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import html as H
 from ..functions.domains import normalize_domain, resolve_url, site_root
@@ -24,18 +22,6 @@ CONTACT_PATHS = ("", "/contacto", "/contactos", "/contact", "/contact-us", "/sob
 CONTACT_KEYWORDS = ("contacto", "contactos", "contact", "sobre", "about", "quem somos")
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _unescape_all(values: pd.Series) -> pd.Series:
-    import html as _html
-
-    def one(arr):
-        if arr is None:
-            return None
-        return [(_html.unescape(v) if isinstance(v, str) and "&" in v else v) for v in arr]
-
-    return values.map(one)
-
-
 def fetch_ok() -> Column:
     """A fetch succeeded: no error, a status below 400 and a body."""
     status = F.col("status")
@@ -66,8 +52,8 @@ def with_anchors(pages: DataFrame) -> DataFrame:
     """Add ``anchors``: array of struct(position, href, text) with decoded href and text."""
     raw = H.anchors(H.visible_markup(F.col("html")))
     staged = pages.withColumn("_a", raw)
-    hrefs = _unescape_all(F.transform("_a", lambda a: a["href"]))
-    texts = _unescape_all(F.transform("_a", lambda a: a["text"]))
+    hrefs = H.unescape_each(F.transform("_a", lambda a: a["href"]))
+    texts = H.unescape_each(F.transform("_a", lambda a: a["text"]))
     staged = staged.withColumn("_h", hrefs).withColumn("_t", texts)
     anchors = F.transform(F.arrays_zip(F.col("_h").alias("h"), F.col("_t").alias("t")),
                           lambda p, i: F.struct(i.alias("position"), p["h"].alias("href"),
@@ -121,7 +107,7 @@ def with_emails(pages: DataFrame) -> DataFrame:
     visible = H.visible_markup(F.col("html"))
     staged = pages.withColumn("_v", visible)
     raw_hrefs = F.transform(H.anchors(F.col("_v")), lambda a: a["href"])
-    staged = (staged.withColumn("_hrefs", _unescape_all(raw_hrefs))
+    staged = (staged.withColumn("_hrefs", H.unescape_each(raw_hrefs))
               .withColumn("_text", H.markup_to_text(F.col("_v"))))
     mailtos = F.filter(F.transform("_hrefs", lambda h: mailto_target(h)), lambda m: m.isNotNull())
     staged = staged.withColumn("_mailtos", mailtos)

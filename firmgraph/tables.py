@@ -55,6 +55,15 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
                              ("replied_at", TS)),
 }
 
+#: Raw inputs that carry whole documents, with the columns that identify a row.
+#: Their extraction is the heavy map-side work, so their rows are spread over
+#: all cores when a scan yields too few partitions (see ``spread``).
+DOCUMENT_KEYS: dict[str, tuple[str, ...]] = {
+    "csv_files": ("file",),
+    "registry_pages": ("page_id",),
+    "site_pages": ("domain", "path", "fetched_at"),
+}
+
 #: Column defaults of the stored tables (everything else defaults to NULL).
 DEFAULTS: dict[str, dict[str, object]] = {
     "firms": {"district": "Aveiro", "source": "csv_manual"},
@@ -119,10 +128,26 @@ def load_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def load_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Load a raw input table, keeping its declared columns."""
+    """Load a raw input table, keeping its declared columns (documents spread over all cores)."""
     df = spark.read.parquet(table_path(folder, name))
     schema = INPUT_SCHEMAS[name]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(typed, *DOCUMENT_KEYS[name]) if name in DOCUMENT_KEYS else typed
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a scan over all cores when it has fewer partitions than cores.
+
+    Raw inputs carry whole documents, and every extraction runs map-side on
+    them, so a table stored in a few large row groups would otherwise be
+    processed by a few tasks. A large table already has more scan partitions
+    than cores and is returned as it is (no shuffle). Hashing the key columns
+    keeps the placement deterministic when a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2, F.xxhash64(*keys))
 
 
 def save_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexists") -> str:

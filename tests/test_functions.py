@@ -120,3 +120,21 @@ def test_token_set_ratio_brute_force():
                 return 200.0 * _lcs_dp(x, y) / (len(x) + len(y)) if (x or y) else 0.0
             expect = max(r(inter, fa), r(inter, fb), r(fa, fb))
         assert abs(token_set_ratio(a, b) - expect) < 1e-9
+
+
+def test_unescape_each_matches_piecewise_decoding(spark):
+    import html
+
+    from firmgraph.functions.html import unescape_each
+
+    arrays = [
+        ["a&amp;b", None, "", "x&#64;y.pt", "&", "amp;", "&#", "65;", "caf&eacute", "&notanentity;"],
+        [],
+        None,
+        [None],
+        [""],
+        ["mailto:geral&#x40;acme.pt?subject=Ol&aacute;"],
+    ]
+    got = one_col(spark, arrays, unescape_each, "array<string>")
+    want = [None if a is None else [None if v is None else html.unescape(v) for v in a] for a in arrays]
+    assert got == want
