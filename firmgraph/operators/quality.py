@@ -77,3 +77,56 @@ def cascade_delete(tables: dict[str, DataFrame], company_ids: DataFrame) -> dict
         else:
             out[name] = df.join(ids, "company_id", "left_anti")
     return out
+
+
+# Plain-SQL statements of the same results (DuckDB dialect), for cross-checks.
+
+def _child_rules_sql(table: str) -> str:
+    if table == "email_candidates":
+        unique = (f"SELECT '{table}', 'unique_company_email', concat_ws('|', CAST(company_id AS VARCHAR), "
+                  f"coalesce(email, 'NULL')), count(*) FROM {table} GROUP BY company_id, email HAVING count(*) > 1")
+    else:
+        unique = (f"SELECT '{table}', 'unique_company_id', CAST(company_id AS VARCHAR), count(*) FROM {table} "
+                  f"WHERE company_id IS NOT NULL GROUP BY company_id HAVING count(*) > 1")
+    return f"""
+  UNION ALL {unique}
+  UNION ALL SELECT '{table}', 'not_null_company_id', 'NULL', 1 FROM {table} WHERE company_id IS NULL
+  UNION ALL SELECT '{table}', 'foreign_key_company_id', CAST(company_id AS VARCHAR), 1 FROM {table}
+            WHERE company_id IS NOT NULL AND company_id NOT IN (SELECT id FROM firms WHERE id IS NOT NULL)"""
+
+
+_CHILDREN = ("firm_domains", "site_analyses", "email_candidates", "service_rankings", "email_sequences", "outreach")
+
+CONSTRAINT_CHECK_SQL = """
+WITH v(table_name, rule, key_value, n) AS (
+  SELECT 'firms', 'not_null_id', 'NULL', 1 FROM firms WHERE id IS NULL
+  UNION ALL SELECT 'firms', 'not_null_name', coalesce(CAST(id AS VARCHAR), 'NULL'), 1 FROM firms WHERE name IS NULL
+  UNION ALL SELECT 'firms', 'not_null_district', coalesce(CAST(id AS VARCHAR), 'NULL'), 1 FROM firms WHERE district IS NULL
+  UNION ALL SELECT 'firms', 'not_null_source', coalesce(CAST(id AS VARCHAR), 'NULL'), 1 FROM firms WHERE source IS NULL
+  UNION ALL SELECT 'firms', 'unique_id', CAST(id AS VARCHAR), count(*) FROM firms
+            WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'firms', 'unique_tax_id', tax_id, count(*) FROM firms
+            WHERE tax_id IS NOT NULL GROUP BY tax_id HAVING count(*) > 1
+  UNION ALL SELECT 'firms', 'unique_name_municipality', name || '|' || municipality, count(*) FROM firms
+            WHERE name IS NOT NULL AND municipality IS NOT NULL GROUP BY name, municipality HAVING count(*) > 1""" \
+    + "".join(_child_rules_sql(t) for t in _CHILDREN) + """
+  UNION ALL SELECT 'site_analyses', 'allowed_chatbot_type', CAST(company_id AS VARCHAR), 1 FROM site_analyses
+            WHERE chatbot_type IS NULL
+               OR chatbot_type NOT IN ('sem_chatbot', 'chatbot_deterministico', 'chatbot_ia_real')
+  UNION ALL SELECT 'outreach', 'allowed_contact_status', CAST(company_id AS VARCHAR), 1 FROM outreach
+            WHERE contact_status IS NULL
+               OR contact_status NOT IN ('por_contactar', 'email_1_enviado', 'email_2_enviado', 'email_3_enviado',
+                                         'respondeu', 'reuniao_marcada', 'sem_interesse', 'convertido'))
+SELECT table_name, rule, key_value, CAST(sum(n) AS BIGINT) AS row_count FROM v GROUP BY table_name, rule, key_value
+"""
+
+# Companies removed by the dissolved-company job: those whose act_type is 'Dissolução'.
+CASCADE_DELETE_SQL = """
+WITH gone AS (SELECT DISTINCT id FROM firms WHERE act_type = 'Dissolução')
+SELECT 'firms' AS table_name, CAST(count(*) AS BIGINT) AS rows_before,
+       CAST(count(*) FILTER (WHERE id IS NULL OR id NOT IN (SELECT id FROM gone)) AS BIGINT) AS rows_after
+FROM firms""" + "".join(f"""
+UNION ALL
+SELECT '{t}', CAST(count(*) AS BIGINT),
+       CAST(count(*) FILTER (WHERE company_id IS NULL OR company_id NOT IN (SELECT id FROM gone)) AS BIGINT)
+FROM {t}""" for t in _CHILDREN) + "\n"

@@ -155,3 +155,12 @@ def save_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexists
     path = table_path(folder, name)
     df.write.mode(mode).parquet(path)
     return path
+
+
+# Row counts after the typed save and reload of firms, firm_domains and outreach
+# (DuckDB dialect): conforming neither adds nor drops rows.
+TABLE_IO_SQL = """
+SELECT 'firms' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM firms
+UNION ALL SELECT 'firm_domains', CAST(count(*) AS BIGINT) FROM firm_domains
+UNION ALL SELECT 'outreach', CAST(count(*) AS BIGINT) FROM outreach
+"""
