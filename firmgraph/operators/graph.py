@@ -1,8 +1,9 @@
 """Connected components and dense numbering, as iterated DataFrame jobs.
 
 Components use min-label propagation over a bipartite (record, key) edge
-list: each round is two aggregations and two joins, followed by a reliable
-checkpoint into the shared checkpoint folder to cut lineage. Keys held by a
+list: each round is two aggregations, three joins (one of them a shortcut
+through each label's own label) and a reliable checkpoint into the shared
+checkpoint folder to cut lineage. Keys held by a
 single record are dropped first (they link nothing), so stored rows that
 share no key with anything never enter the loop.
 """
@@ -15,11 +16,16 @@ from pyspark.sql import functions as F
 from ..session import work_root
 
 
-def connected_components(edges: DataFrame, *, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, *, max_rounds: int = 64) -> DataFrame:
     """(rec, key) edges -> (rec, label): label is the smallest rec of its component.
 
-    Only records with at least one shared key are returned; any other record is
-    a component of its own.
+    Each round spreads the smallest label one hop (record -> key -> record)
+    and then shortcuts it: a label is itself a record, so a record adopts its
+    label's own label when that is smaller. Labels therefore stay inside the
+    component, and a chain of n records settles in about log2(n) rounds
+    rather than n. Only records with at least one shared key are returned;
+    any other record is a component of its own. Not settling within
+    ``max_rounds`` is an error, never a partial answer.
     """
     work_root(edges.sparkSession)
     e = edges.select("rec", "key").distinct()
@@ -28,14 +34,17 @@ def connected_components(edges: DataFrame, *, max_rounds: int = 100) -> DataFram
     labels = e.select("rec").distinct().withColumn("label", F.col("rec"))
     for _ in range(max_rounds):
         key_label = e.join(labels, "rec").groupBy("key").agg(F.min("label").alias("kl"))
-        new = (e.join(key_label, "key").groupBy("rec").agg(F.min("kl").alias("label"))
+        hop = e.join(key_label, "key").groupBy("rec").agg(F.min("kl").alias("label"))
+        parent = hop.select(F.col("rec").alias("label"), F.col("label").alias("parent_label"))
+        new = (hop.join(parent, "label", "left")
+               .select("rec", F.least("label", F.coalesce("parent_label", "label")).alias("label"))
                .checkpoint())
         changed = (new.join(labels.withColumnRenamed("label", "old"), "rec")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def dense_index(df: DataFrame, *order_cols: str, start: int = 1) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.html import html_unescape, visible_markup
@@ -41,6 +41,15 @@ def _marks(c: Column, marks) -> Column:
     return cond
 
 
+def _table_ident() -> Column:
+    return F.lower(F.concat_ws(" ", F.coalesce("table_id", F.lit("")), F.coalesce("table_class", F.lit(""))))
+
+
+def _pick_rule(marked: Column, largest: Column) -> Column:
+    """The first marked table, else the largest (first on a tie) if it has more than one row."""
+    return F.coalesce(marked, F.when(largest["n"] > 1, -largest["neg"])).cast("int")
+
+
 def html_pick_table(pages: DataFrame, tables: DataFrame | None = None) -> DataFrame:
     """Per page, the index of its results table or NULL.
 
@@ -49,18 +58,30 @@ def html_pick_table(pages: DataFrame, tables: DataFrame | None = None) -> DataFr
     with most rows (first on a tie) if it has more than one row.
     """
     t = tables if tables is not None else page_tables(pages)
-    ident = F.lower(F.concat_ws(" ", F.coalesce("table_id", F.lit("")),
-                                F.coalesce("table_class", F.lit(""))))
-    cand = (t.select("page_id", "table_index", F.size("rows").alias("n"), ident.alias("ident"))
+    cand = (t.select("page_id", "table_index", F.size("rows").alias("n"), _table_ident().alias("ident"))
             .filter(~_marks(F.col("ident"), EXCLUDED_TABLE_MARKS)))
     best = cand.groupBy("page_id").agg(
         F.min(F.when(_marks(F.col("ident"), RESULT_TABLE_MARKS), F.col("table_index"))).alias("marked"),
         F.max(F.struct(F.col("n"), (-F.col("table_index")).alias("neg"))).alias("largest"))
-    picked = F.coalesce(F.col("marked"),
-                        F.when(F.col("largest.n") > 1, -F.col("largest.neg")))
     return (pages.select("page_id")
             .join(best, "page_id", "left")
-            .select("page_id", picked.cast("int").alias("table_index")))
+            .select("page_id", _pick_rule(F.col("marked"), F.col("largest")).alias("table_index")))
+
+
+def picked_tables(tables: DataFrame) -> DataFrame:
+    """The results table of each page, chosen among that page's tables in one pass.
+
+    The choice is a window over the page's own tables (a page has a handful),
+    so the parsed tables are read once and not joined back to themselves.
+    """
+    ident = _table_ident()
+    allowed = ~_marks(ident, EXCLUDED_TABLE_MARKS)
+    page = Window.partitionBy("page_id")
+    marked = F.min(F.when(allowed & _marks(ident, RESULT_TABLE_MARKS), F.col("table_index"))).over(page)
+    largest = F.max(F.when(allowed, F.struct(F.size("rows").alias("n"), (-F.col("table_index")).alias("neg")))) \
+        .over(page)
+    return (tables.withColumn("_picked", _pick_rule(marked, largest))
+            .filter(F.col("table_index") == F.col("_picked")).drop("_picked"))
 
 
 def registry_extract(pages: DataFrame, tables: DataFrame | None = None,
@@ -71,8 +92,7 @@ def registry_extract(pages: DataFrame, tables: DataFrame | None = None,
     missing, the others NULL when empty or missing.
     """
     t = tables if tables is not None else page_tables(pages)
-    picked = html_pick_table(pages, t).filter(F.col("table_index").isNotNull())
-    rows = (t.join(picked, ["page_id", "table_index"], "left_semi")
+    rows = (picked_tables(t)
             .select("page_id", F.filter(F.col("rows.td_cells"), lambda c: F.size(c) > 0).alias("recs"))
             .select("page_id", F.posexplode("recs").alias("row_no", "cells")))
     cols = [F.col("page_id"), F.col("row_no").cast("int").alias("row_no")]
