@@ -64,7 +64,9 @@ def with_anchors(pages: DataFrame) -> DataFrame:
 def url_resolve(pages: DataFrame) -> DataFrame:
     """Every anchor href of every successful page, made absolute against https://<domain>."""
     ok = fetch_ok_filter(pages).select("domain", "path", "fetched_at", "html")
-    a = with_anchors(ok).select("domain", "path", "fetched_at", F.explode("anchors").alias("a"))
+    # explode_outer: a plain explode makes Spark infer a size(...) > 0 filter and push
+    # it below the spread of the input, which would run the whole extraction twice
+    a = with_anchors(ok).select("domain", "path", "fetched_at", F.explode_outer("anchors").alias("a"))
     return (a.filter(F.col("a.href").isNotNull())
             .select("domain", "path", "fetched_at", F.col("a.position").cast("int").alias("position"),
                     F.col("a.href").alias("href"),
@@ -117,7 +119,9 @@ def with_emails(pages: DataFrame) -> DataFrame:
 def email_extract(pages: DataFrame) -> DataFrame:
     """One row per (domain, path, fetched_at, email) of successful pages, unfiltered."""
     ok = fetch_ok_filter(pages).select("domain", "path", "fetched_at", "html")
-    return (with_emails(ok).select("domain", "path", "fetched_at", F.explode("emails").alias("email"))
+    # explode_outer plus a NULL test: see url_resolve
+    return (with_emails(ok).select("domain", "path", "fetched_at", F.explode_outer("emails").alias("email"))
+            .filter(F.col("email").isNotNull())
             .dropDuplicates(["domain", "path", "fetched_at", "email"]))
 
 
