@@ -79,85 +79,93 @@ def _edges(recs: DataFrame) -> DataFrame:
     return tax.unionByName(kk).unionByName(nn)
 
 
-def _replay(records: list[dict]) -> list[dict]:
-    """Apply one tangled component's rows in order against its stored companies."""
-    fields = list(UPDATABLE + INSERT_ONLY)
-    companies, tax_idx, key_idx = {}, {}, {}
+class _ComponentReplay:
+    """Ordered replay of one tangled component, fed one row at a time.
+
+    Rows must arrive as the partition sort delivers them: the component's
+    stored companies by id, then its incoming rows in (o1, o2, o3) order. Only
+    the component's companies and their key indexes are held in memory,
+    never its rows; each applied or rejected row is emitted as it is seen,
+    and the touched companies when the component ends.
+    """
 
-    def sort_key(ref):
-        return (0, ref[1]) if ref[0] == "s" else (1, ref[1])
+    FIELDS = list(UPDATABLE + INSERT_ONLY)
 
-    def index(ref, st):
+    def __init__(self):
+        self.companies, self.tax_idx, self.key_idx, self.touched = {}, {}, {}, []
+
+    def _index(self, ref, st):
         if st["tax_id"]:
-            tax_idx[st["tax_id"]] = ref
-        key_idx.setdefault((st["name"], st["municipality"]), set()).add(ref)
-
-    def unindex(ref, st):
-        if st["tax_id"] and tax_idx.get(st["tax_id"]) == ref:
-            del tax_idx[st["tax_id"]]
-        key_idx.get((st["name"], st["municipality"]), set()).discard(ref)
-
-    stored = sorted((r for r in records if r["phase"] == 0), key=lambda r: r["id"])
-    for r in stored:
-        ref = ("s", int(r["id"]))
-        st = {"name": r["name"], "created_at": r["created_at"], **{f: r[f] for f in fields}}
-        companies[ref] = st
-        index(ref, st)
-    out, touched = [], []
-    incoming = sorted((r for r in records if r["phase"] == 1), key=lambda r: (r["o1"], r["o2"], r["o3"]))
-    for r in incoming:
+            self.tax_idx[st["tax_id"]] = ref
+        self.key_idx.setdefault((st["name"], st["municipality"]), set()).add(ref)
+
+    def _unindex(self, ref, st):
+        if st["tax_id"] and self.tax_idx.get(st["tax_id"]) == ref:
+            del self.tax_idx[st["tax_id"]]
+        self.key_idx.get((st["name"], st["municipality"]), set()).discard(ref)
+
+    @staticmethod
+    def _order(ref):
+        return (0, ref[1]) if ref[0] == "s" else (1, ref[1])
+
+    def add(self, r: dict) -> dict | None:
+        """Take the next row; return its map or reject record (None for stored rows)."""
+        if r["phase"] == 0:
+            ref = ("s", int(r["id"]))
+            st = {"name": r["name"], "created_at": r["created_at"], **{f: r[f] for f in self.FIELDS}}
+            self.companies[ref] = st
+            self._index(ref, st)
+            return None
         row_ord = (r["o1"], int(r["o2"]), int(r["o3"]))
-        match = tax_idx.get(r["tax_id"]) if r["tax_id"] else None
+        match = self.tax_idx.get(r["tax_id"]) if r["tax_id"] else None
         if match is None:
-            cands = key_idx.get((r["name"], r["municipality"]))
+            cands = self.key_idx.get((r["name"], r["municipality"]))
             if cands:
-                match = min(cands, key=sort_key)
-        if match is not None:
-            old = companies[match]
-            new = dict(old)
-            new["name"] = r["name"]
-            for f in UPDATABLE:
-                if r[f] is not None:
-                    new[f] = r[f]
-            reason = None
-            if new["tax_id"] and tax_idx.get(new["tax_id"], match) != match:
-                reason = "duplicate_tax_id"
-            elif new["municipality"] is not None and (
-                    key_idx.get((new["name"], new["municipality"]), set()) - {match}):
-                reason = "duplicate_name_municipality"
-            if reason:
-                out.append({"kind": "reject", "row": row_ord, "reason": reason})
-                continue
-            unindex(match, old)
-            companies[match] = new
-            index(match, new)
-            if match not in touched:
-                touched.append(match)
-            out.append({"kind": "map", "row": row_ord, "ref": match})
-        else:
+                match = min(cands, key=self._order)
+        if match is None:
             ref = ("n", row_ord)
             st = {"name": r["name"], "created_at": None, **{f: r[f] for f in UPDATABLE}}
             st["district"] = r["district"] if r["district"] is not None else DEFAULT_DISTRICT
             st["source"] = r["source"] if r["source"] is not None else DEFAULT_SOURCE
-            companies[ref] = st
-            index(ref, st)
-            touched.append(ref)
-            out.append({"kind": "map", "row": row_ord, "ref": ref})
-    result = []
-    for x in [{"kind": "company", "ref": ref, **companies[ref]} for ref in touched] + out:
-        ref, row = x.get("ref"), x.get("row")
-        rec = {"kind": x["kind"],
-               "ref_stored": ref[1] if ref and ref[0] == "s" else None,
-               "ref_o1": ref[1][0] if ref and ref[0] == "n" else None,
-               "ref_o2": ref[1][1] if ref and ref[0] == "n" else None,
-               "ref_o3": ref[1][2] if ref and ref[0] == "n" else None,
-               "row_o1": row[0] if row else None, "row_o2": row[1] if row else None,
-               "row_o3": row[2] if row else None, "reason": x.get("reason"),
-               "name": x.get("name"), "created_at": x.get("created_at")}
-        for f in fields:
-            rec[f] = x.get(f)
-        result.append(rec)
-    return result
+            self.companies[ref] = st
+            self._index(ref, st)
+            self.touched.append(ref)
+            return _out_record("map", ref=ref, row=row_ord)
+        old = self.companies[match]
+        new = dict(old)
+        new["name"] = r["name"]
+        for f in UPDATABLE:
+            if r[f] is not None:
+                new[f] = r[f]
+        if new["tax_id"] and self.tax_idx.get(new["tax_id"], match) != match:
+            return _out_record("reject", row=row_ord, reason="duplicate_tax_id")
+        if new["municipality"] is not None and (
+                self.key_idx.get((new["name"], new["municipality"]), set()) - {match}):
+            return _out_record("reject", row=row_ord, reason="duplicate_name_municipality")
+        self._unindex(match, old)
+        self.companies[match] = new
+        self._index(match, new)
+        if match not in self.touched:
+            self.touched.append(match)
+        return _out_record("map", ref=match, row=row_ord)
+
+    def finish(self) -> list[dict]:
+        """The final state of every company an incoming row touched."""
+        return [_out_record("company", ref=ref, state=self.companies[ref]) for ref in self.touched]
+
+
+def _out_record(kind, *, ref=None, row=None, reason=None, state=None) -> dict:
+    rec = {"kind": kind,
+           "ref_stored": ref[1] if ref and ref[0] == "s" else None,
+           "ref_o1": ref[1][0] if ref and ref[0] == "n" else None,
+           "ref_o2": ref[1][1] if ref and ref[0] == "n" else None,
+           "ref_o3": ref[1][2] if ref and ref[0] == "n" else None,
+           "row_o1": row[0] if row else None, "row_o2": row[1] if row else None,
+           "row_o3": row[2] if row else None, "reason": reason,
+           "name": state["name"] if state else None, "created_at": state["created_at"] if state else None}
+    for f in _ComponentReplay.FIELDS:
+        rec[f] = state[f] if state else None
+    return rec
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
@@ -168,22 +176,25 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
 
 
 def _replay_partitions(batches):
-    """Rows arrive clustered and sorted by component label; a component may span
-    Arrow batches, so the open component is carried over to the next batch."""
-    group, label, out = [], None, []
+    """Rows arrive clustered and sorted by component label (stored rows by id,
+    then incoming rows in order); each component is replayed as its rows stream
+    past, so a component may span Arrow batches without being buffered."""
+    replay, label, out = None, None, []
     for pdf in batches:
         pdf = pdf.astype(object).where(pd.notna(pdf), None)
         for r in pdf.to_dict("records"):
-            if r["label"] != label:
-                if group:
-                    out.extend(_replay(group))
-                group, label = [], r["label"]
-            group.append(r)
+            if replay is None or r["label"] != label:
+                if replay is not None:
+                    out.extend(replay.finish())
+                replay, label = _ComponentReplay(), r["label"]
+            rec = replay.add(r)
+            if rec is not None:
+                out.append(rec)
         if len(out) >= 10000:
             yield _frame(out)
             out = []
-    if group:
-        out.extend(_replay(group))
+    if replay is not None:
+        out.extend(replay.finish())
     if out:
         yield _frame(out)
 

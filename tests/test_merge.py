@@ -37,6 +37,33 @@ def test_upsert_against_stored(spark):
     assert m == [(1, 5), (2, 7), (3, 9)]
 
 
+def sequential_model(rows):
+    """Row-at-a-time application of the merge rules: (tax_id, name, municipality) rows."""
+    comp, order = {}, []
+    for t, n, m in rows:
+        match = next((k for k in order if t and comp[k][0] == t), None)
+        if match is None:
+            cands = [k for k in order if comp[k][1] == n and comp[k][2] == m]
+            match = min(cands) if cands else None
+        if match is None:
+            k = len(order) + 1
+            comp[k] = [t, n, m]
+            order.append(k)
+            continue
+        new = list(comp[match])
+        new[1] = n
+        if t is not None:
+            new[0] = t
+        if m is not None:
+            new[2] = m
+        clash = any(k != match and ((new[0] and comp[k][0] == new[0]) or
+                                    (new[2] is not None and comp[k][1] == new[1] and comp[k][2] == new[2]))
+                    for k in order)
+        if not clash:
+            comp[match] = new
+    return sorted((k, *comp[k]) for k in order)
+
+
 def test_upsert_matches_sequential_model(spark):
     """Random small batches against a row-at-a-time model of the same rules."""
     import random
@@ -45,29 +72,23 @@ def test_upsert_matches_sequential_model(spark):
         rows = [(rng.choice([None, "1", "2", "3"]), rng.choice(["A", "B", "C"]), rng.choice([None, "X", "Y"]))
                 for _ in range(12)]
         got, _, rej = upsert(spark, rows)
-        comp, order = {}, []
-        for i, (t, n, m) in enumerate(rows):
-            match = next((k for k in order if t and comp[k][0] == t), None)
-            if match is None:
-                cands = [k for k in order if comp[k][1] == n and comp[k][2] == m]
-                match = min(cands) if cands else None
-            if match is None:
-                k = len(order) + 1
-                comp[k] = [t, n, m]
-                order.append(k)
-                continue
-            new = list(comp[match])
-            new[1] = n
-            if t is not None:
-                new[0] = t
-            if m is not None:
-                new[2] = m
-            clash = any(k != match and ((new[0] and comp[k][0] == new[0]) or
-                                        (new[2] is not None and comp[k][1] == new[1] and comp[k][2] == new[2]))
-                        for k in order)
-            if not clash:
-                comp[match] = new
-        assert got == sorted((k, *comp[k]) for k in order)
+        assert got == sequential_model(rows)
+
+
+def test_tangled_component_spanning_arrow_batches(spark):
+    """One large tangled component replayed while it streams through 2-row Arrow batches."""
+    import random
+    rng = random.Random(11)
+    rows = [(rng.choice([None, "1", "2", "3", "4"]), rng.choice(["A", "B"]), rng.choice([None, "X", "Y"]))
+            for _ in range(60)]
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        got, _, _ = upsert(spark, rows)
+    finally:
+        spark.conf.set(key, before)
+    assert got == sequential_model(rows)
 
 
 def test_domain_upsert_keeps_score(spark):
