@@ -15,7 +15,7 @@ from ..operators.classify import classification_normalize, classifier_prompt, la
 from ..operators.discovery import DEFAULT_THRESHOLD, best_domain, latest_responses
 from ..operators.merge import analysis_upsert, domain_upsert, email_upsert
 from ..operators.state import pending_analysis, pending_discovery, pending_emails
-from .common import PhaseResult
+from .common import PhaseResult, restrict_then_extract
 
 
 def discover_domains(firms: DataFrame, domains: DataFrame, responses: DataFrame, *,
@@ -46,12 +46,14 @@ def home_pages(pages: DataFrame, sites: DataFrame | None = None) -> DataFrame:
             .select("domain", "fetched_at", "html", "chat_excerpt")
             .withColumn("site", normalize_domain(F.col("domain")))
             .filter(F.col("site").isNotNull()))
-    if sites is not None:
-        home = home.join(sites.select("site").distinct(), "site", "left_semi")
-    ext = S.with_anchors(home).select(
-        "site", "fetched_at", detect_widget(F.col("html")).alias("widget"),
-        H.body_text(F.col("html")).alias("text"),
-        S.contact_href(F.col("anchors")).alias("contact_href"), "chat_excerpt")
+
+    def extract(h: DataFrame) -> DataFrame:
+        return S.with_anchors(h).select(
+            "site", "fetched_at", detect_widget(F.col("html")).alias("widget"),
+            H.body_text(F.col("html")).alias("text"),
+            S.contact_href(F.col("anchors")).alias("contact_href"), "chat_excerpt")
+
+    ext = extract(home) if sites is None else restrict_then_extract(home, sites, "site", extract)
     best = ext.groupBy("site").agg(F.max(F.struct("fetched_at", "widget", "text", "contact_href",
                                                   "chat_excerpt")).alias("m"))
     return best.select("site", "m.*")
@@ -101,10 +103,10 @@ def collect_emails(firms: DataFrame, domains: DataFrame, emails: DataFrame, page
     """Pending companies -> addresses of their sites' contact pages, or one empty marker."""
     now = now if now is not None else F.current_timestamp()
     pending = pending_emails(firms, domains, emails).withColumn("site", normalize_domain(F.col("domain")))
-    sites = pending.select("site").filter(F.col("site").isNotNull()).distinct()
-    site_pages = (pages.withColumn("_site", normalize_domain(F.col("domain")))
-                  .join(sites.withColumnRenamed("site", "_site"), "_site", "left_semi"))
-    latest = S.latest_contact_fetches(site_pages, F.col("_site")).checkpoint()
+    sites = pending.select("site").filter(F.col("site").isNotNull())
+    keyed = pages.withColumn("site", normalize_domain(F.col("domain")))
+    latest = restrict_then_extract(keyed, sites, "site",
+                                   lambda p: S.latest_contact_fetches(p, F.col("site"))).checkpoint()
     attempted = latest.select("site").distinct()
     found = S.first_seen(latest)
     per_company = pending.select(F.col("id").alias("company_id"), "site")

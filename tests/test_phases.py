@@ -56,3 +56,28 @@ def test_streamed_emails_equal_batch_in_any_order(spark, sf001, tmp_path):
     streamed = stream_collect_emails(spark, stream, firms, domains, emails, str(tmp_path / "sink"))
     cols = ("company_id", "email", "source_path")
     assert rows(batch, *cols) == rows(streamed, *cols)
+
+
+def test_extract_first_path_equals_broadcast_path(spark, sf001, monkeypatch):
+    """Pages restricted to pending sites before extraction (small key list) or after
+    (large key list) give the same prompts, analyses and addresses."""
+    from firmgraph.plans import common
+
+    names = ("firms", "firm_domains", "site_analyses", "email_candidates")
+    firms, domains, analyses, emails = (load_stored(spark, sf001, n) for n in names)
+    pages = load_input(spark, sf001, "site_pages")
+    replies = load_input(spark, sf001, "model_replies")
+
+    def results():
+        prompts = EN.build_classifier_prompts(firms, domains, analyses, pages).rows
+        analysed = EN.analyze_sites(firms, domains, analyses, pages, replies).rows
+        found = EN.collect_emails(firms, domains, emails, pages).rows
+        return (rows(prompts, "company_id", "widget", "contact_url", "prompt"),
+                rows(analysed, "company_id", "chatbot_type", "widget"),
+                rows(found, "company_id", "email", "source_path"))
+
+    small = results()
+    monkeypatch.setattr(common, "BROADCAST_KEYS_MAX", 0)
+    large = results()
+    assert small == large
+    assert all(len(part) > 0 for part in small)
