@@ -7,7 +7,7 @@ on the JVM plus one Arrow helper for entity decoding). Only the small results
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import html as H
@@ -187,9 +187,10 @@ def latest_home_pages(pages: DataFrame, extra: list[str] | None = None) -> DataF
             .withColumn("site", normalize_domain(F.col("domain")))
             .filter(F.col("site").isNotNull())
             .withColumn("widget", detect_widget(F.col("html"))))
-    small = home.select(*cols)
-    w = Window.partitionBy("site").orderBy(F.col("fetched_at").desc(), *[F.col(c).desc_nulls_last() for c in cols[2:]])
-    return small.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    # latest fetch per site (ties towards a non-NULL, then larger, widget) as an
+    # aggregation that combines map-side, so a site with many fetches is no hot task
+    best = home.groupBy("site").agg(F.max(F.struct(*cols[1:])).alias("m"))
+    return best.select("site", *[F.col(f"m.{c}").alias(c) for c in cols[1:]])
 
 
 def site_widget_contacts(pages: DataFrame) -> DataFrame:
