@@ -33,16 +33,16 @@ def connected_components(edges: DataFrame, *, max_rounds: int = 64) -> DataFrame
     e = e.join(shared, "key", "left_semi").checkpoint()
     labels = e.select("rec").distinct().withColumn("label", F.col("rec"))
     for _ in range(max_rounds):
-        key_label = e.join(labels, "rec").groupBy("key").agg(F.min("label").alias("kl"))
-        hop = e.join(key_label, "key").groupBy("rec").agg(F.min("kl").alias("label"))
-        parent = hop.select(F.col("rec").alias("label"), F.col("label").alias("parent_label"))
-        new = (hop.join(parent, "label", "left")
-               .select("rec", F.least("label", F.coalesce("parent_label", "label")).alias("label"))
+        # each record's current label rides along, so a change shows without another join
+        el = e.join(labels, "rec")
+        key_label = el.groupBy("key").agg(F.min("label").alias("kl"))
+        hop = el.join(key_label, "key").groupBy("rec").agg(F.min("kl").alias("hop"), F.min("label").alias("old"))
+        parent = hop.select(F.col("rec").alias("hop"), F.col("hop").alias("parent_label"))
+        new = (hop.join(parent, "hop", "left")
+               .select("rec", F.least("hop", F.coalesce("parent_label", "hop")).alias("label"), "old")
                .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "rec")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        labels = new.select("rec", "label")
+        if new.filter(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
