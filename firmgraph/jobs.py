@@ -415,6 +415,12 @@ def chatbot_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ST.chatbot_prevalence(*_stored(spark, folder, "firms", "site_analyses"))
 
 
+def outreach_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies per contact status, by municipality and chatbot type."""
+    _prep(spark)
+    return ST.outreach_status_funnel(*_stored(spark, folder, "firms", "site_analyses", "outreach"))
+
+
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     names = ("firms",) + CHILD_TABLES

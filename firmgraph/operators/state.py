@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..tables import CONTACT_STATUSES
+
 
 def _validated(domains: DataFrame) -> DataFrame:
     return (domains.filter(F.col("validated") & F.col("domain").isNotNull())
@@ -112,6 +114,31 @@ def chatbot_prevalence(firms: DataFrame, analyses: DataFrame) -> DataFrame:
         count_if(F.col("widget").isNotNull()).alias("widget_count"))
 
 
+def outreach_status_funnel(firms: DataFrame, analyses: DataFrame, outreach: DataFrame) -> DataFrame:
+    """Per municipality and chatbot type: how many companies sit in each contact status.
+
+    Every stored company counts once. ``chatbot_type`` is NULL for companies
+    not analysed yet; ``no_outreach`` counts companies without an outreach row
+    and ``unknown_status`` those whose status is not one of the allowed values
+    (exact case). One pass of left joins and a grouped count that combines
+    map-side, so a municipality holding most companies is no hot task.
+    """
+    j = (firms.select(F.col("id").alias("company_id"), "municipality")
+         .join(analyses.select("company_id", "chatbot_type"), "company_id", "left")
+         .join(outreach.select("company_id", F.col("contact_status").alias("status"),
+                               F.lit(True).alias("has_row")), "company_id", "left"))
+
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    return j.groupBy("municipality", "chatbot_type").agg(
+        F.count(F.lit(1)).cast("long").alias("companies"),
+        *[count_if(F.col("status") == s).alias(s) for s in CONTACT_STATUSES],
+        count_if(F.col("has_row") & (F.col("status").isNull() | ~F.col("status").isin(*CONTACT_STATUSES)))
+        .alias("unknown_status"),
+        count_if(F.col("has_row").isNull()).alias("no_outreach"))
+
+
 # Plain-SQL statements of the same results, over tables registered under their
 # own names (used by the tests to cross-check the Spark plans in DuckDB).
 
@@ -196,3 +223,24 @@ SELECT f.municipality,
 FROM site_analyses a JOIN firms f ON f.id = a.company_id
 GROUP BY f.municipality
 """
+
+OUTREACH_STATUS_FUNNEL_SQL = """
+SELECT f.municipality, a.chatbot_type,
+       CAST(count(*) AS BIGINT) AS companies,
+       CAST(sum(CASE WHEN o.contact_status = 'por_contactar' THEN 1 ELSE 0 END) AS BIGINT) AS por_contactar,
+       CAST(sum(CASE WHEN o.contact_status = 'email_1_enviado' THEN 1 ELSE 0 END) AS BIGINT) AS email_1_enviado,
+       CAST(sum(CASE WHEN o.contact_status = 'email_2_enviado' THEN 1 ELSE 0 END) AS BIGINT) AS email_2_enviado,
+       CAST(sum(CASE WHEN o.contact_status = 'email_3_enviado' THEN 1 ELSE 0 END) AS BIGINT) AS email_3_enviado,
+       CAST(sum(CASE WHEN o.contact_status = 'respondeu' THEN 1 ELSE 0 END) AS BIGINT) AS respondeu,
+       CAST(sum(CASE WHEN o.contact_status = 'reuniao_marcada' THEN 1 ELSE 0 END) AS BIGINT) AS reuniao_marcada,
+       CAST(sum(CASE WHEN o.contact_status = 'sem_interesse' THEN 1 ELSE 0 END) AS BIGINT) AS sem_interesse,
+       CAST(sum(CASE WHEN o.contact_status = 'convertido' THEN 1 ELSE 0 END) AS BIGINT) AS convertido,
+       CAST(sum(CASE WHEN o.company_id IS NOT NULL AND (o.contact_status IS NULL OR o.contact_status NOT IN
+                ('por_contactar', 'email_1_enviado', 'email_2_enviado', 'email_3_enviado', 'respondeu',
+                 'reuniao_marcada', 'sem_interesse', 'convertido')) THEN 1 ELSE 0 END) AS BIGINT) AS unknown_status,
+       CAST(sum(CASE WHEN o.company_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS no_outreach
+FROM firms f
+LEFT JOIN site_analyses a ON a.company_id = f.id
+LEFT JOIN outreach o ON o.company_id = f.id
+GROUP BY f.municipality, a.chatbot_type
+"""
