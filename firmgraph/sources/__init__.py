@@ -1 +1 @@
-"""Sources and sinks: uploaded CSV files, search payloads, the page archive, typed tables."""
+"""Sources and sinks: uploaded CSV files, loose archived page files, search payloads, typed tables."""
