@@ -421,6 +421,12 @@ def outreach_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return ST.outreach_status_funnel(*_stored(spark, folder, "firms", "site_analyses", "outreach"))
 
 
+def contact_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company, the stored address to write to first (own domain, earliest contact page)."""
+    _prep(spark)
+    return ST.contact_address_choice(*_stored(spark, folder, "firms", "firm_domains", "email_candidates"))
+
+
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     names = ("firms",) + CHILD_TABLES

@@ -139,6 +139,37 @@ def outreach_status_funnel(firms: DataFrame, analyses: DataFrame, outreach: Data
         count_if(F.col("has_row").isNull()).alias("no_outreach"))
 
 
+#: Contact pages as stored in ``source_path``, in the order addresses are preferred.
+CONTACT_SOURCE_PATHS = ("/", "/contacto", "/contactos", "/contact", "/contact-us", "/sobre", "/sobre-nos",
+                        "/about", "/about-us", "/quem-somos")
+
+
+def contact_address_choice(firms: DataFrame, domains: DataFrame, emails: DataFrame) -> DataFrame:
+    """Per known company with stored addresses, the one to write to first.
+
+    Addresses on the company's validated domain (or a subdomain of it) come
+    first, then the earliest contact page they were found on (unknown pages
+    last), then the address itself and its page, in code-point order. The
+    choice is a ``min(struct)`` aggregation, combined map-side, so a company
+    with very many addresses is no hot task.
+    """
+    own_domain = domains.filter(F.col("validated") & F.col("domain").isNotNull()).select(
+        "company_id", F.lower(F.col("domain")).alias("_domain"))
+    host = F.lower(F.trim(F.substring_index(F.col("email"), "@", -1)))
+    own = F.coalesce((host == F.col("_domain")) | host.endswith(F.concat(F.lit("."), F.col("_domain"))), F.lit(False))
+    pos = F.array_position(F.array(*[F.lit(p) for p in CONTACT_SOURCE_PATHS]), F.col("source_path"))
+    rank = F.when(pos > 0, pos - 1).otherwise(F.lit(len(CONTACT_SOURCE_PATHS)))
+    cand = (emails.filter(F.col("email").isNotNull())
+            .join(firms.select(F.col("id").alias("company_id")), "company_id", "left_semi")
+            .join(own_domain, "company_id", "left")
+            .select("company_id", F.struct(
+                F.when(own, 0).otherwise(1).alias("own_rank"), rank.cast("int").alias("path_rank"), "email",
+                F.col("source_path").isNull().alias("no_path"), "source_path").alias("k")))
+    best = cand.groupBy("company_id").agg(F.min("k").alias("b"))
+    return best.select("company_id", F.col("b.email").alias("email"), F.col("b.source_path").alias("source_path"),
+                       (F.col("b.own_rank") == 0).alias("own_domain"))
+
+
 # Plain-SQL statements of the same results, over tables registered under their
 # own names (used by the tests to cross-check the Spark plans in DuckDB).
 
@@ -244,3 +275,19 @@ LEFT JOIN site_analyses a ON a.company_id = f.id
 LEFT JOIN outreach o ON o.company_id = f.id
 GROUP BY f.municipality, a.chatbot_type
 """
+
+CONTACT_ADDRESS_CHOICE_SQL = """
+WITH own AS (SELECT company_id, lower(domain) AS dom FROM firm_domains WHERE validated AND domain IS NOT NULL),
+c AS (
+  SELECT e.company_id, e.email, e.source_path,
+         CASE WHEN lower(trim(split_part(e.email, '@', -1))) = o.dom
+                   OR ends_with(lower(trim(split_part(e.email, '@', -1))), '.' || o.dom) THEN 0 ELSE 1 END AS own_rank,
+         coalesce(list_position(['/', '/contacto', '/contactos', '/contact', '/contact-us', '/sobre', '/sobre-nos',
+                                 '/about', '/about-us', '/quem-somos'], e.source_path) - 1, 10) AS path_rank
+  FROM email_candidates e
+  LEFT JOIN own o ON o.company_id = e.company_id
+  WHERE e.email IS NOT NULL AND e.company_id IN (SELECT id FROM firms)),
+r AS (SELECT *, row_number() OVER (PARTITION BY company_id
+                                   ORDER BY own_rank, path_rank, email, source_path NULLS LAST) AS n FROM c)
+SELECT company_id, email, source_path, own_rank = 0 AS own_domain FROM r WHERE n = 1
+"""
