@@ -427,6 +427,12 @@ def contact_choices(spark: SparkSession, folder: str) -> DataFrame:
     return ST.contact_address_choice(*_stored(spark, folder, "firms", "firm_domains", "email_candidates"))
 
 
+def domain_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies on a validated domain that is also validated for a different tax id."""
+    _prep(spark)
+    return ST.shared_domain_conflicts(*_stored(spark, folder, "firms", "firm_domains"))
+
+
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     names = ("firms",) + CHILD_TABLES

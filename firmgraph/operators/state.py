@@ -98,6 +98,24 @@ def shared_domain_groups(firms: DataFrame, domains: DataFrame) -> DataFrame:
         F.array_join(F.transform("ids", lambda x: x.cast("string")), ",").alias("ids"))
 
 
+def shared_domain_conflicts(firms: DataFrame, domains: DataFrame) -> DataFrame:
+    """Companies whose validated domain is also validated for a different tax id.
+
+    A domain is in conflict when the known companies holding it carry two or
+    more distinct non-NULL tax ids: discovery (or an import) gave one site to
+    different legal entities. Every company on such a domain is listed with
+    the domain's company and tax-id counts, a review list rather than all
+    pairs. Counts are one aggregation per domain (combined map-side) joined
+    back to its companies.
+    """
+    v = _validated(domains).join(firms.select(F.col("id").alias("company_id"), "tax_id", "name"),
+                                 "company_id")
+    per_domain = v.groupBy("domain").agg(F.count(F.lit(1)).cast("long").alias("domain_companies"),
+                                         F.count_distinct("tax_id").cast("long").alias("domain_tax_ids"))
+    return (v.join(per_domain.filter("domain_tax_ids >= 2"), "domain")
+            .select("domain", "company_id", "tax_id", "name", "domain_companies", "domain_tax_ids"))
+
+
 def chatbot_prevalence(firms: DataFrame, analyses: DataFrame) -> DataFrame:
     """Per municipality (as stored, NULL its own group): analysed companies by chatbot type."""
     j = analyses.select("company_id", "chatbot_type", "widget").join(
@@ -291,3 +309,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY company_id
                                    ORDER BY own_rank, path_rank, email, source_path NULLS LAST) AS n FROM c)
 SELECT company_id, email, source_path, own_rank = 0 AS own_domain FROM r WHERE n = 1
 """
+
+SHARED_DOMAIN_CONFLICTS_SQL = """
+WITH v AS (SELECT d.domain, f.id AS company_id, f.tax_id, f.name
+           FROM firm_domains d JOIN firms f ON f.id = d.company_id
+           WHERE d.validated AND d.domain IS NOT NULL),
+g AS (SELECT domain, CAST(count(*) AS BIGINT) AS domain_companies,
+             CAST(count(DISTINCT tax_id) AS BIGINT) AS domain_tax_ids
+      FROM v GROUP BY domain HAVING count(DISTINCT tax_id) >= 2)
+SELECT v.domain, v.company_id, v.tax_id, v.name, g.domain_companies, g.domain_tax_ids
+FROM v JOIN g ON g.domain = v.domain
+"""
