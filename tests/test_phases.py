@@ -81,3 +81,49 @@ def test_extract_first_path_equals_broadcast_path(spark, sf001, monkeypatch):
     large = results()
     assert small == large
     assert all(len(part) > 0 for part in small)
+
+
+def test_merges_are_idempotent(spark, sf001):
+    """Merging the same new rows a second time changes nothing."""
+    from firmgraph.operators.merge import analysis_upsert, domain_upsert, email_upsert
+
+    now = F.lit("2026-01-01 00:00:00").cast("timestamp")
+    names = ("firms", "firm_domains", "site_analyses", "email_candidates")
+    firms, domains, analyses, emails = (load_stored(spark, sf001, n) for n in names)
+    pages = load_input(spark, sf001, "site_pages")
+    found = EN.discover_domains(firms, domains, load_input(spark, sf001, "search_responses"), now=now).rows
+    new_domains = found.withColumn("created_at", now)
+    once = domain_upsert(domains, new_domains, now=now)
+    assert rows(once, *once.columns) == rows(domain_upsert(once, new_domains, now=now), *once.columns)
+    addresses = EN.collect_emails(firms, domains, emails, pages, now=now).rows.withColumn("created_at", now)
+    once = email_upsert(emails, addresses, now=now)
+    assert rows(once, *once.columns) == rows(email_upsert(once, addresses, now=now), *once.columns)
+    analysed = EN.analyze_sites(firms, domains, analyses, pages, load_input(spark, sf001, "model_replies"),
+                                now=now).tables["site_analyses"]
+    new = analysed.join(analyses.select("company_id"), "company_id", "left_anti")
+    once = analysis_upsert(analyses, new, now=now)
+    assert rows(once, *once.columns) == rows(analysis_upsert(once, new, now=now), *once.columns)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    """The same rows, read in other partition counts and orders, give the same results."""
+    from firmgraph.operators import sites as SI
+    from firmgraph.operators.merge import company_upsert
+    from firmgraph.plans.importing import import_row_filter
+    from firmgraph.sources.csv_files import read_companies
+
+    pages = load_input(spark, sf001, "site_pages")
+    shuffled = pages.orderBy(F.xxhash64("domain", "path", "fetched_at")).repartition(7)
+    cols = ("domain", "widget", "emails", "email_count")
+    assert rows(SI.site_widget_contacts(pages), *cols) == rows(SI.site_widget_contacts(shuffled), *cols)
+
+    now = F.lit("2026-01-01 00:00:00").cast("timestamp")
+    firms = load_stored(spark, sf001, "firms")
+    named = import_row_filter(read_companies(load_input(spark, sf001, "csv_files"))).filter(
+        F.col("issue").isNull() | (F.col("issue") != "no_name"))
+    incoming = named.select(F.col("file").alias("o1"), F.col("seq").alias("o2"), F.lit(0).cast("long").alias("o3"),
+                            "name", "tax_id", "activity_code", "municipality", "parish", "district")
+    a = company_upsert(firms, incoming, now=now)
+    b = company_upsert(firms.repartition(5).orderBy(F.rand(1)), incoming.repartition(3), now=now)
+    for x, y in zip(a, b):
+        assert rows(x, *x.columns) == rows(y, *y.columns)
