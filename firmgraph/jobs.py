@@ -228,6 +228,14 @@ def best_domains(spark: SparkSession, folder: str) -> DataFrame:
     return best.select("company_id", "domain", "homepage_url", "score", "validated")
 
 
+def discovery_score_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """How the best candidate scores of all searched companies spread, per provider."""
+    _prep(spark)
+    (firms,) = _stored(spark, folder, "firms")
+    best = DI.best_domain(DI.latest_responses(_responses(spark, folder)), firms)
+    return DI.score_profile(best)
+
+
 def search_queries(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     firms, domains = _stored(spark, folder, "firms", "firm_domains")
