@@ -308,6 +308,15 @@ def site_contact_urls(spark: SparkSession, folder: str) -> DataFrame:
     return SI.contact_urls(domains)
 
 
+def stale_sites(spark: SparkSession, folder: str, days: int = 180) -> DataFrame:
+    """Validated sites not fetched successfully within ``days`` days of the newest fetch."""
+    _prep(spark)
+    firms, domains = _stored(spark, folder, "firms", "firm_domains")
+    pages = _site_pages(spark, folder)
+    as_of = pages.agg(F.max("fetched_at")).first()[0]
+    return SI.stale_site_fetches(firms, domains, pages, as_of, days=days)
+
+
 def site_widgets_and_addresses(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     return SI.site_widget_contacts(_site_pages(spark, folder))

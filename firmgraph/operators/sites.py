@@ -207,6 +207,31 @@ def site_widget_contacts(pages: DataFrame) -> DataFrame:
                       F.coalesce(F.size("e"), F.lit(0)).cast("long").alias("email_count"))
 
 
+def stale_site_fetches(firms: DataFrame, domains: DataFrame, pages: DataFrame, as_of, *,
+                       days: int = 180) -> DataFrame:
+    """Validated sites of known companies whose latest successful home-page fetch
+    is more than ``days`` days before ``as_of`` (or that were never fetched).
+
+    The latest fetch per site is an aggregation over small (site, time) rows,
+    combined map-side; ``days_since`` counts calendar days and is NULL for a
+    site never fetched successfully.
+    """
+    last = (pages.filter((F.col("path") == "") & fetch_ok())
+            .select(normalize_domain(F.col("domain")).alias("site"), "fetched_at")
+            .filter(F.col("site").isNotNull())
+            .groupBy("site").agg(F.max("fetched_at").alias("last_fetched_at")))
+    sites = (domains.filter(F.col("validated") & F.col("domain").isNotNull())
+             .join(firms.select(F.col("id").alias("company_id")), "company_id", "left_semi")
+             .select("company_id", "domain", normalize_domain(F.col("domain")).alias("site")))
+    as_of_ts = F.lit(as_of).cast("timestamp")
+    j = sites.join(last, "site", "left")
+    stale = F.col("last_fetched_at").isNull() | (
+        F.col("last_fetched_at") < as_of_ts - F.make_interval(days=F.lit(days)))
+    return j.filter(stale).select(
+        "company_id", "domain", "last_fetched_at",
+        F.datediff(F.to_date(as_of_ts), F.to_date("last_fetched_at")).cast("int").alias("days_since"))
+
+
 # Plain-SQL statements of the same results (DuckDB dialect), for cross-checks.
 
 FETCH_OK_FILTER_SQL = """

@@ -18,6 +18,7 @@ PURE_JOBS = [
     jobs.discovery_work_list, jobs.analysis_work_list, jobs.email_work_list, jobs.discovery_batch,
     jobs.stored_company_count, jobs.state_summary, jobs.outreach_rows, jobs.shared_domains, jobs.chatbot_counts,
     jobs.outreach_funnel, jobs.contact_choices, jobs.domain_conflicts, jobs.integrity_report,
+    jobs.discovery_score_bands, jobs.stale_sites,
 ]
 
 UNKEYED = ("NestedLoopJoin", "CartesianProduct")
