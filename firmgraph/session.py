@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -65,25 +66,21 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark context).
 
-    The package is zipped into the shared working folder and added with
-    ``addPyFile``, so executors that did not install it still find it.
+    The package is zipped into a temporary folder of the driver and added with
+    ``addPyFile``. Spark then serves the archive to the executors itself, so it
+    need not lie in a shared folder and works with any kind of checkpoint store.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
-    import zipfile
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_root(spark), f"firmgraph-{uuid.uuid4().hex[:8]}.zip")
-    if target.startswith("file:"):
-        target = target[5:]
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w") as zf:
-        for base, _dirs, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(base, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="firmgraph-code-")), "firmgraph-code.zip")
+    with zipfile.ZipFile(target, "w") as archive:
+        for base, _folders, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(target)
     _SHIPPED.add(key)
