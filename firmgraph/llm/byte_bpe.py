@@ -30,11 +30,11 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: white space, so these chunks can be split, merged and remembered one by one.
 CHUNK = re.compile(r"\s*\S+|\s+")
 #: Chunks a worker remembers before it starts afresh, which bounds its memory.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 250_000
 #: Pieces with more bytes are merged one at a time (`_merge_long`).
 LONG_PIECE = 512
 #: Cells of one matrix.
-MATRIX_CELLS = 4_000_000
+MATRIX_CELLS = 1_000_000
 
 NO_MERGE = np.int32(2**31 - 1)
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -220,7 +220,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], *, id_col: str = "doc_id",
         .withColumnRenamed("id", id_col)
 
 
-def text_blocks(texts: pd.Series, chars: int = 16_000_000) -> Iterator[slice]:
+def text_blocks(texts: pd.Series, chars: int = 4_000_000) -> Iterator[slice]:
     """Cut a batch into runs of rows with about ``chars`` characters, so long texts do not pile up."""
     start, held = 0, 0
     for i, n in enumerate(texts.str.len()):
