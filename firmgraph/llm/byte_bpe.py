@@ -30,7 +30,7 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: white space, so these chunks can be split, merged and remembered one by one.
 CHUNK = re.compile(r"\s*\S+|\s+")
 #: Chunks a worker remembers before it starts afresh, which bounds its memory.
-REMEMBERED_CHUNKS = 250_000
+REMEMBERED_CHUNKS = 200_000
 #: Pieces with more bytes are merged one at a time (`_merge_long`).
 LONG_PIECE = 512
 #: Cells of one matrix.
@@ -100,6 +100,7 @@ class ByteBpe:
         self.split = regex.compile(pattern)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.padding = max(ranks.values()) + 1  # merges with nothing
+        self.tokens = {r: t for t, r in ranks.items()}
         self.packed = {t: r.to_bytes(4, "little") for t, r in ranks.items()}
         self.chunks: dict[str, bytes] = {}
 
@@ -112,6 +113,10 @@ class ByteBpe:
         known = self.chunks.__getitem__
         return [b"".join(map(known, chunks)) for chunks in cut]
 
+    def decode(self, packed: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
+
     def _learn(self, chunks: set[str]) -> None:
         """Remember the packed ids of new chunks."""
         pieces = [(c,) if c.removeprefix(" ").isalpha() else self.split.findall(c) for c in chunks]
@@ -202,9 +207,10 @@ def _coder(ranks: dict[bytes, int], pattern: str) -> ByteBpe:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], *, id_col: str = "doc_id", text_col: str = "text",
-           pattern: str = SPLIT_PATTERN) -> DataFrame:
+           pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """Encode every whole text: (id, ids), the ids packed as little-endian unsigned 32-bit integers.
 
+    With ``decoded``, a column of that name holds the bytes that the ids turn back into.
     Special tokens are ordinary text. A null or empty text has no ids (an empty binary).
     Repeated rows and null row ids stay as they are; other columns are not carried along.
     """
@@ -213,14 +219,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], *, id_col: str = "doc_id",
         for batch in batches:
             for rows in text_blocks(batch["text"]):
                 part = batch.iloc[rows]
-                yield pd.DataFrame({"id": part["id"], "ids": coder.encode(part["text"].tolist())})
+                out = pd.DataFrame({"id": part["id"], "ids": coder.encode(part["text"].tolist())})
+                yield out.assign(decoded=out["ids"].map(coder.decode)) if decoded else out
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInPandas(run, f"id {docs.schema[id_col].dataType.simpleString()}, ids binary") \
-        .withColumnRenamed("id", id_col)
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, ids binary" + ", decoded binary" * decoded
+    return rows.mapInPandas(run, schema).withColumnRenamed("id", id_col)
 
 
-def text_blocks(texts: pd.Series, chars: int = 4_000_000) -> Iterator[slice]:
+def text_blocks(texts: pd.Series, chars: int = 3_000_000) -> Iterator[slice]:
     """Cut a batch into runs of rows with about ``chars`` characters, so long texts do not pile up."""
     start, held = 0, 0
     for i, n in enumerate(texts.str.len()):
@@ -234,12 +241,9 @@ def text_blocks(texts: pd.Series, chars: int = 4_000_000) -> Iterator[slice]:
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``: the bytes that each row's packed ``ids`` stand for (UTF-8 for a whole text)."""
-    tokens = {r: t for t, r in ranks.items()}
-
     @F.pandas_udf("binary")
     def decoded(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda packed: b"".join(
-            map(tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist())))
+        return ids.map(_coder(ranks, SPLIT_PATTERN).decode)
 
     return encoded.withColumn("decoded", decoded("ids"))
 
@@ -250,6 +254,6 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
     ``vocabulary`` is a rank file; by default the multilingual one in ``$TOKENIZER_DIR``.
     """
     ranks = read_ranks(vocabulary) if vocabulary else default_ranks()
-    both = decode(encode(corpus_table(spark, folder, "documents"), ranks), ranks)
+    both = encode(corpus_table(spark, folder, "documents"), ranks, decoded=True)
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
