@@ -77,7 +77,8 @@ def remove_boilerplate(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     places = lines.join(common, list(LINE)).filter(F.struct("id", "at") != F.col("first")) \
         .groupBy("id").agg(F.collect_set("at").alias("_dropped"))
     places = stored(places.withColumnRenamed("id", "_id"), "dropped-lines")
-    joined = docs.join(places, F.col(id_col) == F.col("_id"), "left")
+    # the same join at every size: texts are shuffled once, and no list of documents is broadcast
+    joined = docs.join(places.hint("merge"), F.col(id_col) == F.col("_id"), "left")
     changed = F.col("_dropped").isNotNull()
     text = F.when(changed, _without(F.when(changed, F.col(text_col)), F.coalesce("_dropped", F.array().cast("array<int>")))) \
         .otherwise(F.col(text_col))
