@@ -2,15 +2,42 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents its predecessor kept and the
 folder with the other tables. Its result is written as Parquet and read again as the next
-stage's documents, so a lost executor costs one stage at most.
+stage's documents, so a lost executor costs one stage at most. All stages but the last
+return documents with the columns that they were given.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firmgraph.llm import byte_bpe
-from firmgraph.llm.common import corpus_table, stored
+from firmgraph.llm import byte_bpe, decontaminate, line_dedup, simhash, toxicity
+from firmgraph.llm.common import corpus_table, fold, stored
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that score as toxic, by a model of this corpus and its labels.
+
+    One of three folds of the labels stays unused, so that the stage can be measured on it.
+    """
+    labels = corpus_table(spark, sf_dir, "labels").filter(fold("doc_id", 3) != 1)
+    return toxicity.without_toxic(docs, toxicity.train_toxicity(docs, labels))
+
+
+def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take out lines that several sites publish, but for the first occurrence of each."""
+    cleaned, _ = line_dedup.remove_boilerplate(docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return simhash.keep_one_per_group(docs)
+
+
+def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that hold a passage of the benchmark."""
+    return decontaminate.without_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,6 +46,10 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
+    ("line dedup", drop_boilerplate),
+    ("SimHash near-dedup", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark),
     ("byte-level BPE", tokens),
 ]
 

@@ -152,7 +152,7 @@ def contamination(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id",
 def without_contaminated(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents that share no passage with the benchmark, with all their columns."""
     hit = contamination(docs, items, id_col=id_col, **options).filter("n_hit > 0").select(id_col).distinct()
-    return docs.join(stored(hit, "contaminated"), id_col, "left_anti").select(*docs.columns)
+    return docs.join(stored(hit, "contaminated").hint("merge"), id_col, "left_anti").select(*docs.columns)
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,7 +171,8 @@ class LanguageModel:
         shares = np.bincount(path, weights=letters, minlength=len(self.languages)) / letters.sum()
         cuts = np.flatnonzero(np.diff(path, prepend=-1))
         spans = [{"lang": self.languages[path[a]], "words": int(b - a)} for a, b in zip(cuts, [*cuts[1:], len(path)])]
-        return self.languages[shares.argmax()], float(shares.max()), spans
+        main = path[0] if path[0] == path[-1] else shares.argmax()
+        return self.languages[main], float(shares[main]), spans
 
 
 def train_language_model(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -196,7 +197,8 @@ def train_language_model(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
                         codes, valid, _ = _grams(part)
                         seen[:BUCKETS] += np.bincount(codes[valid], minlength=BUCKETS)
                         seen[BUCKETS:] += np.bincount(_scripts(part), minlength=len(_NAMES))
-        yield pd.DataFrame({"lang": list(grams), "counts": [g.tobytes() for g in grams.values()]})
+        if grams:
+            yield pd.DataFrame({"lang": list(grams), "counts": [g.tobytes() for g in grams.values()]})
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
         total = np.sum([np.frombuffer(c) for c in parts["counts"]], axis=0)
@@ -216,8 +218,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, id_col: str = "
                        text_col: str = "text") -> DataFrame:
     """(id, lang_pred, score, spans) of every whole text.
 
-    ``spans`` lists (lang, words) in reading order; ``lang_pred`` is the language with most
-    letters (of equals the first by name) and ``score`` its share of the letters. A text that
+    ``spans`` lists (lang, words) in reading order. A text that begins and ends in one language
+    is in that language, and what it encloses is a quotation; of any other text ``lang_pred`` is
+    the language with most letters (of equals the first by name). ``score`` is the share of the
+    letters in that language. A text that
     is null or has no letter is ``und`` with score 0, and so is every text if the model knows
     no language. Repeated rows stay; other columns are not read.
     """

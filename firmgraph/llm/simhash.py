@@ -117,7 +117,8 @@ def keep_one_per_group(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     All columns are kept. Rows without an id stay.
     """
     surplus = near_duplicates(docs, id_col=id_col, text_col=text_col).filter(F.col(id_col) != F.col("component"))
-    return docs.join(surplus.select(id_col).distinct(), id_col, "left_anti").select(*docs.columns)
+    surplus = stored(surplus.select(id_col).distinct(), "near-duplicates")
+    return docs.join(surplus.hint("merge"), id_col, "left_anti").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,25 +27,42 @@ INSULTS = ("idiot", "moron", "stupid", "scum", "loser", "clown", "trash", "pathe
 
 #: Labelled documents used per label value; more are sampled down to about this number.
 TRAINING_ROWS = 15_000
-#: Learned stems: their lengths, how many documents and what share of toxic ones they need.
+#: Learned stems: their lengths, how many toxic documents they need, and the share of toxic ones
+#: among the documents that have them. From the higher share on, one such word is telling by itself.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 STEM_DOCUMENTS = 3
-STEM_PURITY = 0.9
+STEM_PURITY, TELLING_PURITY = 0.3, 0.85
 MOST_STEMS = 400
 
+#: Correlation of two voters' errors from which they count as repeating each other.
+TOGETHER = 0.6
+
+#: Share of toxic and of clean documents that people label as toxic.
+LABELLED_TOXIC = (0.95, 0.005)
+
 THRESHOLD = 0.7
 
 
 @dataclass
 class ToxicityModel:
-    """Word beginnings that vote, and the classifier's weights over them."""
+    """Word beginnings that vote, and the classifier's weights over them.
+
+    The first ``telling`` stems are telling by themselves. ``weights`` has the intercept, the
+    weights of any telling hit and of their number, and one weight per stem.
+    """
 
     stems: list[str]
-    weights: np.ndarray  # intercept, any hit, log of hits, then one per stem
+    telling: int
+    weights: np.ndarray
 
     def score(self, texts: list[str]) -> np.ndarray:
         finder = _finder(self.stems)
-        return _sigmoid(np.array([_features(_hits(finder, t), len(self.stems)) @ self.weights for t in texts]))
+        return _sigmoid(np.array([self.features(_hits(finder, t)) @ self.weights for t in texts]))
+
+    def features(self, hits: list[int]) -> np.ndarray:
+        counts = np.bincount(np.array(hits, dtype=np.int64), minlength=len(self.stems))
+        alone = counts[:self.telling].sum()
+        return np.r_[1, alone > 0, np.log1p(alone), np.log1p(counts)]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -69,17 +86,9 @@ def _hits(finder: ahocorasick.Automaton, text: str) -> list[int]:
     return [i for end, (i, size) in finder.iter(low) if end < size or not low[end - size].isalpha()]
 
 
-def _features(hits: list[int], stems: int) -> np.ndarray:
-    x = np.zeros(3 + stems)
-    x[0] = 1
-    if hits:
-        x[1], x[2] = 1, np.log(len(hits))
-        x[3 + np.array(hits)] = 1
-    return x
-
-
-def typical_stems(train: DataFrame) -> list[str]:
-    """Shortest word beginnings that occur almost only in toxic documents, most frequent first.
+def typical_stems(train: DataFrame) -> dict[str, float]:
+    """Word beginnings that are typical of toxic documents, with the share of toxic ones among
+    the documents that have them. A longer one is left out if its own beginning is as good.
 
     ``train`` has (text, toxic, weight): a row stands for ``weight`` documents of its label.
     """
@@ -92,33 +101,39 @@ def typical_stems(train: DataFrame) -> list[str]:
         .filter((F.col("toxic") >= STEM_DOCUMENTS)
                 & (F.col("toxic") >= STEM_PURITY * (F.col("toxic") + F.col("clean")))) \
         .orderBy(F.desc("toxic"), F.length("stem"), "stem").limit(MOST_STEMS * len(STEM_LENGTHS)).collect()
-    kept: dict[str, int] = {}
-    for row in sorted(found, key=lambda r: len(r.stem)):
-        if not any(row.stem[:n] in kept for n in STEM_LENGTHS):
-            kept[row.stem] = row.toxic
-    return sorted(kept, key=lambda s: (-kept[s], s))[:MOST_STEMS]
+    kept: dict[str, float] = {}
+    for row in sorted(found, key=lambda r: (len(r.stem), -r.toxic, r.stem)):
+        purity = row.toxic / (row.toxic + row.clean)
+        shorter = max((kept.get(row.stem[:n], 0) for n in STEM_LENGTHS if n < len(row.stem)), default=0)
+        if shorter < min(purity, TELLING_PURITY) and len(kept) < MOST_STEMS:
+            kept[row.stem] = purity
+    return kept
 
 
 def posterior_labels(votes: np.ndarray, label: np.ndarray, weight: np.ndarray, rounds: int = 15) -> np.ndarray:
-    """Probability that each row is toxic, from its votes and its human label as one more vote.
+    """Probability that each row is toxic, from its votes and its human label.
 
-    Expectation maximisation over the voters' firing rates on toxic and clean rows. Voters
-    whose errors are correlated share their say: each counts by one over the sum of its
-    correlations.
+    A vote is 1 for toxic, 0 for clean or -1 for none. Expectation maximisation estimates how
+    often each voter casts which vote on toxic and on clean rows. What a voter does beyond
+    that is its error. Voters whose errors go together share one say: each counts by one over
+    the sum of its correlations above ``TOGETHER``. The label's own error rates are given
+    (``LABELLED_TOXIC``), which keeps the estimates in place.
     """
-    all_votes = np.column_stack([votes, label]).astype(float)
-    toxic = np.where(label > 0, 0.9, 0.1)
+    given = np.log(np.where(label > 0, LABELLED_TOXIC[0] / LABELLED_TOXIC[1],
+                            (1 - LABELLED_TOXIC[0]) / (1 - LABELLED_TOXIC[1])))
+    cast = [(votes == v).astype(float) for v in (1, 0)]
+    toxic = np.where(label > 0, 0.98, 0.005)
     for _ in range(rounds):
         on, off = toxic * weight, (1 - toxic) * weight
-        fires_on = (on @ all_votes + 0.1) / (on.sum() + 0.2)
-        fires_off = (off @ all_votes + 0.01) / (off.sum() + 0.2)
-        errors = all_votes - np.outer(toxic, fires_on) - np.outer(1 - toxic, fires_off)
-        spread = np.sqrt((errors ** 2).mean(axis=0)) + 1e-9
+        errors = cast[0].copy()
+        for side in (toxic > 0.5, toxic <= 0.5):
+            errors[side] -= errors[side].mean(axis=0) if side.any() else 0
+        spread = np.sqrt((errors ** 2).mean(axis=0)) + 1e-6  # voters that never vote correlate with none
         together = np.abs(errors.T @ errors / len(errors)) / np.outer(spread, spread)
-        say = 1 / np.maximum(1, np.where(together > 0.1, together, 0).sum(axis=0))
-        odds = np.log(on.sum() + 1) - np.log(off.sum() + 1) \
-            + all_votes @ (say * np.log(fires_on / fires_off)) \
-            + (1 - all_votes) @ (say * np.log((1 - fires_on) / (1 - fires_off)))
+        say = 1 / np.maximum(1, np.where(together > TOGETHER, together, 0).sum(axis=0))
+        odds = given + np.log(on.sum() + 1) - np.log(off.sum() + 1)
+        for seen in cast:
+            odds = odds + seen @ (say * np.log(((on @ seen + 0.1) / (on.sum() + 0.2)) / ((off @ seen + 0.1) / (off.sum() + 0.2))))
         toxic = _sigmoid(odds)
     return toxic
 
@@ -156,7 +171,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id"
         .join(F.broadcast(picked), "id").select("text", "toxic", weight.alias("weight"))
     train = stored(train, "toxicity-training")
 
-    stems = list(dict.fromkeys([*INSULTS, *typical_stems(train)]))
+    typical = typical_stems(train)
+    telling = list(dict.fromkeys([*INSULTS, *(s for s, purity in typical.items() if purity >= TELLING_PURITY)]))
+    model = ToxicityModel([*telling, *(s for s in typical if s not in telling)], len(telling), np.zeros(0))
+    stems = model.stems
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder = _finder(stems)
@@ -165,11 +183,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id"
 
     rows = train.mapInPandas(vote, "toxic int, weight double, hits array<int>").toPandas()
     if rows["toxic"].nunique() < 2:
-        return ToxicityModel(list(INSULTS), np.array([-4.0, 6.0, 1.0, *[0.0] * len(INSULTS)]))
-    x = np.array([_features(list(h), len(stems)) for h in rows["hits"]])
+        return ToxicityModel(list(INSULTS), len(INSULTS), np.array([-4.0, 6.0, 1.0, *[0.0] * len(INSULTS)]))
+    x = np.array([model.features(h) for h in rows["hits"]])
     label, weight = rows["toxic"].to_numpy(), rows["weight"].to_numpy()
-    target = posterior_labels(x[:, 3:], label, weight)
-    return ToxicityModel(stems, _linear_fit(x, target, weight))
+    target = posterior_labels(np.where(x[:, 3:] > 0, 1, -1), label, weight)
+    model.weights = _linear_fit(x, target, weight)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_id",

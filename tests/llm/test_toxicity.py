@@ -57,6 +57,6 @@ def test_voters_that_repeat_each_other_count_once():
     truth = rng.random(4000) < 0.3
     noisy = lambda miss: np.where(rng.random(4000) < miss, ~truth, truth)
     good, bad = noisy(0.1), noisy(0.35)
-    votes = np.column_stack([good, noisy(0.1), *[bad] * 12])
-    found = toxicity.posterior_labels(votes, noisy(0.2), np.ones(4000)) > 0.5
-    assert (found == truth).mean() > 0.9
+    votes = np.column_stack([good, noisy(0.1), noisy(0.15), *[bad] * 12]).astype(int)
+    found = toxicity.posterior_labels(votes, noisy(0.03), np.ones(4000)) > 0.5
+    assert (found == truth).mean() > 0.96
