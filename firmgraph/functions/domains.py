@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A valid host key: two or more dot-separated labels of ASCII letters, digits and
 # inner hyphens.
-_HOST_KEY = r"^[a-z0-9](?:[a-z0-9-]*[a-z0-9])?(?:\.[a-z0-9](?:[a-z0-9-]*[a-z0-9])?)+$"
+_HOST_KEY = r"^[a-z0-9](?:[a-z0-9-]*[a-z0-9])?(?:\.[a-z0-9](?:[a-z0-9-]*[a-z0-9])?)+\z"
 
 # Social networks, search engines and business directories whose pages are never a
 # company's own site. Matching is exact, so subdomains such as pt.linkedin.com pass.

@@ -18,7 +18,7 @@ EXCLUDED_EMAIL_DOMAINS = (
     "godaddy.com", "wixpress.com", "yourdomain.com",
 )
 #: Image endings that make strings such as ``logo@2x.png`` look like addresses.
-_IMAGE_END = r"(?i)\.(png|jpg|jpeg|gif|svg|webp)$"
+_IMAGE_END = r"(?i)\.(png|jpg|jpeg|gif|svg|webp)\z"
 
 
 def text_emails(text: Column) -> Column:
@@ -34,12 +34,17 @@ def mailto_target(href: Column) -> Column:
     return F.when(href.startswith("mailto:") & (value != ""), value)
 
 
+def trim_marks(c: Column) -> Column:
+    """Remove white space, then ``. , ; :``, at both ends."""
+    return F.regexp_replace(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""), r"^[.,;:]+|[.,;:]+\z", "")
+
+
 def email_kept(email: Column) -> Column:
     """True for strings that pass the address filter.
 
-    The test copy has all white space removed, then ``. , ; :`` stripped from
-    both ends; the original string is what is kept.
+    The test copy loses white space, then ``. , ; :``, at its two ends; the
+    original string is what is kept.
     """
-    probe = F.regexp_replace(F.regexp_replace(email, r"(?U)\s+", ""), r"^[.,;:]+|[.,;:]+$", "")
+    probe = trim_marks(email)
     host = F.lower(F.substring_index(probe, "@", -1))
     return ~(probe.rlike(_IMAGE_END) | (F.length(probe) > 254) | host.isin(*EXCLUDED_EMAIL_DOMAINS))

@@ -1,7 +1,8 @@
 """HTML text and anchors from stored pages, without a DOM.
 
-Comments, scripts and styles are removed first, then tags become spaces, and
-character references are decoded last (so decoded ``<`` is never mistaken for
+Comments, scripts and styles are removed first, in one pass from left to right, so
+that each is read as the browser reads it. Then tags become spaces, and character
+references are decoded last (so decoded ``<`` is never mistaken for
 markup). All pattern work runs on the JVM; only entity decoding is a Python
 helper, applied to already-stripped text.
 """
@@ -15,12 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
-_SCRIPT_STYLE = r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|\z)"
-_TAG = r"<[A-Za-z/!?][^>]*>"
-_BODY = r"(?is)<body\b[^>]*>(.*?)(?:</body\s*>|\z)"
+# Attributes up to the end of a tag; a ">" inside a quoted value does not end it.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+"""
+TAG = rf"<[A-Za-z/!?]{ATTRIBUTES}>"
+_INVISIBLE = rf"(?is)<!--.*?(?:-->|\z)|<(script|style)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\z)"
+_BODY = rf"(?is)<body\b{ATTRIBUTES}>(.*?)(?:</body\s*>|\z)"
 # An anchor: its attributes and its content up to </a>, the next <a or the end.
-_ANCHOR = r"(?is)<a\b([^>]*)>(.*?)(?=</a\s*>|<a\b|\z)"
+ANCHOR = rf"(?is)<a\b({ATTRIBUTES})>(.*?)(?=</a\s*>|<a\b|\z)"
 _HREF = r"""(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 
 
@@ -46,7 +48,7 @@ def unescape_each(values: Column) -> Column:
 
 def visible_markup(html: Column) -> Column:
     """The page without comments, scripts and styles."""
-    return F.regexp_replace(F.regexp_replace(html, _COMMENT, " "), _SCRIPT_STYLE, " ")
+    return F.regexp_replace(html, _INVISIBLE, " ")
 
 
 def collapse_ws(c: Column) -> Column:
@@ -55,7 +57,7 @@ def collapse_ws(c: Column) -> Column:
 
 def markup_to_text(markup: Column) -> Column:
     """Visible markup -> decoded text nodes joined by single spaces, trimmed."""
-    return collapse_ws(html_unescape(F.regexp_replace(markup, _TAG, " ")))
+    return collapse_ws(html_unescape(F.regexp_replace(markup, TAG, " ")))
 
 
 def body_markup(markup: Column) -> Column:
@@ -77,8 +79,8 @@ def anchors(markup: Column) -> Column:
     ``href`` is NULL when the anchor has no href attribute; ``href`` and ``text``
     are still encoded (decode them with :func:`html_unescape` after exploding).
     """
-    attrs = F.regexp_extract_all(markup, F.lit(_ANCHOR), 1)
-    inner = F.regexp_extract_all(markup, F.lit(_ANCHOR), 2)
+    attrs = F.regexp_extract_all(markup, F.lit(ANCHOR), 1)
+    inner = F.regexp_extract_all(markup, F.lit(ANCHOR), 2)
     pairs = F.arrays_zip(attrs.alias("a"), inner.alias("t"))
 
     def one(p, i):
@@ -86,7 +88,7 @@ def anchors(markup: Column) -> Column:
         href = F.when(a.rlike(_HREF), F.concat(F.regexp_extract(a, _HREF, 1),
                                               F.regexp_extract(a, _HREF, 2),
                                               F.regexp_extract(a, _HREF, 3)))
-        text = F.regexp_replace(p["t"], _TAG, " ")
+        text = F.regexp_replace(p["t"], TAG, " ")
         return F.struct(i.alias("position"), href.alias("href"), text.alias("text"))
 
     return F.transform(pairs, one)

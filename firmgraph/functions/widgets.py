@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 #: raw HTML (case-sensitive substring, anywhere in the page) wins.
 WIDGET_SIGNATURES = (
     ("intercom", ("widget.intercom.io", "intercomcdn.com", "Intercom('boot'")),
-    ("drift", ("js.driftt.com", "drift.load(", "driftt.com")),
+    ("drift", ("driftt.com", "drift.load(")),
     ("tidio", ("code.tidio.co",)),
     ("zendesk", ("static.zdassets.com", "zendesk.com/embeddable")),
     ("crisp", ("client.crisp.chat", "window.$crisp")),

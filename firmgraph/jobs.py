@@ -4,7 +4,7 @@ Each job takes ``(spark, folder)``, reads the tables it needs from that
 folder, runs one operator or phase and returns a DataFrame. Jobs that change
 state write the next version of each table (and side tables such as rejects)
 into a fresh folder under the session's checkpoint directory and return the
-rows read back from it, so the result is computed once.
+rows read back from it.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from . import session as _session
 from .functions.domains import normalize_domain
 from .operators import classify as CL
 from .operators import discovery as DI
+from .operators import outreach as OU
 from .operators import registry as RG
 from .operators import sites as SI
 from .operators import state as ST
@@ -170,6 +171,16 @@ def registry_kept_pages(spark: SparkSession, folder: str) -> DataFrame:
     return RG.page_sequence_cutoff(_pages(spark, folder))
 
 
+def registry_new_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the next registry import: companies not stored yet, by act type and municipality."""
+    _prep(spark)
+    (firms,) = _stored(spark, folder, "firms")
+    pages = _pages(spark, folder)
+    records = RG.registry_row_filter(RG.registry_extract(pages)) \
+        .join(RG.page_sequence_cutoff(pages).select("page_id"), "page_id", "left_semi")
+    return RG.new_company_counts(records, load_input(spark, folder, "registry_acts"), firms)
+
+
 def registry_import(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     (firms,) = _stored(spark, folder, "firms")
@@ -182,12 +193,9 @@ def registry_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive pages partitioned by district under stable names, then read them back."""
     _prep(spark)
     tz = spark.conf.get("spark.sql.session.timeZone")
-    named = RG.archive_names(_pages(spark, folder), tz)
-    latest = named.groupBy("archive_name").agg(F.max(F.struct("page_id", "district", "html")).alias("m")) \
-        .select("archive_name", F.col("m.page_id").alias("page_id"), F.col("m.district").alias("district"),
-                F.col("m.html").alias("html"))
+    latest = RG.latest_archived(RG.archive_names(_pages(spark, folder), tz))
     out = os.path.join(_session.new_run_folder(spark, "page_archive"), "archive")
-    latest.write.partitionBy("district").parquet(out)
+    latest.select("archive_name", "page_id", "district", "html").write.partitionBy("district").parquet(out)
     return spark.read.parquet(out).select("archive_name", "district", "page_id")
 
 
@@ -450,6 +458,40 @@ def domain_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return ST.shared_domain_conflicts(*_stored(spark, folder, "firms", "firm_domains"))
 
 
+def address_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies whose stored addresses all belong to other companies' domains."""
+    _prep(spark)
+    return ST.address_domain_mismatch(*_stored(spark, folder, "firms", "firm_domains", "email_candidates"))
+
+
+def due_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The next outreach message due to each company."""
+    _prep(spark)
+    return OU.send_list(*_stored(spark, folder, "firms", "email_sequences", "outreach"))
+
+
+def _written_requests(spark: SparkSession, job: str, requests: DataFrame) -> DataFrame:
+    out = _session.new_run_folder(spark, job)
+    save_table(requests, out, "requests")
+    return spark.read.parquet(os.path.join(out, "requests.parquet"))
+
+
+def ranking_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the requests that ask a model to rank the services for each analysed company."""
+    _prep(spark)
+    firms, domains, analyses, rankings = _stored(spark, folder, "firms", "firm_domains", "site_analyses",
+                                                 "service_rankings")
+    home = EN.home_pages(_site_pages(spark, folder))
+    return _written_requests(spark, "ranking_requests", OU.ranking_requests(firms, domains, analyses, rankings, home))
+
+
+def message_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the requests that ask a model for the e-mails to each ranked company."""
+    _prep(spark)
+    tables = _stored(spark, folder, "firms", "site_analyses", "service_rankings", "email_sequences", "outreach")
+    return _written_requests(spark, "message_requests", OU.message_requests(*tables))
+
+
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     names = ("firms",) + CHILD_TABLES
@@ -565,28 +607,7 @@ def streamed_addresses(spark: SparkSession, folder: str) -> DataFrame:
         "company_id", "email", "source_path")
 
 
-# ---------------------------------------------------- services and models
-
-def search_service_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Send every pending company's search query through a search client and store
-    the responses (in the search_responses layout) with errors captured.
-
-    Without network access the client is ``OfflineSearch``; a deployment passes
-    its own client factory to ``providers.provider_lookup``.
-    """
-    from .operators.providers import OfflineSearch, provider_lookup
-
-    _prep(spark)
-    firms, domains = _stored(spark, folder, "firms", "firm_domains")
-    reqs = DI.search_requests(ST.pending_discovery(firms, domains)).withColumnRenamed("query", "request")
-    answered = provider_lookup(reqs, OfflineSearch)
-    out = _session.new_run_folder(spark, "provider_lookup")
-    responses = answered.select("company_id", F.lit("google").alias("provider"), F.col("request").alias("query"),
-                                F.col("response").alias("payload"), "error",
-                                F.col("responded_at").alias("fetched_at"))
-    save_table(responses, out, "search_responses")
-    return spark.read.parquet(os.path.join(out, "search_responses.parquet"))
-
+# ------------------------------------------------------------------ models
 
 def chatbot_type_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Train on analysed sites, then predict none / scripted / AI for pending sites."""

@@ -92,7 +92,8 @@ class _ComponentReplay:
     FIELDS = list(UPDATABLE + INSERT_ONLY)
 
     def __init__(self):
-        self.companies, self.tax_idx, self.key_idx, self.touched = {}, {}, {}, []
+        self.companies, self.tax_idx, self.key_idx = {}, {}, {}
+        self.touched: dict[tuple, None] = {}  # in order of their first change
 
     def _index(self, ref, st):
         if st["tax_id"]:
@@ -129,7 +130,7 @@ class _ComponentReplay:
             st["source"] = r["source"] if r["source"] is not None else DEFAULT_SOURCE
             self.companies[ref] = st
             self._index(ref, st)
-            self.touched.append(ref)
+            self.touched[ref] = None
             return _out_record("map", ref=ref, row=row_ord)
         old = self.companies[match]
         new = dict(old)
@@ -145,8 +146,7 @@ class _ComponentReplay:
         self._unindex(match, old)
         self.companies[match] = new
         self._index(match, new)
-        if match not in self.touched:
-            self.touched.append(match)
+        self.touched[match] = None
         return _out_record("map", ref=match, row=row_ord)
 
     def finish(self) -> list[dict]:
@@ -205,17 +205,22 @@ def _last_value(c: str) -> Column:
     return F.max(F.when(F.col(c).isNotNull(), F.struct(ordk.alias("k"), F.col(c).alias("v"))))["v"]
 
 
-def company_upsert(stored: DataFrame, incoming: DataFrame, *, now: Column | None = None):
+def company_upsert(stored: DataFrame, incoming: DataFrame, *, now: Column | None = None,
+                   default_district: str = DEFAULT_DISTRICT):
     """Merge ordered incoming rows into the stored companies.
 
     ``incoming`` has order columns ``o1`` (string), ``o2``, ``o3`` (long) and
-    any of the company fields. Returns ``(companies, mapping, rejects)``:
+    any of the company fields. New companies without a district get
+    ``default_district``. Returns ``(companies, mapping, rejects)``:
     the resulting table; (o1, o2, o3, company_id) per applied row; and
     (o1, o2, o3, reason) per rejected row.
     """
     now = now if now is not None else F.current_timestamp()
     stored = conform(stored, "firms")
-    recs = _records(stored, incoming.filter(F.col("name").isNotNull())).checkpoint()
+    district = F.col("district") if "district" in incoming.columns else F.lit(None).cast("string")
+    incoming = incoming.filter(F.col("name").isNotNull()) \
+        .withColumn("district", F.coalesce(district, F.lit(default_district)))
+    recs = _records(stored, incoming).checkpoint()
     labels = connected_components(_edges(recs))
     recs = recs.join(labels, "rec", "left").withColumn("label", F.coalesce("label", "rec"))
     stats = recs.groupBy("label").agg(

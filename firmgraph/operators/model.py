@@ -25,7 +25,7 @@ def site_features(home: DataFrame) -> DataFrame:
     excerpt = F.coalesce(F.col("chat_excerpt"), F.lit(""))
     has_chat = F.when(excerpt != "", F.lit("has_chat")).otherwise(F.lit("no_chat"))
     return home.withColumn("features_text", F.concat_ws(" ", widget, has_chat, excerpt,
-                                                        F.substring(F.coalesce("text", F.lit("")), 1, 2000)))
+                                                        F.coalesce("text", F.lit(""))))
 
 
 def chatbot_pipeline(num_features: int = 1 << 14) -> Pipeline:

@@ -12,7 +12,6 @@ table is what the downstream phases read.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import random
 import time
 from typing import Callable
@@ -46,7 +45,7 @@ def provider_lookup(requests: DataFrame, service_factory: Callable[[], Callable[
                     errors.append(None)
                 except Exception as exc:  # captured per row, as the stored error value
                     responses.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
                 times.append(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
                 if max_pause > 0:
                     time.sleep(random.uniform(min_pause, max_pause))
@@ -55,23 +54,3 @@ def provider_lookup(requests: DataFrame, service_factory: Callable[[], Callable[
             yield out
 
     return df.mapInPandas(run, schema)
-
-
-class OfflineSearch:
-    """A stand-in search client for runs without network access.
-
-    It answers every query with an empty result list in the ``items`` layout
-    and rejects queries over ``max_chars`` characters (as search APIs do), so a
-    pipeline can be exercised end to end; discovery then records these
-    companies as searched with no candidate.
-    """
-
-    def __init__(self, max_chars: int = 2048):
-        self.max_chars = max_chars
-
-    def __call__(self, query: str) -> str:
-        if query is None or not query.strip():
-            raise ValueError("empty query")
-        if len(query) > self.max_chars:
-            raise ValueError(f"query longer than {self.max_chars} characters")
-        return json.dumps({"queries": {"request": [{"searchTerms": query}]}, "items": []}, ensure_ascii=False)

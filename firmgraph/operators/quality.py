@@ -27,7 +27,7 @@ def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Every NOT NULL, UNIQUE, allowed-value and foreign-key violation.
 
     One row per (table, rule, offending key): duplicated values carry their
-    count, other violations count 1 per offending row (repeats add up).
+    count, any other violation counts 1 per key, however many rows share it.
     """
     firms = tables["firms"]
     parts = []
@@ -64,7 +64,7 @@ def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(_report(o.filter(F.col("contact_status").isNull() | ~F.col("contact_status").isin(*CONTACT_STATUSES)),
                              "outreach", "allowed_contact_status", F.col("company_id")))
     allp = reduce(DataFrame.unionByName, parts)
-    return allp.groupBy("table_name", "rule", "key_value").agg(F.sum("row_count").cast("long").alias("row_count"))
+    return allp.groupBy("table_name", "rule", "key_value").agg(F.max("row_count").cast("long").alias("row_count"))
 
 
 def cascade_delete(tables: dict[str, DataFrame], company_ids: DataFrame) -> dict[str, DataFrame]:
@@ -117,7 +117,7 @@ WITH v(table_name, rule, key_value, n) AS (
             WHERE contact_status IS NULL
                OR contact_status NOT IN ('por_contactar', 'email_1_enviado', 'email_2_enviado', 'email_3_enviado',
                                          'respondeu', 'reuniao_marcada', 'sem_interesse', 'convertido'))
-SELECT table_name, rule, key_value, CAST(sum(n) AS BIGINT) AS row_count FROM v GROUP BY table_name, rule, key_value
+SELECT table_name, rule, key_value, CAST(max(n) AS BIGINT) AS row_count FROM v GROUP BY table_name, rule, key_value
 """
 
 # Companies removed by the dissolved-company job: those whose act_type is 'Dissolução'.

@@ -12,7 +12,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.html import html_unescape, visible_markup
+from ..functions.html import ANCHOR, TAG, html_unescape, visible_markup
+from ..plans.common import fits_broadcast
 from .html_tables import page_tables
 
 #: Substrings of a table's id/class that mark search forms, menus and radio lists.
@@ -106,10 +107,9 @@ def registry_extract(pages: DataFrame, tables: DataFrame | None = None,
 
 def page_has_next(pages: DataFrame) -> DataFrame:
     """True when some anchor's whole text is a "next page" label."""
-    anchors = F.regexp_extract_all(visible_markup(F.col("html")),
-                                   F.lit(r"(?is)<a\b[^>]*>(.*?)(?=</a\s*>|<a\b|\z)"), 1)
+    anchors = F.regexp_extract_all(visible_markup(F.col("html")), F.lit(ANCHOR), 2)
     # text nodes trimmed and joined with no separator
-    texts = F.transform(anchors, lambda a: F.regexp_replace(a, r"\s*<[A-Za-z/!?][^>]*>\s*", ""))
+    texts = F.transform(anchors, lambda a: F.regexp_replace(a, rf"\s*{TAG}\s*", ""))
     joined = F.array_join(texts, "\u0000")
     decoded = F.split(html_unescape(joined), "\u0000")
     hit = F.exists(decoded, lambda s: F.lower(F.regexp_replace(s, r"(?U)^\s+|\s+$", ""))
@@ -174,3 +174,36 @@ def archive_names(pages: DataFrame, session_tz: str = "UTC") -> DataFrame:
     name = F.format_string("mj_%s_pagina%03d_%s.html", F.lower(F.col("district")), F.col("page_no"),
                            F.date_format(utc, "yyyyMMdd_HHmmss"))
     return pages.withColumn("archive_name", name)
+
+
+def latest_archived(named: DataFrame) -> DataFrame:
+    """Pages without those whose archive name a later page (by page_id) has too.
+
+    The few superseded pages are found from the small columns, so documents do not
+    pass through the aggregation.
+    """
+    small = named.select("archive_name", "page_id")
+    last = small.groupBy("archive_name").agg(F.max("page_id").alias("last"))
+    superseded = small.join(last, "archive_name").filter("page_id < last").select("page_id")
+    if fits_broadcast(superseded):
+        superseded = F.broadcast(superseded)
+    return named.join(superseded, "page_id", "left_anti")
+
+
+def new_company_counts(records: DataFrame, acts: DataFrame, firms: DataFrame) -> DataFrame:
+    """Registry records whose tax id is not stored yet, counted by act type and municipality.
+
+    The register's list of acts gives a record's type, by tax id and act date (the highest
+    ``act_id`` of several). ``name_matches`` counts companies that seem to be stored already,
+    under the same name and municipality, but without this tax id.
+    """
+    stored_ids = firms.select("tax_id").filter(F.col("tax_id").isNotNull()).distinct()
+    kinds = acts.groupBy("tax_id", "act_date").agg(F.max(F.struct("act_id", "act_type")).alias("a")) \
+        .select("tax_id", "act_date", F.col("a.act_type").alias("act_type"))
+    names = firms.select("name", F.col("municipality").alias("m"), F.lit(True).alias("known")).distinct()
+    new = records.select("tax_id", "name", "municipality", "act_date").join(stored_ids, "tax_id", "left_anti") \
+        .join(kinds, ["tax_id", "act_date"], "left").alias("r")
+    new = new.join(names.alias("n"), (F.col("r.name") == F.col("n.name")) & F.col("municipality").eqNullSafe(F.col("m")), "left")
+    return new.groupBy("act_type", "municipality").agg(
+        F.count("*").alias("record_count"), F.count_distinct("tax_id").alias("company_count"),
+        F.count_distinct(F.when(F.col("known"), F.col("tax_id"))).alias("name_matches"))

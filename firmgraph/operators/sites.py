@@ -89,9 +89,11 @@ def _contains(kw: str):
 
 
 def contact_link(pages: DataFrame) -> DataFrame:
-    """Per home-page fetch, the contact link's href and its absolute URL."""
-    home = pages.filter((F.col("path") == "") & F.col("html").isNotNull()) \
-        .select("domain", "fetched_at", "html")
+    """Per home-page fetch, the contact link's href and its absolute URL.
+
+    Both are NULL when the page has no such link or was not received.
+    """
+    home = pages.filter(F.col("path") == "").select("domain", "fetched_at", "html")
     href = contact_href(F.col("anchors"))
     return (with_anchors(home)
             .select("domain", "fetched_at", href.alias("contact_href"))
@@ -255,8 +257,7 @@ SELECT domain, path, fetched_at,
     WHEN html IS NULL OR html = '' THEN NULL
     WHEN contains(html, 'widget.intercom.io') OR contains(html, 'intercomcdn.com')
          OR contains(html, 'Intercom(''boot''') THEN 'intercom'
-    WHEN contains(html, 'js.driftt.com') OR contains(html, 'drift.load(') OR contains(html, 'driftt.com')
-         THEN 'drift'
+    WHEN contains(html, 'driftt.com') OR contains(html, 'drift.load(') THEN 'drift'
     WHEN contains(html, 'code.tidio.co') THEN 'tidio'
     WHEN contains(html, 'static.zdassets.com') OR contains(html, 'zendesk.com/embeddable') THEN 'zendesk'
     WHEN contains(html, 'client.crisp.chat') OR contains(html, 'window.$crisp') THEN 'crisp'

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.emails import trim_marks
 from ..tables import CONTACT_STATUSES
 
 
@@ -191,6 +192,31 @@ def contact_address_choice(firms: DataFrame, domains: DataFrame, emails: DataFra
 # Plain-SQL statements of the same results, over tables registered under their
 # own names (used by the tests to cross-check the Spark plans in DuckDB).
 
+def address_domain_mismatch(firms: DataFrame, domains: DataFrame, emails: DataFrame) -> DataFrame:
+    """Companies whose stored addresses are all on domains validated for other companies only.
+
+    A hint that the collection read a page of another company. An address's domain is what
+    follows its last ``@``; a subdomain is not its parent. A company has one validated domain
+    at most, so the owners of different domains are different companies.
+    """
+    ids = firms.select(F.col("id").alias("company_id"))
+    own = _validated(domains).join(ids, "company_id", "left_semi")
+    owned = own.select("company_id", F.lower("domain").alias("address_domain"), F.lit(True).alias("mine"))
+    owners = owned.groupBy("address_domain").agg(F.count_distinct("company_id").alias("owners"))
+    host = F.lower(trim_marks(F.substring_index("email", "@", -1)))
+    found = emails.filter(F.col("email").isNotNull()).join(ids, "company_id", "left_semi") \
+        .select("company_id", "email", host.alias("address_domain")).distinct()
+    per_domain = found.groupBy("company_id", "address_domain").agg(F.count("*").alias("addresses")) \
+        .join(owners, "address_domain", "left").join(owned, ["company_id", "address_domain"], "left")
+    foreign = F.col("owners").isNotNull() & F.col("mine").isNull()
+    listed = per_domain.groupBy("company_id").agg(
+        F.min(foreign).alias("all_foreign"), F.sum("addresses").alias("address_count"),
+        F.array_join(F.array_sort(F.collect_set("address_domain")), ",").alias("address_domains"),
+        F.sum("owners").alias("owner_count")).filter("all_foreign")
+    return listed.join(own.select("company_id", F.col("domain").alias("own_domain")), "company_id", "left") \
+        .select("company_id", "own_domain", "address_count", "address_domains", "owner_count")
+
+
 PENDING_DISCOVERY_SQL = """
 SELECT f.id, f.name, f.municipality, f.district
 FROM firms f

@@ -27,7 +27,7 @@ def discover_domains(firms: DataFrame, domains: DataFrame, responses: DataFrame,
                                              "company_id", "left_semi"))
     best = best_domain(latest, pending, threshold=threshold)
     rows = best.select("company_id", "domain", "homepage_url", F.col("provider").alias("method"), "score",
-                       "validated")
+                       "validated").checkpoint()  # scored once, for the table, the counters and the result
     merged = domain_upsert(domains, rows.withColumn("created_at", now), now=now)
     counters = rows.agg(F.count(F.lit(1)).cast("long").alias("processed"),
                         F.sum(F.col("validated").cast("int")).cast("long").alias("validated")) \
@@ -80,15 +80,15 @@ def analyze_sites(firms: DataFrame, domains: DataFrame, analyses: DataFrame, pag
     now = now if now is not None else F.current_timestamp()
     pending = pending_analysis(firms, domains, analyses).withColumn("site", normalize_domain(F.col("domain")))
     ids = pending.select(F.col("id").alias("company_id"))
-    latest = latest_replies(replies.join(ids, "company_id", "left_semi"))
+    latest = latest_replies(replies.join(ids, "company_id", "left_semi")).checkpoint()
     parsed = latest.select("company_id", "replied_at", "reply", "error").transform(classification_normalize)
     failed = latest.join(parsed.select("company_id"), "company_id", "left_anti") \
         .select("company_id", "replied_at", "reply")
-    widgets = home_pages(pages, pending).select("site", "widget")
+    widgets = S.latest_home_pages(pages).select("site", "widget")
     site_of = pending.select(F.col("id").alias("company_id"), "site")
     j = parsed.join(site_of, "company_id").join(widgets, "site", "left")
     rows = j.select("company_id", "chatbot_type", "widget", "failure_example", "service_count",
-                    "qualified_form", "has_blog", "languages", "signals_json")
+                    "qualified_form", "has_blog", "languages", "signals_json").checkpoint()
     new = rows.select("company_id", "chatbot_type", "widget", "failure_example", "signals_json",
                       now.alias("analyzed_at"))
     merged = analysis_upsert(analyses, new, now=now)

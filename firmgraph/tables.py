@@ -51,6 +51,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
                                 ("error", S), ("fetched_at", TS)),
     "site_pages": _schema(("domain", S), ("path", S), ("status", I), ("html", S), ("error", S),
                           ("fetched_at", TS), ("chat_excerpt", S)),
+    "registry_acts": _schema(("act_id", L), ("tax_id", S), ("act_type", S), ("act_date", S), ("published_at", TS)),
     "model_replies": _schema(("company_id", L), ("model", S), ("reply", S), ("error", S),
                              ("replied_at", TS)),
 }
@@ -94,6 +95,7 @@ def conform(df: DataFrame, name: str, now: Column | None = None) -> DataFrame:
 
     Missing columns take the table's default (timestamps take ``now`` when
     given), extra columns are dropped and columns come in declared order.
+    NULLs of columns that are present stay, so integrity checks can find them.
     """
     schema = STORED_SCHEMAS[name]
     defaults = DEFAULTS.get(name, {})
@@ -102,8 +104,6 @@ def conform(df: DataFrame, name: str, now: Column | None = None) -> DataFrame:
     for field in schema.fields:
         if field.name in present:
             c = F.col(field.name).cast(field.dataType)
-            if field.name in defaults:
-                c = F.coalesce(c, F.lit(defaults[field.name]).cast(field.dataType))
         elif field.name in defaults:
             c = F.lit(defaults[field.name]).cast(field.dataType)
         elif now is not None and isinstance(field.dataType, T.TimestampType):

@@ -127,3 +127,36 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     b = company_upsert(firms.repartition(5).orderBy(F.rand(1)), incoming.repartition(3), now=now)
     for x, y in zip(a, b):
         assert rows(x, *x.columns) == rows(y, *y.columns)
+
+
+def test_streamed_analyses_equal_batch_after_a_restart(spark, sf001, tmp_path):
+    """Replies arrive in two parts; the query is stopped in between and started again."""
+    from firmgraph.streaming.phases import stream_analyze_sites
+
+    names = ("firms", "firm_domains", "site_analyses")
+    firms, domains, analyses = (load_stored(spark, sf001, n) for n in names)
+    pages, replies = (load_input(spark, sf001, n) for n in ("site_pages", "model_replies"))
+    batch = EN.analyze_sites(firms, domains, analyses, pages, replies).tables["site_analyses"]
+    source, sink = str(tmp_path / "model_replies.parquet"), str(tmp_path / "sink")
+    early = F.col("company_id") % 2 == 0
+    replies.filter(early).write.parquet(source)
+
+    def run():
+        stream = table_stream(spark, str(tmp_path), "model_replies", INPUT_SCHEMAS["model_replies"])
+        return stream_analyze_sites(spark, stream, firms, domains, analyses, pages, sink)
+
+    cols = ("company_id", "chatbot_type", "widget", "failure_example")
+    first = rows(run(), *cols)
+    replies.filter(~early).write.mode("append").parquet(source)
+    assert rows(run(), *cols) == rows(batch, *cols) != first
+
+
+def test_prompts_hold_whole_texts(spark):
+    from firmgraph.operators.classify import classifier_prompt
+    from firmgraph.operators.model import site_features
+
+    df = spark.createDataFrame([("Firma", "tidio", "t" * 7990 + " text end", "start " + "c" * 5000, "x")],
+                               "name string, widget string, text string, chat_excerpt string, site string")
+    prompt = df.select(classifier_prompt(*[F.col(c) for c in ("name", "widget", "text", "chat_excerpt")])).first()[0]
+    assert "text end" in prompt and "start " + "c" * 5000 in prompt
+    assert site_features(df).first().features_text.endswith("text end")

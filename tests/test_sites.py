@@ -18,22 +18,39 @@ def emails_of(spark, html):
     return sorted(r.email for r in S.email_filter(S.email_extract(df)).collect())
 
 
-def test_email_cases(spark):
-    assert emails_of(spark, "<p>Contacte geral@empresa.pt hoje</p>") == ["geral@empresa.pt"]
-    assert emails_of(spark, '<a href="mailto:info@empresa.pt?subject=Ola">x</a>') == ["info@empresa.pt"]
-    assert emails_of(spark, "<p>logo@2x.png e vendas@empresa.pt</p>") == ["vendas@empresa.pt"]
-    assert emails_of(spark, "<p>a@sentry.io b@wixpress.com c@empresa.pt</p>") == ["c@empresa.pt"]
-    assert emails_of(spark, "<p>a@empresa.pt</p><p>b@empresa.pt</p>") == ["a@empresa.pt", "b@empresa.pt"]
-    assert emails_of(spark, "<p>Sem contactos</p>") == []
+def test_addresses_from_text_and_links(spark):
+    page = ("<table><tr><td>Vendas</td><td>vendas+pt@loja-nova.com.pt;</td></tr></table>"
+            "<a class=m href='mailto: Apoio@loja-nova.com.pt ?cc=x@y.pt'>escreva</a> a.b_c@sub.loja.pt."
+            "<i>vendas+pt@loja-nova.com.pt</i> ola@loja ola@@loja.pt")
+    assert emails_of(spark, page) == ["Apoio@loja-nova.com.pt", "a.b_c@sub.loja.pt", "vendas+pt@loja-nova.com.pt"]
 
 
-def test_email_edge_cases(spark):
-    assert emails_of(spark, "<p>A@x.pt a@x.pt</p>") == ["A@x.pt", "a@x.pt"]
-    assert emails_of(spark, '<a href="mailto:nobody">n</a>') == ["nobody"]
-    assert emails_of(spark, "<p>a&#64;x.pt</p>") == ["a@x.pt"]
-    assert emails_of(spark, "<script>var e='hidden@x.pt';</script><!-- c@x.pt --><p>ok</p>") == []
-    assert emails_of(spark, "<p>a@sub.example.com a@EXAMPLE.com</p>") == ["a@sub.example.com"]
-    assert emails_of(spark, '<a href="mailto: a@x.pt. ">m</a>') == ["a@x.pt."]
+def test_address_filter_looks_past_the_ends(spark):
+    kept = ["a@x.pt.", " ;b@x.pt", "c@w3.org.pt", "x" * 248 + "@x.pt", "d@x.png.pt", "e@exam ple.com"]
+    dropped = [" f@W3.ORG ,", "g@x.SVG.", "x" * 250 + "@x.pt", "@@email.com", "godaddy.com"]
+    frame = spark.createDataFrame([(e,) for e in kept + dropped], "email string")
+    assert sorted(r.email for r in S.email_filter(frame).collect()) == sorted(kept)
+
+
+# Markup that a simple pattern reads wrongly: each page publishes ok@x.pt and links to /next.
+TRICKY = [
+    "<script>var open = '<!--';</script><p>ok@x.pt</p><a href='/next'>About</a>",
+    "<!-- <script> --><p>ok@x.pt</p><a href='/next'>About</a><!-- </script> no@x.pt -->",
+    '<p title="a > b no@x.pt">ok@x.pt</p><a title="x > y" href="/next">About</a>',
+    "<style media='a>b'>p{} no@x.pt</style><p>ok@x.pt<a data-x='<b>' href=/next>About</a>",
+    "<p a=b=c>ok@x.pt<br/><a href = '/next' >About</a><script>no@x.pt",
+    "<img src='data:" + "A" * 300_000 + "'>ok@x.pt<a href='/next'>About</a>",
+]
+
+
+def test_tricky_markup(spark):
+    df = pages_df(spark, [(f"s{i}.pt", "", 200, h, None) for i, h in enumerate(TRICKY)])
+    assert sorted((r.domain, r.email) for r in S.email_extract(df).collect()) == [
+        (f"s{i}.pt", "ok@x.pt") for i in range(len(TRICKY))]
+    assert {r.contact_href for r in S.contact_link(df).collect()} == {"/next"}
+    assert {r.href for r in S.url_resolve(df).collect()} == {"/next"}
+    texts = [r.text for r in S.page_text(df).collect()]
+    assert all(t.replace(" ", "") == "ok@x.ptAbout" for t in texts), texts
 
 
 def test_fetch_filter_and_first_seen(spark):
@@ -54,11 +71,11 @@ def test_contact_link(spark):
             '<!-- <a href="/x">contacto</a> -->')
     df = pages_df(spark, [("a.pt", "", 200, html, None),
                           ("b.pt", "", 200, '<a href="//b.pt/c">About</a>', None),
-                          ("c.pt", "", 200, "<a>nada</a>", None)])
+                          ("c.pt", "", 200, "<a>nada</a>", None), ("d.pt", "", None, None, "timeout")])
     got = {r.domain: (r.contact_href, r.contact_url) for r in S.contact_link(df).collect()}
     assert got["a.pt"] == ("/contactos", "https://a.pt/contactos")
     assert got["b.pt"] == ("//b.pt/c", "https://b.pt/b.pt/c")
-    assert got["c.pt"] == (None, None)
+    assert got["c.pt"] == got["d.pt"] == (None, None)
 
 
 def test_page_text(spark):
