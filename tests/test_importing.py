@@ -4,15 +4,12 @@ import datetime as dt
 import time
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from firmgraph.operators.merge import _replay_partitions, company_resolve
 from firmgraph.plans.importing import import_companies, import_registry
 from firmgraph.sources.csv_files import read_companies
 from firmgraph.tables import STORED_SCHEMAS
 
-NOW = F.lit("2026-01-01 00:00:00").cast("timestamp")
-
 
 def empty(spark, name):
     return spark.createDataFrame([], STORED_SCHEMAS[name])
@@ -36,15 +33,15 @@ def test_long_cell_and_given_delimiter(spark):
 def test_second_import_changes_nothing(spark):
     # the second row renames the first company, so replaying the rows would add companies
     source = files(spark, a="nome,concelho,nif,site\nUm,Ovar,1,um.pt\nDois,Ovar,1,\nUm,Ovar,,outro.pt\n")
-    first = import_companies(source, empty(spark, "firms"), empty(spark, "firm_domains"), now=NOW, default_district="Porto")
+    first = import_companies(source, empty(spark, "firms"), empty(spark, "firm_domains"), default_district="Porto")
     firms, domains = (first.tables[t].checkpoint() for t in ("firms", "firm_domains"))
     mapping = first.side["mapping"].checkpoint()
     assert rows(firms, "name", "district") == [("Dois", "Porto"), ("Um", "Porto")]
-    again = import_companies(source, firms, domains, imported=mapping, now=NOW)
+    again = import_companies(source, firms, domains, imported=mapping)
     assert rows(again.tables["firms"], "id", "name", "tax_id") == rows(firms, "id", "name", "tax_id")
     assert rows(again.tables["firm_domains"], "company_id", "domain") == rows(domains, "company_id", "domain")
     changed = files(spark, a="nome,concelho,nif,site\nTrês,Ovar,3,\n")
-    assert import_companies(changed, firms, domains, imported=mapping, now=NOW).tables["firms"].count() == 3
+    assert import_companies(changed, firms, domains, imported=mapping).tables["firms"].count() == 3
 
 
 def test_resolve_prefers_the_tax_id(spark):
@@ -70,7 +67,7 @@ def test_registry_import(spark):
     pages = spark.createDataFrame([(i, "c", i + 1, "Aveiro", f"u{i}", day, h) for i, h in enumerate(html)],
                                   "page_id long, crawl_id string, page_no int, district string, url string, "
                                   "captured_at timestamp, html string")
-    result = import_registry(pages, empty(spark, "firms"), now=NOW)
+    result = import_registry(pages, empty(spark, "firms"))
     assert rows(result.rows, "id", "tax_id", "name", "municipality", "status", "source") == [
         (1, "500000001", "Nova II", "Ovar", "fim", "mj_portal")]
     assert result.counters.first().asDict() == {"pages": 2, "records": 4, "invalid_records": 1, "upserts": 2}

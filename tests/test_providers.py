@@ -5,15 +5,14 @@ import time
 from firmgraph.operators.providers import provider_lookup
 
 
-def service():
-    def call(request):
-        if request is None:
-            raise ValueError("m" * 2000)
-        return request.upper()
-    return call
-
-
 def test_answers_and_errors_are_kept_whole(spark):
+    def service():  # defined here, so that it travels to the workers whole
+        def call(request):
+            if request is None:
+                raise ValueError("m" * 2000)
+            return request.upper()
+        return call
+
     requests = spark.createDataFrame([(1, "a" * 5000), (2, None), (3, "b")], "company_id long, request string")
     started = time.time()
     got = {r.company_id: r for r in provider_lookup(requests, service, partitions=1, min_pause=0.2,

@@ -27,7 +27,7 @@ def test_addresses_from_text_and_links(spark):
 
 def test_address_filter_looks_past_the_ends(spark):
     kept = ["a@x.pt.", " ;b@x.pt", "c@w3.org.pt", "x" * 248 + "@x.pt", "d@x.png.pt", "e@exam ple.com"]
-    dropped = [" f@W3.ORG ,", "g@x.SVG.", "x" * 250 + "@x.pt", "@@email.com", "godaddy.com"]
+    dropped = [" f@W3.ORG,;", "g@x.SVG.", "x" * 250 + "@x.pt", "@@email.com", "godaddy.com"]
     frame = spark.createDataFrame([(e,) for e in kept + dropped], "email string")
     assert sorted(r.email for r in S.email_filter(frame).collect()) == sorted(kept)
 
