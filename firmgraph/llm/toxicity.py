@@ -47,7 +47,8 @@ THRESHOLD = 0.7
 class ToxicityModel:
     """Word beginnings that vote, and the classifier's weights over them.
 
-    The first ``telling`` stems are telling by themselves. ``weights`` has the intercept, the
+    The first ``telling`` stems are telling by themselves and vote on the labels; the others only
+    weigh in the classifier. ``weights`` has the intercept, the
     weights of any telling hit and of their number, and one weight per stem.
     """
 
@@ -186,7 +187,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id"
         return ToxicityModel(list(INSULTS), len(INSULTS), np.array([-4.0, 6.0, 1.0, *[0.0] * len(INSULTS)]))
     x = np.array([model.features(h) for h in rows["hits"]])
     label, weight = rows["toxic"].to_numpy(), rows["weight"].to_numpy()
-    target = posterior_labels(np.where(x[:, 3:] > 0, 1, -1), label, weight)
+    target = posterior_labels(np.where(x[:, 3:3 + model.telling] > 0, 1, -1), label, weight)
     model.weights = _linear_fit(x, target, weight)
     return model
 
