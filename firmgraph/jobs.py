@@ -18,7 +18,9 @@ from . import session as _session
 from .functions.domains import normalize_domain
 from .operators import classify as CL
 from .operators import discovery as DI
+from .operators import duplicates as DU
 from .operators import outreach as OU
+from .operators import recheck as RC
 from .operators import registry as RG
 from .operators import sites as SI
 from .operators import state as ST
@@ -26,6 +28,7 @@ from .operators.clusters import duplicate_company_clusters as _clusters
 from .operators.html_tables import page_tables
 from .operators.merge import company_resolve as _resolve
 from .operators.merge import company_upsert as _upsert
+from .operators.merge import domain_upsert
 from .operators.quality import cascade_delete as _cascade
 from .operators.quality import constraint_check as _check
 from .plans import enrich as EN
@@ -133,6 +136,22 @@ def _pages(spark, folder):
     return load_input(spark, folder, "registry_pages")
 
 
+def merged_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the CSV files, merge companies written differently, and write all tables, the
+    mapping from old to surviving ids and the groups that were left unmerged."""
+    _prep(spark)
+    tables = dict(zip(("firms", *CHILD_TABLES), _stored(spark, folder, "firms", *CHILD_TABLES)))
+    imported = IM.import_companies(load_input(spark, folder, "csv_files"), tables["firms"], tables["firm_domains"])
+    tables |= {name: df.checkpoint() for name, df in imported.tables.items()}
+    groups = DU.duplicate_groups(tables["firms"]).checkpoint()
+    merged, mapping = DU.merge_duplicates(tables, groups)
+    out = _session.new_run_folder(spark, "merge_duplicates")
+    for name, df in {**merged, "mapping": mapping, "unmerged_groups": groups.filter("tax_ids > 1")}.items():
+        save_table(df, out, name)
+    written = {name: spark.read.parquet(os.path.join(out, f"{name}.parquet")) for name in merged}
+    return DU.merged_company_rows(written, mapping)
+
+
 def registry_table_profiles(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     return RG.html_table_profile(_pages(spark, folder))
@@ -244,6 +263,19 @@ def discovery_score_bands(spark: SparkSession, folder: str) -> DataFrame:
     return DI.score_profile(best)
 
 
+def rechecked_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirm rejected search candidates on their home pages, and write the new domain table."""
+    _prep(spark)
+    firms, domains = _stored(spark, folder, "firms", "firm_domains")
+    found = RC.recheck_rejected_domains(firms, domains, _responses(spark, folder),
+                                        load_input(spark, folder, "candidate_pages")).checkpoint()
+    new = found.filter(F.col("domain").isNotNull()).select(
+        "company_id", "domain", "homepage_url", F.col("provider").alias("method"), F.lit(None).cast("double").alias("score"),
+        F.lit(True).alias("validated"))
+    save_table(domain_upsert(domains, new), _session.new_run_folder(spark, "recheck_domains"), "firm_domains")
+    return found.drop("provider")
+
+
 def search_queries(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     firms, domains = _stored(spark, folder, "firms", "firm_domains")

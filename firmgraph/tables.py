@@ -51,6 +51,8 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
                                 ("error", S), ("fetched_at", TS)),
     "site_pages": _schema(("domain", S), ("path", S), ("status", I), ("html", S), ("error", S),
                           ("fetched_at", TS), ("chat_excerpt", S)),
+    "candidate_pages": _schema(("fetch_id", L), ("domain", S), ("status", I), ("html", S), ("error", S),
+                               ("fetched_at", TS)),
     "registry_acts": _schema(("act_id", L), ("tax_id", S), ("act_type", S), ("act_date", S), ("published_at", TS)),
     "model_replies": _schema(("company_id", L), ("model", S), ("reply", S), ("error", S),
                              ("replied_at", TS)),
@@ -63,6 +65,7 @@ DOCUMENT_KEYS: dict[str, tuple[str, ...]] = {
     "csv_files": ("file",),
     "registry_pages": ("page_id",),
     "site_pages": ("domain", "path", "fetched_at"),
+    "candidate_pages": ("fetch_id",),
 }
 
 #: Column defaults of the stored tables (everything else defaults to NULL).
