@@ -33,6 +33,7 @@ from .operators.quality import cascade_delete as _cascade
 from .operators.quality import constraint_check as _check
 from .plans import enrich as EN
 from .plans import importing as IM
+from .plans.collecting import collection_requests
 from .sources import csv_files as CSV
 from .tables import CHILD_TABLES, STORED_SCHEMAS, conform, load_input, load_stored, save_table
 
@@ -517,6 +518,14 @@ def ranking_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _written_requests(spark, "ranking_requests", OU.ranking_requests(firms, domains, analyses, rankings, home))
 
 
+def missing_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the list of searches, page fetches and model requests for the next collection run."""
+    _prep(spark)
+    stored = _stored(spark, folder, "firms", "firm_domains", "site_analyses", "email_candidates")
+    inputs = (_responses(spark, folder), load_input(spark, folder, "site_pages"), _replies(spark, folder))
+    return _written_requests(spark, "collection_requests", collection_requests(*stored, *inputs))
+
+
 def message_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Write the requests that ask a model for the e-mails to each ranked company."""
     _prep(spark)
