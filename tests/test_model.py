@@ -1,25 +1,31 @@
-"""The chatbot-type classifier, evaluated on held-out analysed sites."""
+"""The chatbot-type classifier on made-up sites whose pages and chats tell the type."""
+
+import random
 
 from pyspark.sql import functions as F
 
-from firmgraph.functions.domains import normalize_domain
 from firmgraph.operators.model import predict_chatbot, site_features, train_chatbot_model
-from firmgraph.plans.enrich import home_pages
-from firmgraph.tables import load_input, load_stored
-
-
-def test_held_out_accuracy(spark, data_root):
-    folder = data_root + "/sf0.1"
-    domains, analyses = (load_stored(spark, folder, n) for n in ("firm_domains", "site_analyses"))
-    home = home_pages(load_input(spark, folder, "site_pages")).withColumnRenamed("site", "site_key")
-    sites = domains.filter("validated").select("company_id", normalize_domain(F.col("domain")).alias("site_key"))
-    data = site_features(sites.join(home, "site_key")).join(analyses.select("company_id", "chatbot_type"),
-                                                             "company_id")
-    train, test = data.randomSplit([0.75, 0.25], seed=11)
-    model = train_chatbot_model(train)
-    pred = predict_chatbot(model, test.drop("chatbot_type").join(test.select("company_id", "chatbot_type")
-                                                                 .withColumnRenamed("chatbot_type", "truth"),
-                                                                 "company_id"))
-    acc = pred.agg(F.avg((F.col("predicted_type") == F.col("truth")).cast("double"))).first()[0]
-    majority = test.groupBy("chatbot_type").count().agg(F.max("count")).first()[0] / test.count()
-    assert acc >= majority - 0.02, (acc, majority)
+
+CHATS = {
+    "chatbot_deterministico": "Choose an option: 1) Services 2) Contacts. I did not understand, choose an option",
+    "chatbot_ia_real": "Good question, for a house of that size I would suggest two units, shall I work out the price",
+    "sem_chatbot": None,
+}
+
+
+def _sites(n=360, seed=9):
+    rng = random.Random(seed)
+    words = [f"word{i}" for i in range(200)]
+    for i in range(n):
+        kind = rng.choice(list(CHATS))
+        chat = CHATS[kind] and " ".join(rng.sample(CHATS[kind].split(), 12))
+        yield (i, chat and rng.choice(["tidio", "drift"]), " ".join(rng.choices(words, k=60)), chat, kind)
+
+
+def test_held_out_accuracy(spark):
+    sites = site_features(spark.createDataFrame(
+        list(_sites()), "company_id long, widget string, text string, chat_excerpt string, chatbot_type string"))
+    model = train_chatbot_model(sites.filter("company_id % 4 > 0"))
+    held_out = sites.filter("company_id % 4 = 0").withColumnRenamed("chatbot_type", "truth")
+    right = predict_chatbot(model, held_out).agg(F.avg((F.col("predicted_type") == F.col("truth")).cast("double")))
+    assert right.first()[0] > 0.9  # the largest type has a third of the sites
