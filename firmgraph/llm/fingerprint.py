@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from .common import stored
 
-#: Words of one part of a paragraph, and in texts of fewer characters than SHORT_TEXT.
-PART_WORDS, SHORT_PART_WORDS, SHORT_TEXT = 16, 4, 400
+#: Words of one part of a paragraph; texts with fewer characters than given are cut into smaller parts.
+PART_WORDS = 16
+SHORT_TEXTS = ((60, 1), (400, 4))
 #: Cells per third of the table that a written fingerprint has.
 WRITTEN_CELLS = 8
 #: Cells for each expected difference, and rounds of peeling (each looks at one third of the table).
@@ -40,7 +41,9 @@ def paragraph_digests(text: str) -> Column:
     A null, empty or blank text has none.
     """
     column = F.coalesce(F.col(text), F.lit(""))
-    parts = F.when(F.length(column) < SHORT_TEXT, _parts(column, SHORT_PART_WORDS)).otherwise(_parts(column, PART_WORDS))
+    (tiny, few), (short, some) = SHORT_TEXTS
+    parts = F.when(F.length(column) < tiny, _parts(column, few)).when(F.length(column) < short, _parts(column, some)) \
+        .otherwise(_parts(column, PART_WORDS))
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
