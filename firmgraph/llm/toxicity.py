@@ -95,15 +95,16 @@ def typical_stems(train: DataFrame) -> dict[str, float]:
     """
     word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
     words = train.select("toxic", "weight", word).groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum(F.when(F.col("toxic") == 0, F.col("weight"))).alias("clean"))
+        F.sum("toxic").alias("hits"), F.sum(F.col("toxic") * F.col("weight")).alias("toxic"),
+        F.sum((1 - F.col("toxic")) * F.col("weight")).alias("clean"))
     stem = F.explode(F.array_distinct(F.array(*[F.substring("word", 1, n) for n in STEM_LENGTHS])))
-    found = words.filter(F.length("word") >= min(STEM_LENGTHS)).select(stem.alias("stem"), "toxic", "clean") \
-        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.coalesce(F.sum("clean"), F.lit(0.0)).alias("clean")) \
-        .filter((F.col("toxic") >= STEM_DOCUMENTS)
+    found = words.filter(F.length("word") >= min(STEM_LENGTHS)).select(stem.alias("stem"), "hits", "toxic", "clean") \
+        .groupBy("stem").agg(*[F.sum(c).alias(c) for c in ("hits", "toxic", "clean")]) \
+        .filter((F.col("hits") >= STEM_DOCUMENTS)
                 & (F.col("toxic") >= STEM_PURITY * (F.col("toxic") + F.col("clean")))) \
-        .orderBy(F.desc("toxic"), F.length("stem"), "stem").limit(MOST_STEMS * len(STEM_LENGTHS)).collect()
+        .orderBy(F.desc("hits"), F.length("stem"), "stem").limit(MOST_STEMS * len(STEM_LENGTHS)).collect()
     kept: dict[str, float] = {}
-    for row in sorted(found, key=lambda r: (len(r.stem), -r.toxic, r.stem)):
+    for row in sorted(found, key=lambda r: (len(r.stem), -r.hits, r.stem)):
         purity = row.toxic / (row.toxic + row.clean)
         shorter = max((kept.get(row.stem[:n], 0) for n in STEM_LENGTHS if n < len(row.stem)), default=0)
         if shorter < min(purity, TELLING_PURITY) and len(kept) < MOST_STEMS:

@@ -32,6 +32,15 @@ def test_learns_unseen_insults_despite_wrong_labels(spark):
     assert kept.columns == frame.columns and kept.count() == 480
 
 
+def test_samples_of_both_labels_keep_the_share_of_toxic_hits(spark):
+    # made-up texts: every toxic one has the invented insult, and so has a fifth of the clean ones
+    rows = [(i, " ".join([*random.Random(i).choices(WORDS, k=8), *["grobble"] * (i % 10 < 6)]), int(i % 10 < 5))
+            for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for most in (4000, 100):
+        assert "grob" in toxicity.train_toxicity(frame, frame, rows_per_label=most).stems
+
+
 def test_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     scored = toxicity.toxicity_scores(spark, folder).filter("held_out")
