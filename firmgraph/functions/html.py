@@ -69,8 +69,10 @@ def page_text(html: Column) -> Column:
     return markup_to_text(visible_markup(html))
 
 
-def body_text(html: Column, limit: int = 8000) -> Column:
-    return F.substring(markup_to_text(body_markup(visible_markup(html))), 1, limit)
+def body_text(html: Column, limit: int | None = 8000) -> Column:
+    """Readable text of the body: its first ``limit`` characters, or all of it without a limit."""
+    text = markup_to_text(body_markup(visible_markup(html)))
+    return text if limit is None else F.substring(text, 1, limit)
 
 
 def anchors(markup: Column) -> Column:

@@ -657,7 +657,7 @@ def chatbot_type_predictions(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     firms, domains, analyses = _stored(spark, folder, "firms", "firm_domains", "site_analyses")
     pages = _site_pages(spark, folder)
-    home = EN.home_pages(pages).withColumnRenamed("site", "site_key")
+    home = EN.home_pages(pages, whole_text=True).withColumnRenamed("site", "site_key")
     sites = domains.filter(F.col("validated") & F.col("domain").isNotNull()).select(
         "company_id", "domain", normalize_domain(F.col("domain")).alias("site_key"))
     feats = site_features(sites.join(home, "site_key"))

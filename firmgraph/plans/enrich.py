@@ -36,11 +36,12 @@ def discover_domains(firms: DataFrame, domains: DataFrame, responses: DataFrame,
     return PhaseResult(rows=rows, tables={"firm_domains": merged}, counters=counters)
 
 
-def home_pages(pages: DataFrame, sites: DataFrame | None = None) -> DataFrame:
+def home_pages(pages: DataFrame, sites: DataFrame | None = None, *, whole_text: bool = False) -> DataFrame:
     """Latest successful home page per normalised site, reduced to what analysis needs.
 
     Widget, body text, contact link and chat excerpt are extracted before the
-    shuffle; ``sites`` (column ``site``) restricts the pages first.
+    shuffle; ``sites`` (column ``site``) restricts the pages first. The text is cut to
+    what a model request holds, unless ``whole_text`` is set.
     """
     home = (pages.filter((F.col("path") == "") & S.fetch_ok())
             .select("domain", "fetched_at", "html", "chat_excerpt")
@@ -50,7 +51,7 @@ def home_pages(pages: DataFrame, sites: DataFrame | None = None) -> DataFrame:
     def extract(h: DataFrame) -> DataFrame:
         return S.with_anchors(h).select(
             "site", "fetched_at", detect_widget(F.col("html")).alias("widget"),
-            H.body_text(F.col("html")).alias("text"),
+            (H.body_text(F.col("html"), None) if whole_text else H.body_text(F.col("html"))).alias("text"),
             S.contact_href(F.col("anchors")).alias("contact_href"), "chat_excerpt")
 
     ext = extract(home) if sites is None else restrict_then_extract(home, sites, "site", extract)

@@ -4,7 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from firmgraph.jobs import chatbot_type_predictions
 from firmgraph.operators.model import predict_chatbot, site_features, train_chatbot_model
+from firmgraph.tables import save_table
 
 CHATS = {
     "chatbot_deterministico": "Choose an option: 1) Services 2) Contacts. I did not understand, choose an option",
@@ -29,3 +31,18 @@ def test_held_out_accuracy(spark):
     held_out = sites.filter("company_id % 4 = 0").withColumnRenamed("chatbot_type", "truth")
     right = predict_chatbot(model, held_out).agg(F.avg((F.col("predicted_type") == F.col("truth")).cast("double")))
     assert right.first()[0] > 0.9  # the largest type has a third of the sites
+
+
+def test_learns_from_the_end_of_long_pages(spark, tmp_path):
+    def save(name, rows, schema):
+        save_table(spark.createDataFrame(rows, schema), str(tmp_path), name)
+
+    kinds = {i: list(CHATS)[i % 3] for i in range(60)}
+    save("firms", [(i, f"Firm {i}") for i in kinds], "id long, name string")
+    save("firm_domains", [(i, f"firm{i}.pt", True) for i in kinds], "company_id long, domain string, validated boolean")
+    save("site_analyses", [(i, kind) for i, kind in kinds.items() if i < 48], "company_id long, chatbot_type string")
+    save("site_pages", [(f"firm{i}.pt", "", 200, f"<body>{'filler ' * 2000}{kind}</body>", None, None, None)
+                        for i, kind in kinds.items()],
+         "domain string, path string, status int, html string, error string, fetched_at timestamp, chat_excerpt string")
+    got = {r.company_id: r.predicted_type for r in chatbot_type_predictions(spark, str(tmp_path)).collect()}
+    assert got == {i: kind for i, kind in kinds.items() if i >= 48}
