@@ -1,6 +1,6 @@
 """Document fingerprints that tell two versions apart: invertible Bloom lookup sketches.
 
-A text is cut into parts of its paragraphs, and each part's digest is added to three cells of
+A text is cut into parts of some words, and each part's digest is added to three cells of
 a small table. Subtracting the tables of two versions cancels all they share. A cell left with
 a single digest reveals it; taking that digest out of its other cells bares further ones, until
 all differing digests are known. If some stay hidden, the table was too small for the
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from .common import stored
 
-#: Words of one part of a paragraph; texts with fewer characters than given are cut into smaller parts.
+#: Words of one part. The first parts of a text are smaller, so that short texts have several, too:
+#: so many of each size given. Where a text is cut depends on the words before, never on its length.
 PART_WORDS = 16
-SHORT_TEXTS = ((60, 1), (400, 4))
+FIRST_SIZES, FIRST_PARTS = (1, 2, 4, 8), 4
 #: Cells per third of the table that a written fingerprint has.
 WRITTEN_CELLS = 8
 #: Cells for each expected difference, and rounds of peeling (each looks at one third of the table).
@@ -31,19 +32,24 @@ _CHECK = 9
 _NEGATIVE = -(1 << 63)
 
 
-def _parts(text: Column, words: int) -> Column:
-    return F.regexp_extract_all(text, F.lit(rf"\S++(?:[^\S\n]++\S++){{0,{words - 1}}}+"), F.lit(0))
+def _first_parts(words: Column) -> Column:
+    """The small parts that a text begins with, from an array of its first words."""
+    sizes = [size for size in FIRST_SIZES for _ in range(FIRST_PARTS)]
+    parts = [F.array_join(F.slice(words, sum(sizes[:i]) + 1, size), " ") for i, size in enumerate(sizes)]
+    return F.filter(F.array(*parts), lambda p: p != "")
 
 
 def paragraph_digests(text: str) -> Column:
-    """Distinct 64-bit digests of the parts of each paragraph (line) of a text column.
+    """Distinct 64-bit digests of the parts of a text column: small ones first, then those of each paragraph (line).
 
     A null, empty or blank text has none.
     """
     column = F.coalesce(F.col(text), F.lit(""))
-    (tiny, few), (short, some) = SHORT_TEXTS
-    parts = F.when(F.length(column) < tiny, _parts(column, few)).when(F.length(column) < short, _parts(column, some)) \
-        .otherwise(_parts(column, PART_WORDS))
+    start = F.regexp_extract(column, rf"^(?:\s*+\S++){{0,{sum(FIRST_SIZES) * FIRST_PARTS}}}+", 0)
+    words = F.array(F.regexp_extract_all(start, F.lit(r"\S++"), F.lit(0)))  # of one element, to be split once
+    later = F.regexp_extract_all(F.substring(column, F.length(start) + 1, F.length(column)),
+                                 F.lit(rf"\S++(?:[^\S\n]++\S++){{0,{PART_WORDS - 1}}}+"), F.lit(0))
+    parts = F.concat(F.flatten(F.transform(words, _first_parts)), later)
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 

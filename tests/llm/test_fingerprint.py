@@ -34,6 +34,15 @@ def test_likeness_and_odd_rows(spark):
     assert likeness(_pairs(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("limit", [60, 400])
+def test_texts_of_slightly_different_length_are_cut_alike(spark, limit):
+    words = [f"w{i * i % 9973}" for i in range(100)]
+    size = next(n for n in range(100) if len(" ".join(words[:n])) > limit)
+    longer, shorter = " ".join(words[:size]), " ".join(words[:size - 2])
+    assert len(shorter) < limit < len(longer)
+    assert likeness(_pairs(spark, [(1, longer, shorter)])).first().likeness > 0.7
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     texts = ["", None, "a b c", "a b c", "a b d", "long text " * 90_000 + "end", "long text " * 90_000 + "End"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
