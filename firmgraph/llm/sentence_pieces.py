@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,9 @@ SPACE = "▁"  # stands for a space inside pieces
 #: Piece types of the model format: text pieces, the unknown piece, control pieces and bytes.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 #: Words a worker remembers before it starts afresh, and the longest that it remembers.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 64
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 64
+#: Cuts of a text into words: letters apart from other characters, spaces before a word, none.
+WORDS = (rf"{SPACE}*\p{{L}}+|{SPACE}*[^{SPACE}\p{{L}}]+|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", "(?s:.+)")
 #: Characters of text whose pieces are held at a time.
 BLOCK_CHARS = 2_000_000
 
@@ -140,13 +143,12 @@ class PieceCoder:
     def __init__(self, model: PieceModel):
         self.model = model
         self.costs = {p: -score for p, score, kind in model.pieces if kind == NORMAL}
-        self.packed = {p: (struct.pack("<i", i), struct.pack("<i", len(p)))
-                       for i, (p, _, kind) in enumerate(model.pieces) if kind == NORMAL}
+        #: Id and number of characters of each piece, as two packed integers.
+        self.packed = {p: struct.pack("<2i", i, len(p)) for i, (p, _, kind) in enumerate(model.pieces) if kind == NORMAL}
         self.byte_ids = {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(model.pieces) if kind == BYTE}
-        inner = any(SPACE in p.lstrip(SPACE) for p in self.costs)
-        #: Where no piece goes on after a word's end, words are merged one by one.
-        self.words = re.compile(r"(?s:.+)" if inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.seen: dict[str, tuple[bytes, bytes]] = {}
+        #: The finest cut into words that no piece crosses; each word can then be merged alone.
+        self.words = next(w for w in map(regex.compile, WORDS) if all(map(w.fullmatch, self.costs)))
+        self.seen: dict[str, bytes] = {}
         self.longest = max(map(len, model.rules), default=0)
         starts = "".join(sorted({re.escape(k[0]) for k in model.rules}))
         self.mapped = re.compile(f"[{starts}]") if starts else None
@@ -205,16 +207,16 @@ class PieceCoder:
         normal, origin = self.normalise(text)
         if len(self.seen) > REMEMBERED_WORDS:
             self.seen.clear()
-        merged = [self.seen.get(w) or self._merge(w) for w in self.words.findall(normal)]
-        ids = np.frombuffer(b"".join([m[0] for m in merged]), dtype="<i4")
-        ends = np.cumsum(np.frombuffer(b"".join([m[1] for m in merged]), dtype="<i4"), dtype=np.int64)
-        return ids, origin[np.concatenate([[0], ends])[:-1]], origin[ends]
-
-    def _merge(self, word: str) -> tuple[bytes, bytes]:
-        """Packed ids of a word's pieces, and packed numbers of characters that each covers."""
+        seen = self.seen.get
+        merged = b"".join([seen(w) or self._merge(w) for w in self.words.findall(normal)])
+        ids, sizes = np.frombuffer(merged, dtype="<i4").reshape(-1, 2).T
+        ends = np.cumsum(sizes, dtype=np.int64)
+        return ids, origin[ends - sizes], origin[ends]
+
+    def _merge(self, word: str) -> bytes:
+        """A word's pieces: the id of each and the number of characters that it covers, packed."""
         parts = self._merge_short(word) if len(word) <= REMEMBERED_LENGTH else self._merge_long(word)
-        packed = [self.packed.get(p) or self._spelled(p) for p in parts]
-        out = b"".join([p[0] for p in packed]), b"".join([p[1] for p in packed])
+        out = b"".join([self.packed.get(p) or self._spelled(p) for p in parts])
         if len(word) <= REMEMBERED_LENGTH:
             self.seen[word] = out
         return out
@@ -257,10 +259,10 @@ class PieceCoder:
             offer(a, right[a])
         return [p for p in parts if p is not None]
 
-    def _spelled(self, char: str) -> tuple[bytes, bytes]:
+    def _spelled(self, char: str) -> bytes:
         """A character that is no piece, as byte pieces; the last one covers it."""
-        ids = [self.byte_ids[b] for b in char.encode()]
-        return struct.pack(f"<{len(ids)}i", *ids), struct.pack(f"<{len(ids)}i", *[0] * (len(ids) - 1), 1)
+        *first, last = [self.byte_ids[b] for b in char.encode()]
+        return b"".join([struct.pack("<2i", i, 0) for i in first]) + struct.pack("<2i", last, 1)
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the space that encoding put before it.
@@ -351,15 +353,16 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def piece_digests(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Encode and decode all documents: piece count, digests of ids and decoded text, bytes covered.
+    """Encode and decode all documents: piece count, digests of ids and decoded text, bytes reached.
 
-    ``model_path`` is a model file; by default the one in ``$TOKENIZER_DIR``. ``n_covered``
-    sums the source bytes of all pieces, which is the text's size unless spaces were trimmed.
+    ``model_path`` is a model file; by default the one in ``$TOKENIZER_DIR``. ``source_end``
+    is where the last piece ends in the source: the text's size in bytes, unless spaces at
+    its end were trimmed.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     coded = encode(corpus_table(spark, folder, "documents"), path, decoded=True)
-    covered = F.aggregate(F.arrays_zip("starts", "ends"), F.lit(0).cast("long"), lambda n, p: n + p["ends"] - p["starts"])
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"), covered.alias("n_covered"))
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("long").alias("source_end"))

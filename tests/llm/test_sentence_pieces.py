@@ -99,4 +99,4 @@ def test_digests(spark, tmp_path, library):
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
-        assert row.n_covered == len((texts[row.doc_id] or "").encode())
+        assert row.source_end == len((texts[row.doc_id] or "").encode())
