@@ -1,69 +1,138 @@
 """Collocations: phrases of two or three words that occur together more than by chance.
 
-All counts come from one stream: for every place in the corpus the word, and the two words
-that start there with the word behind them. The stream is put into prefix order, where the
-counts of a two-word phrase and of its extensions lie side by side. Phrases are then
-merge-joined in lockstep with the counts of their first parts, in prefix order, and of their
-last parts, in suffix order.
+Nearly all phrases of a corpus are too rare to matter, so their texts are never shuffled. A
+first pass reduces each phrase to a 64-bit number and merges sorted streams of numbers with
+counts; numbers that occur often enough set a bit in a table of fixed size. A second pass
+counts the texts of the phrases that the table lets through, and of all words, exactly. A
+fuller table lets more rare phrases through, which costs time but changes no result.
+
+The counts are then merge-joined in lockstep: phrases with the counts of their first parts,
+in prefix order, of their last parts, in suffix order, and of the longer phrases around them.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import corpus_table, stored
 
-#: Words end at blanks; phrases end at these characters too.
+#: Words end at blanks; phrases end at these characters too. The first one marks an end.
 PHRASE_ENDS = b".,;:!?\n\x0b\x0c\r"
-_TO_LINES = bytes.maketrans(PHRASE_ENDS, b"\n" * len(PHRASE_ENDS))
-#: Words that a task counts before it passes the counts on, which bounds its memory.
-WORDS_HELD = 2_000_000
+_TO_END = bytes.maketrans(PHRASE_ENDS, PHRASE_ENDS[:1] * len(PHRASE_ENDS))
+#: Words that a task holds before it passes their counts on, and words whose numbers it remembers.
+WORDS_HELD, WORDS_REMEMBERED = 1_000_000, 500_000
+#: Size of the table of frequent numbers: 2 to this power bits (16 MB).
+TABLE_BITS = 27
+#: Least number of ranges that the streams of numbers are merged in.
+RANGES = 1024
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
+#: Parts of a language whose leaders are found apart before they are ranked together.
+RANKED_PARTS = 256
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of (lang, head, tail): a word with no tail, two words with the word behind them
-    ('' at a phrase's end), and the number of all words under an empty head."""
-    words: dict[str, Counter] = defaultdict(Counter)
-    windows: dict[str, Counter] = defaultdict(Counter)
-    held = 0
+class _Numbers(dict):
+    """A 64-bit number for each word; 0 for the end of a phrase."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > WORDS_REMEMBERED:
+            self.clear()
+        self[word] = number = xxhash.xxh3_64_intdigest(word) if word != PHRASE_ENDS[:1] else 0
+        return number
+
+
+def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """Words of one language at a time, in their order, with a mark where a phrase ends."""
+    held: dict[str, list[bytes]] = defaultdict(list)
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            own_words, own_windows = words[lang], windows[lang]
-            for line in text.as_buffer().to_pybytes().lower().translate(_TO_LINES).split(b"\n"):
-                if found := line.split():
-                    own_words.update(found)
-                    own_windows.update(zip(found, found[1:], [*found[2:], b""]))
-                    held += len(found)
-            if held >= WORDS_HELD:
-                yield from _counted(words, windows)
-                held = 0
-    yield from _counted(words, windows)
-
-
-def _counted(words: dict[str, Counter], windows: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-    """The counts so far as rows; the counters are emptied."""
-    for lang, counts in words.items():
-        yield _rows(lang, [b"", *counts], [b""] * (len(counts) + 1), [counts.total(), *counts.values()])
-    for lang, counts in windows.items():
-        keys = list(counts)
-        for i in range(0, len(keys), 100_000):
-            some = keys[i:i + 100_000]
-            yield _rows(lang, [b"%b %b" % k[:2] for k in some], [k[2] for k in some], [counts[k] for k in some])
-    words.clear()
-    windows.clear()
-
-
-def _rows(lang: str, heads: list[bytes], tails: list[bytes], counts: list[int]) -> pa.RecordBatch:
-    texts = [pa.array(x, pa.binary()).cast(pa.string()) for x in (heads, tails)]
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(heads), pa.string()), *texts, pa.array(counts, pa.int64())],
-                                      names=["lang", "head", "tail", "n"])
+            marked = text.as_buffer().to_pybytes().lower().translate(_TO_END)
+            held[lang] += marked.replace(b".", b" . ").split() + [b"."]
+            if len(held[lang]) >= WORDS_HELD:
+                yield lang, held.pop(lang)
+    yield from held.items()
+
+
+def _phrase_numbers(lang: str, words: list[bytes], numbers: _Numbers) -> list[np.ndarray]:
+    """A number for the two and for the three words from each place on; 0 across a phrase's end."""
+    one = np.fromiter(map(numbers.__getitem__, words), dtype=np.uint64, count=len(words))
+    out, longer = [], one ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+    longer[one == 0] = 0
+    for size in (1, 2):
+        mixed = longer[:-1] * _MIX
+        longer = np.where((longer[:-1] != 0) & (one[size:] != 0), ((mixed ^ (mixed >> np.uint64(29))) + one[size:]) * _MIX, 0)
+        out.append(longer)
+    return out
+
+
+def _frequent_numbers(texts: DataFrame, least: int) -> np.ndarray:
+    """The table of bits, packed: set at the leading bits of all phrase numbers that occur ``least`` times."""
+    ranges = max(RANGES, 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _Numbers()
+        for lang, words in _word_runs(batches):
+            found, counts = np.unique(np.concatenate(_phrase_numbers(lang, words, numbers)), return_counts=True)
+            found, counts = found[found != 0], np.minimum(counts[found != 0], least).astype("<u4")
+            part = (found >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+            at = np.flatnonzero(np.diff(part, prepend=np.uint64(ranges)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[at].astype(np.int32)), _packed(found.astype("<u8"), at), _packed(counts, at)],
+                names=["part", "numbers", "counts"])
+
+    def merge(part: pd.DataFrame) -> pd.DataFrame:
+        found = np.frombuffer(b"".join(part["numbers"]), dtype="<u8")
+        order = np.argsort(found)
+        found, counts = found[order], np.frombuffer(b"".join(part["counts"]), dtype="<u4")[order]
+        starts = np.flatnonzero(np.diff(found, prepend=found[0] + np.uint64(1)))
+        often = np.add.reduceat(counts, starts, dtype=np.int64) >= least
+        return pd.DataFrame({"bit": (found[starts[often]] >> np.uint64(64 - TABLE_BITS)).astype(np.int64)})
+
+    bit = F.col("bit") + 1  # Spark's bitmaps count from 1
+    bitmaps = (texts.mapInArrow(streams, "part int, numbers binary, counts binary")
+               .groupBy("part").applyInPandas(merge, "bit long")
+               .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
+    table = np.zeros((1 << TABLE_BITS) // 8, dtype=np.uint8)
+    for bucket, bits in bitmaps.collect():  # as large as the table at most
+        table[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    return table
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary value per stretch of an array."""
+    return pa.array([values[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(values)])], pa.binary())
+
+
+def _counter(let_through: Callable[[np.ndarray], np.ndarray]) -> Callable:
+    """Counts of all words and of the phrases that are let through, as (lang, phrase, words, n)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _Numbers()
+        for lang, words in _word_runs(batches):
+            counts = Counter(words)
+            del counts[b"."]
+            yield _rows(lang, {b"": counts.total()}, 0)
+            yield _rows(lang, counts, 1)
+            for size, found in enumerate(_phrase_numbers(lang, words, numbers), 2):
+                places = np.flatnonzero(let_through(found) & (found != 0)).tolist()
+                yield _rows(lang, Counter([b" ".join(words[i:i + size]) for i in places]), size)
+    return run
+
+
+def _rows(lang: str, counts: dict[bytes, int], words: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.binary()).cast(pa.string()),
+         pa.array([words] * len(counts), pa.int32()), pa.array(list(counts.values()), pa.int64())],
+        names=["lang", "phrase", "words", "n"])
 
 
 def phrase_counts(docs: DataFrame, least: int, *, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -74,17 +143,14 @@ def phrase_counts(docs: DataFrame, least: int, *, text_col: str = "text", lang_c
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    stream = texts.mapInArrow(_windows, "lang string, head string, tail string, n long").repartition("lang", "head")
-    extended = stream.groupBy("lang", "head", "tail").agg(F.sum("n").alias("n"))
-    heads = extended.groupBy("lang", "head").agg(
-        F.sum("n").alias("n"),
-        F.collect_list(F.when((F.col("n") >= least) & (F.col("tail") != ""), F.struct("tail", "n"))).alias("tails"))
-    words = F.when(F.col("head") == "", 0).when(F.contains("head", F.lit(" ")), 2).otherwise(1)
-    own = F.struct(F.col("head").alias("phrase"), words.alias("words"), F.col("n"))
-    longer = F.transform("tails", lambda t: F.struct(F.concat("head", F.lit(" "), t["tail"]).alias("phrase"),
-                                                     F.lit(3).alias("words"), t["n"].alias("n")))
-    return (heads.filter((F.col("n") >= least) | (F.col("head") == ""))
-            .select("lang", F.explode(F.concat(F.array(own), longer)).alias("p")).select("lang", "p.*"))
+    table = docs.sparkSession.sparkContext.broadcast(_frequent_numbers(texts, least))
+
+    def let_through(found: np.ndarray) -> np.ndarray:
+        bit = found >> np.uint64(64 - TABLE_BITS)
+        return (table.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    return (texts.mapInArrow(_counter(let_through), "lang string, phrase string, words int, n long")
+            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("words") == 0)))
 
 
 def collocations(docs: DataFrame, *, least: int = 10, most: int = 2000, covered_percent: int = 50,
@@ -117,9 +183,12 @@ def collocations(docs: DataFrame, *, least: int = 10, most: int = 2000, covered_
               .groupBy("lang", "phrase").agg(F.max("n").alias("extended")))
     kept = scored.join(around.hint("merge"), ["lang", "phrase"], "left") \
         .filter(F.col("extended").isNull() | (F.col("extended") * 100 < F.col("a") * covered_percent))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
+    some = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))).orderBy(*order)
+    best = Window.partitionBy("lang").orderBy(*order)
     totals = counts.filter("words = 0").select("lang", "n")
-    return (kept.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most).join(totals, "lang")
+    leading = kept.withColumn("place", F.row_number().over(some)).filter(F.col("place") <= most)
+    return (leading.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most).join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
 
 
