@@ -118,8 +118,8 @@ def merged_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_import(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
-    firms, domains = _stored(spark, folder, "firms", "firm_domains")
-    res = IM.import_companies(load_input(spark, folder, "csv_files"), firms, domains)
+    firms, domains, imported = _stored(spark, folder, "firms", "firm_domains", "csv_imports")
+    res = IM.import_companies(load_input(spark, folder, "csv_files"), firms, domains, imported=imported)
     return _write_result(spark, "import_companies", res)
 
 
@@ -142,8 +142,9 @@ def merged_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     mapping from old to surviving ids and the groups that were left unmerged."""
     _prep(spark)
     tables = dict(zip(("firms", *CHILD_TABLES), _stored(spark, folder, "firms", *CHILD_TABLES)))
-    imported = IM.import_companies(load_input(spark, folder, "csv_files"), tables["firms"], tables["firm_domains"])
-    tables |= {name: df.checkpoint() for name, df in imported.tables.items()}
+    imported = IM.import_companies(load_input(spark, folder, "csv_files"), tables["firms"], tables["firm_domains"],
+                                   imported=load_stored(spark, folder, "csv_imports"))
+    tables |= {name: imported.tables[name].checkpoint() for name in ("firms", "firm_domains")}
     groups = DU.duplicate_groups(tables["firms"]).checkpoint()
     merged, mapping = DU.merge_duplicates(tables, groups)
     out = _session.new_run_folder(spark, "merge_duplicates")

@@ -8,9 +8,9 @@ A row that would give two companies one tax id or one (name, non-NULL
 municipality) is rejected.
 
 Order only matters inside groups of records linked by a shared tax id, a
-shared (name, municipality) key, or a shared name where some record lacks a
-municipality (a rename can then move a company onto a key no single record
-holds). These groups are connected components. A component whose records all
+shared (name, municipality) key, or a key that a row without a municipality can
+give to a company of its group. These groups are connected components, so records
+that merely share a common name stay apart. A component whose records all
 share one key and at most one stored company cannot rename or collide, so it
 reduces to an aggregation ("last non-NULL value wins"); so does a component
 whose records all carry one tax id. Only the remaining, tangled components are
@@ -67,16 +67,36 @@ def _records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     both = s.unionByName(i)
     rec = F.when(F.col("phase") == 0, F.concat(F.lit("a"), F.col("id").cast("string"))).otherwise(
         F.concat_ws("\u0001", F.lit("b"), F.col("o1"), F.col("o2").cast("string"), F.col("o3").cast("string")))
-    key = F.concat(F.col("name"), F.lit("\u0001"), F.coalesce(F.col("municipality"), F.lit("\u0002")))
-    return both.withColumn("rec", rec).withColumn("kkey", key)
+    return both.withColumn("rec", rec).withColumn("kkey", _key("name", "municipality"))
 
 
-def _edges(recs: DataFrame) -> DataFrame:
-    tax = recs.filter(F.col("tax_id").isNotNull() & (F.col("tax_id") != "")).select("rec", F.concat(F.lit("T"), "tax_id").alias("key"))
-    kk = recs.select("rec", F.concat(F.lit("K"), "kkey").alias("key"))
-    open_names = recs.filter(F.col("municipality").isNull()).select("name").distinct()
-    nn = recs.join(open_names, "name", "left_semi").select("rec", F.concat(F.lit("N"), "name").alias("key"))
-    return tax.unionByName(kk).unionByName(nn)
+def _linked(recs: DataFrame) -> DataFrame:
+    """Add ``label``: records with one label may meet in one company, or compete for a key.
+
+    Records are linked by their tax id and by their key (name and municipality). An incoming
+    row with a tax id but no municipality can also rename a company of its group to a key that
+    no record holds: its own name with a municipality of the group. Only groups that hold such
+    a key are linked in turn, so namesakes that no row can reach stay apart.
+    """
+    has_tax = F.coalesce("tax_id", F.lit("")) != ""
+    own = recs.filter(has_tax).select("rec", F.concat(F.lit("T"), "tax_id").alias("key")) \
+        .unionByName(recs.select("rec", F.concat(F.lit("K"), "kkey").alias("key")))
+    placed = recs.join(connected_components(own), "rec", "left").withColumn("label", F.coalesce("label", "rec")).checkpoint()
+    while True:
+        renaming = placed.filter((F.col("phase") == 1) & has_tax & F.col("municipality").isNull()).select("label", "name").distinct()
+        places = placed.filter(F.col("municipality").isNotNull()).select("label", "municipality").distinct()
+        reached = renaming.join(places, "label").select("label", _key("name", "municipality").alias("key"))
+        held = placed.select("label", F.col("kkey").alias("key")).join(reached.select("key").distinct(), "key", "left_semi")
+        links = reached.unionByName(held.select("label", "key")).distinct().checkpoint()
+        if links.groupBy("key").count().filter("count > 1").isEmpty():
+            return placed
+        joined = connected_components(links.withColumnRenamed("label", "rec")).select(F.col("rec").alias("label"), F.col("label").alias("to"))
+        placed = placed.join(joined, "label", "left").withColumn("label", F.coalesce("to", "label")).drop("to").checkpoint()
+
+
+def _key(name: str, municipality: str) -> Column:
+    """Name and municipality as one text; no municipality is a value of its own."""
+    return F.concat(F.col(name), F.lit("\u0001"), F.coalesce(F.col(municipality), F.lit("\u0002")))
 
 
 class _ComponentReplay:
@@ -220,9 +240,7 @@ def company_upsert(stored: DataFrame, incoming: DataFrame, *, now: Column | None
     district = F.col("district") if "district" in incoming.columns else F.lit(None).cast("string")
     incoming = incoming.filter(F.col("name").isNotNull()) \
         .withColumn("district", F.coalesce(district, F.lit(default_district)))
-    recs = _records(stored, incoming).checkpoint()
-    labels = connected_components(_edges(recs))
-    recs = recs.join(labels, "rec", "left").withColumn("label", F.coalesce("label", "rec"))
+    recs = _linked(_records(stored, incoming).checkpoint())
     stats = recs.groupBy("label").agg(
         F.sum(F.when(F.col("phase") == 0, 1).otherwise(0)).alias("n_stored"),
         F.sum(F.col("phase")).alias("n_incoming"),
@@ -337,26 +355,20 @@ def analysis_upsert(stored: DataFrame, new: DataFrame, *, now: Column | None = N
 
 
 def email_upsert(stored: DataFrame, new: DataFrame, *, now: Column | None = None) -> DataFrame:
-    """Merge addresses: a stored (company, email) only updates source_path, new pairs
-    are added, nothing is removed; one NULL marker per company at most."""
+    """Merge addresses: a stored (company, email) only updates source_path, new pairs are
+    added, nothing is removed. A NULL email, the "none found" marker, is a value like others.
+
+    Of stored rows that repeat a pair the latest stays, at equal times the one with the
+    smallest source_path (NULL last).
+    """
     now = now if now is not None else F.current_timestamp()
-    s = conform(stored, "email_candidates")
-    n = conform(new, "email_candidates", now=now)
-    # stored addresses (exact repeats collapse), then new values win on source_path
-    s_addr = s.filter(F.col("email").isNotNull()).groupBy("company_id", "email").agg(
-        F.first("source_path").alias("s_path"), F.min("created_at").alias("s_created"))
-    n_addr = n.filter(F.col("email").isNotNull()).groupBy("company_id", "email").agg(
-        F.first("source_path").alias("n_path"), F.min("created_at").alias("n_created"))
-    addr = s_addr.join(n_addr, ["company_id", "email"], "full_outer").select(
-        "company_id", "email",
-        F.when(F.col("n_created").isNotNull(), F.col("n_path")).otherwise(F.col("s_path")).alias("source_path"),
-        F.coalesce("s_created", "n_created").alias("created_at"))
-    s_mark = s.filter(F.col("email").isNull()).groupBy("company_id").agg(
-        F.first("source_path").alias("s_path"), F.min("created_at").alias("s_created"))
-    n_mark = n.filter(F.col("email").isNull()).groupBy("company_id").agg(
-        F.min("created_at").alias("n_created"))
-    marks = s_mark.join(n_mark, "company_id", "full_outer").select(
-        "company_id", F.lit(None).cast("string").alias("email"),
-        F.when(F.col("s_created").isNotNull(), F.col("s_path")).alias("source_path"),
-        F.coalesce("s_created", "n_created").alias("created_at"))
-    return conform(addr.unionByName(marks), "email_candidates")
+    latest_first = F.struct(F.col("created_at").isNull().alias("undated"), (-F.unix_micros("created_at")).alias("age"),
+                            F.col("source_path").isNull().alias("no_path"), "source_path", "created_at")
+    both = conform(stored, "email_candidates").withColumn("is_new", F.lit(False)).unionByName(
+        conform(new, "email_candidates", now=now).withColumn("is_new", F.lit(True)))
+    pairs = both.groupBy("company_id", "email").agg(
+        F.min(F.when(~F.col("is_new"), latest_first)).alias("old"), F.min(F.when(F.col("is_new"), latest_first)).alias("new"))
+    return conform(pairs.select(
+        "company_id", "email", F.when(F.col("new").isNotNull(), F.col("new.source_path")).otherwise(F.col("old.source_path"))
+        .alias("source_path"), F.when(F.col("old").isNotNull(), F.col("old.created_at")).otherwise(F.col("new.created_at"))
+        .alias("created_at")), "email_candidates")

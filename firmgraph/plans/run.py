@@ -63,7 +63,8 @@ def enrichment_run(spark: SparkSession, inputs: dict[str, DataFrame], stored: di
         else:
             attempt = os.path.join(phase_dir, f"attempt-{uuid.uuid4().hex[:10]}")
             if phase == "import_companies":
-                res = IM.import_companies(inputs["csv_files"], state["firms"], state["firm_domains"], now=now)
+                res = IM.import_companies(inputs["csv_files"], state["firms"], state["firm_domains"],
+                                          imported=state.get("csv_imports"), now=now)
             elif phase == "discover_domains":
                 res = EN.discover_domains(state["firms"], state["firm_domains"], inputs["search_responses"],
                                           threshold=threshold, now=now)

@@ -40,6 +40,8 @@ STORED_SCHEMAS: dict[str, T.StructType] = {
                                ("generated_at", TS)),
     "outreach": _schema(("company_id", L), ("contact_email", S), ("decision_maker", S),
                         ("contact_status", S), ("notes", S), ("updated_at", TS)),
+    # which company each imported CSV row went to (none if it was rejected)
+    "csv_imports": _schema(("file", S), ("seq", L), ("content_hash", S), ("company_id", L)),
 }
 
 #: Raw inputs as the jobs receive them.

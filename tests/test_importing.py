@@ -35,7 +35,7 @@ def test_second_import_changes_nothing(spark):
     source = files(spark, a="nome,concelho,nif,site\nUm,Ovar,1,um.pt\nDois,Ovar,1,\nUm,Ovar,,outro.pt\n")
     first = import_companies(source, empty(spark, "firms"), empty(spark, "firm_domains"), default_district="Porto")
     firms, domains = (first.tables[t].checkpoint() for t in ("firms", "firm_domains"))
-    mapping = first.side["mapping"].checkpoint()
+    mapping = first.tables["csv_imports"].checkpoint()
     assert rows(firms, "name", "district") == [("Dois", "Porto"), ("Um", "Porto")]
     again = import_companies(source, firms, domains, imported=mapping)
     assert rows(again.tables["firms"], "id", "name", "tax_id") == rows(firms, "id", "name", "tax_id")

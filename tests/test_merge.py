@@ -75,6 +75,32 @@ def test_upsert_matches_sequential_model(spark):
         assert got == sequential_model(rows)
 
 
+def test_renames_to_keys_that_no_record_holds(spark):
+    """Many small batches in which most rows lack a municipality, merged at once: their tax ids and
+    names are kept apart by a prefix, so each batch must come out as if it were alone."""
+    import random
+    rng = random.Random(8)
+    batches = [[(rng.choice([None, "1", "2"]), rng.choice("ABC"), rng.choice([None, None, "X", "Y"])) for _ in range(9)]
+               for _ in range(150)]
+    rows = [(t and f"{b}-{t}", f"{b}-{n}", m) for b, batch in enumerate(batches) for t, n, m in batch]
+    got, _, _ = upsert(spark, rows)
+    want = [(t and f"{b}-{t}", f"{b}-{n}", m) for b, batch in enumerate(batches) for _, t, n, m in sequential_model(batch)]
+    assert sorted(map(str, (c[1:] for c in got))) == sorted(map(str, want))
+
+
+def test_a_common_name_is_not_one_group(spark):
+    """A third of the rows share a name, some of them without a municipality or a tax id."""
+    from firmgraph.operators.merge import _linked, _records
+
+    rows = [("f", i, 0, str(i), "Common" if i % 3 == 0 else f"N{i}", None if i % 30 == 0 else f"M{i % 97}") for i in range(1, 900)]
+    rows.append(("f", 900, 0, None, "Common", None))
+    incoming = spark.createDataFrame(rows, "o1 string, o2 long, o3 long, tax_id string, name string, municipality string")
+    stored = spark.createDataFrame([], FIRMS + ", created_at timestamp, activity_code string, parish string, act_date string, "
+                                   "act_type string, status string, source_url string, raw_html_path string")
+    sizes = _linked(_records(stored, incoming)).groupBy("label").count()
+    assert sizes.agg(F.max("count")).first()[0] < 40
+
+
 def test_tangled_component_spanning_arrow_batches(spark):
     """One large tangled component replayed while it streams through 2-row Arrow batches."""
     import random
