@@ -39,8 +39,8 @@ def normalize_domain(c: Column) -> Column:
     return F.when(host.rlike(_HOST_KEY), host)
 
 
-def is_blocked(domain: Column) -> Column:
-    return domain.isin(*BLOCKED_DOMAINS)
+def is_blocked(domain: Column, blocked: tuple[str, ...] = BLOCKED_DOMAINS) -> Column:
+    return domain.isin(*blocked)
 
 
 def resolve_url(base: Column, href: Column) -> Column:

@@ -39,7 +39,7 @@ def trim_marks(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""), r"^[.,;:]+|[.,;:]+\z", "")
 
 
-def email_kept(email: Column) -> Column:
+def email_kept(email: Column, excluded: tuple[str, ...] = EXCLUDED_EMAIL_DOMAINS) -> Column:
     """True for strings that pass the address filter.
 
     The test copy loses white space, then ``. , ; :``, at its two ends; the
@@ -47,4 +47,4 @@ def email_kept(email: Column) -> Column:
     """
     probe = trim_marks(email)
     host = F.lower(F.substring_index(probe, "@", -1))
-    return ~(probe.rlike(_IMAGE_END) | (F.length(probe) > 254) | host.isin(*EXCLUDED_EMAIL_DOMAINS))
+    return ~(probe.rlike(_IMAGE_END) | (F.length(probe) > 254) | host.isin(*excluded))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,13 +22,9 @@ WIDGET_SIGNATURES = (
 GENERIC_CHAT = r"""(?i)(id|class|src)=["'][^"']*chat[^"']*["']"""
 
 
-def detect_widget(html: Column) -> Column:
+def detect_widget(html: Column, signatures: tuple[tuple[str, tuple[str, ...]], ...] = WIDGET_SIGNATURES) -> Column:
     """Vendor label, ``generico`` for generic chat markup, or NULL (also for empty pages)."""
-    expr = None
-    for label, markers in WIDGET_SIGNATURES:
-        cond = None
-        for m in markers:
-            cond = html.contains(m) if cond is None else (cond | html.contains(m))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    expr = expr.when(html.rlike(GENERIC_CHAT), F.lit("generico"))
-    return F.when(F.coalesce(html, F.lit("")) == "", F.lit(None).cast("string")).otherwise(expr)
+    expr = F.when(F.coalesce(html, F.lit("")) == "", F.lit(None).cast("string"))
+    for label, markers in signatures:
+        expr = expr.when(reduce(or_, [html.contains(m) for m in markers]), F.lit(label))
+    return expr.when(html.rlike(GENERIC_CHAT), F.lit("generico"))

@@ -10,12 +10,14 @@ rows read back from it.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import session as _session
 from .functions.domains import normalize_domain
+from .functions.rules import DEFAULT_RULES, RuleLists
 from .operators import classify as CL
 from .operators import discovery as DI
 from .operators import duplicates as DU
@@ -29,6 +31,7 @@ from .operators.html_tables import page_tables
 from .operators.merge import company_resolve as _resolve
 from .operators.merge import company_upsert as _upsert
 from .operators.merge import domain_upsert
+from .operators.preview import rule_list_preview
 from .operators.quality import cascade_delete as _cascade
 from .operators.quality import constraint_check as _check
 from .plans import enrich as EN
@@ -38,6 +41,13 @@ from .sources import csv_files as CSV
 from .tables import CHILD_TABLES, STORED_SCHEMAS, conform, load_input, load_stored, save_table
 
 
+#: Rule lists under review: one more blocked host, one address domain let in, one more widget vendor.
+PROPOSED_RULES = replace(
+    DEFAULT_RULES, blocked_domains=(*DEFAULT_RULES.blocked_domains, "pt.linkedin.com"),
+    excluded_email_domains=tuple(d for d in DEFAULT_RULES.excluded_email_domains if d != "example.com"),
+    widgets=(*DEFAULT_RULES.widgets, ("livechat", ("LiveChat-box",))))
+
+
 def _prep(spark: SparkSession) -> None:
     _session.work_root(spark)
     _session.ship_package(spark)
@@ -364,6 +374,13 @@ def site_widgets_and_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return SI.site_widget_contacts(_site_pages(spark, folder))
 
 
+def rule_changes(spark: SparkSession, folder: str, rules: RuleLists = PROPOSED_RULES) -> DataFrame:
+    """Chosen domains, addresses and widgets that would change under proposed rule lists."""
+    _prep(spark)
+    (firms,) = _stored(spark, folder, "firms")
+    return rule_list_preview(firms, _responses(spark, folder), _site_pages(spark, folder), rules)
+
+
 def email_collection(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     firms, domains, emails = _stored(spark, folder, "firms", "firm_domains", "email_candidates")

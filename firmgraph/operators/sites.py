@@ -13,14 +13,9 @@ from pyspark.sql import functions as F
 from ..functions import html as H
 from ..functions.domains import normalize_domain, resolve_url, site_root
 from ..functions.emails import email_kept, mailto_target, text_emails
+from ..functions.rules import DEFAULT_RULES, RuleLists
 from ..functions.widgets import detect_widget
 
-#: Paths tried for contact addresses, in rank order ("" is the site root).
-CONTACT_PATHS = ("", "/contacto", "/contactos", "/contact", "/contact-us", "/sobre", "/sobre-nos",
-                 "/about", "/about-us", "/quem-somos")
-#: Link-text keywords that lead to a contact page, in priority order.
-CONTACT_KEYWORDS = ("contacto", "contactos", "contact", "sobre", "about", "quem somos")
-
 
 def fetch_ok() -> Column:
     """A fetch succeeded: no error, a status below 400 and a body."""
@@ -33,9 +28,9 @@ def fetch_ok_filter(pages: DataFrame) -> DataFrame:
     return pages.filter(fetch_ok())
 
 
-def widget_detect(pages: DataFrame) -> DataFrame:
+def widget_detect(pages: DataFrame, *, rules: RuleLists = DEFAULT_RULES) -> DataFrame:
     return (pages.filter(F.col("html").isNotNull())
-            .select("domain", "path", "fetched_at", detect_widget(F.col("html")).alias("widget")))
+            .select("domain", "path", "fetched_at", detect_widget(F.col("html"), rules.widgets).alias("widget")))
 
 
 def page_text(pages: DataFrame, limit: int = 8000) -> DataFrame:
@@ -73,11 +68,11 @@ def url_resolve(pages: DataFrame) -> DataFrame:
                     resolve_url(site_root(F.col("domain")), F.col("a.href")).alias("url")))
 
 
-def contact_href(anchors: Column) -> Column:
+def contact_href(anchors: Column, keywords: tuple[str, ...] = DEFAULT_RULES.contact_keywords) -> Column:
     """First usable contact link: per keyword in order, the first anchor whose text
     contains it (case-insensitive); its href if non-empty, else the next keyword."""
     choice = None
-    for kw in CONTACT_KEYWORDS:
+    for kw in keywords:
         first = F.get(F.filter(anchors, _contains(kw)), 0)
         cand = F.when(F.coalesce(first["href"], F.lit("")) != "", first["href"])
         choice = cand if choice is None else F.coalesce(choice, cand)
@@ -88,13 +83,13 @@ def _contains(kw: str):
     return lambda a: F.lower(a["text"]).contains(kw)
 
 
-def contact_link(pages: DataFrame) -> DataFrame:
+def contact_link(pages: DataFrame, *, rules: RuleLists = DEFAULT_RULES) -> DataFrame:
     """Per home-page fetch, the contact link's href and its absolute URL.
 
     Both are NULL when the page has no such link or was not received.
     """
     home = pages.filter(F.col("path") == "").select("domain", "fetched_at", "html")
-    href = contact_href(F.col("anchors"))
+    href = contact_href(F.col("anchors"), rules.contact_keywords)
     return (with_anchors(home)
             .select("domain", "fetched_at", href.alias("contact_href"))
             .withColumn("contact_url", F.when(F.col("contact_href").isNotNull(),
@@ -127,12 +122,13 @@ def email_extract(pages: DataFrame) -> DataFrame:
             .dropDuplicates(["domain", "path", "fetched_at", "email"]))
 
 
-def email_filter(found: DataFrame) -> DataFrame:
+def email_filter(found: DataFrame, *, rules: RuleLists = DEFAULT_RULES) -> DataFrame:
     """Drop image names, template/tracker addresses and over-long strings; keep the original."""
-    return found.filter(email_kept(F.col("email")))
+    return found.filter(email_kept(F.col("email"), rules.excluded_email_domains))
 
 
-def latest_contact_fetches(pages: DataFrame, domain_col: Column | None = None) -> DataFrame:
+def latest_contact_fetches(pages: DataFrame, domain_col: Column | None = None, *,
+                           rules: RuleLists = DEFAULT_RULES) -> DataFrame:
     """Latest fetch per (site, contact path) with its filtered addresses.
 
     Extraction happens on every fetch row before the shuffle, so only
@@ -140,12 +136,12 @@ def latest_contact_fetches(pages: DataFrame, domain_col: Column | None = None) -
     domain unless ``domain_col`` (for example a normalised key) is given.
     """
     site = F.col("domain") if domain_col is None else domain_col
-    rank = F.array_position(F.array(*[F.lit(p) for p in CONTACT_PATHS]), F.col("path")) - 1
-    rows = (pages.filter(F.col("path").isin(*CONTACT_PATHS))
+    rank = F.array_position(F.array(*[F.lit(p) for p in rules.contact_paths]), F.col("path")) - 1
+    rows = (pages.filter(F.col("path").isin(*rules.contact_paths))
             .select(site.alias("site"), "path", "fetched_at", "html", "error", "status")
             .filter(F.col("site").isNotNull()))
     rows = with_emails(rows.withColumn("html", F.when(fetch_ok(), F.col("html"))))
-    kept = F.filter(F.coalesce(F.col("emails"), F.array().cast("array<string>")), lambda e: email_kept(e))
+    kept = F.filter(F.coalesce(F.col("emails"), F.array().cast("array<string>")), lambda e: email_kept(e, rules.excluded_email_domains))
     small = rows.select("site", "path", rank.cast("int").alias("path_rank"), "fetched_at",
                         fetch_ok().alias("ok"), kept.alias("emails"))
     # latest per (site, path); ties broken towards a successful fetch with more addresses
@@ -155,30 +151,31 @@ def latest_contact_fetches(pages: DataFrame, domain_col: Column | None = None) -
                        F.col("m.ok").alias("ok"), F.col("m.emails").alias("emails"))
 
 
-def first_seen(latest: DataFrame) -> DataFrame:
+def first_seen(latest: DataFrame, *, rules: RuleLists = DEFAULT_RULES) -> DataFrame:
     """(site, ..., emails) -> one row per (site, email) with the lowest-ranked path."""
     ex = latest.filter("ok").select("site", "path_rank", F.explode("emails").alias("email"))
     best = ex.groupBy("site", "email").agg(F.min("path_rank").alias("path_rank"))
-    paths = F.array(*[F.lit(p if p else "/") for p in CONTACT_PATHS])
+    paths = F.array(*[F.lit(p if p else "/") for p in rules.contact_paths])
     return best.select("site", "email", F.get(paths, F.col("path_rank")).alias("source_path"))
 
 
-def email_first_seen(pages: DataFrame) -> DataFrame:
+def email_first_seen(pages: DataFrame, *, rules: RuleLists = DEFAULT_RULES) -> DataFrame:
     """Distinct addresses per stored domain with the first contact path they appear on."""
-    return first_seen(latest_contact_fetches(pages)).withColumnRenamed("site", "domain")
+    return first_seen(latest_contact_fetches(pages, rules=rules), rules=rules).withColumnRenamed("site", "domain")
 
 
-def contact_urls(domains: DataFrame) -> DataFrame:
-    """Ten ranked candidate URLs per distinct validated domain."""
+def contact_urls(domains: DataFrame, *, rules: RuleLists = DEFAULT_RULES) -> DataFrame:
+    """The ranked candidate URLs per distinct validated domain."""
     d = (domains.filter(F.col("validated") & F.col("domain").isNotNull())
          .select("domain").distinct())
-    paths = F.array(*[F.lit(p) for p in CONTACT_PATHS])
+    paths = F.array(*[F.lit(p) for p in rules.contact_paths])
     return (d.select("domain", F.posexplode(paths).alias("path_rank", "path"))
             .select("domain", F.col("path_rank").cast("int").alias("path_rank"), "path",
                     F.concat(F.lit("https://"), F.col("domain"), F.col("path")).alias("url")))
 
 
-def latest_home_pages(pages: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def latest_home_pages(pages: DataFrame, extra: list[str] | None = None, *,
+                      rules: RuleLists = DEFAULT_RULES) -> DataFrame:
     """Latest successful home-page fetch per normalised site, with its widget.
 
     The widget (and any ``extra`` per-page columns the caller derives first)
@@ -188,20 +185,20 @@ def latest_home_pages(pages: DataFrame, extra: list[str] | None = None) -> DataF
     home = (pages.filter((F.col("path") == "") & fetch_ok())
             .withColumn("site", normalize_domain(F.col("domain")))
             .filter(F.col("site").isNotNull())
-            .withColumn("widget", detect_widget(F.col("html"))))
+            .withColumn("widget", detect_widget(F.col("html"), rules.widgets)))
     # latest fetch per site (ties towards a non-NULL, then larger, widget) as an
     # aggregation that combines map-side, so a site with many fetches is no hot task
     best = home.groupBy("site").agg(F.max(F.struct(*cols[1:])).alias("m"))
     return best.select("site", *[F.col(f"m.{c}").alias(c) for c in cols[1:]])
 
 
-def site_widget_contacts(pages: DataFrame) -> DataFrame:
+def site_widget_contacts(pages: DataFrame, *, rules: RuleLists = DEFAULT_RULES) -> DataFrame:
     """Per normalised site: its widget and its distinct published addresses."""
     sites = (pages.select(normalize_domain(F.col("domain")).alias("site"))
              .filter(F.col("site").isNotNull()).distinct())
-    widget = latest_home_pages(pages.select("domain", "path", "status", "error", "html", "fetched_at")) \
+    widget = latest_home_pages(pages.select("domain", "path", "status", "error", "html", "fetched_at"), rules=rules) \
         .select("site", "widget")
-    seen = first_seen(latest_contact_fetches(pages, normalize_domain(F.col("domain"))))
+    seen = first_seen(latest_contact_fetches(pages, normalize_domain(F.col("domain")), rules=rules), rules=rules)
     mails = seen.groupBy("site").agg(F.array_sort(F.collect_set("email")).alias("e"))
     out = sites.join(widget, "site", "left").join(mails, "site", "left")
     return out.select(F.col("site").alias("domain"), "widget",

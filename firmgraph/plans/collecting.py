@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.domains import normalize_domain
 from ..operators.classify import classification_normalize, latest_replies
 from ..operators.discovery import search_requests, usable
-from ..operators.sites import CONTACT_PATHS, fetch_ok
+from ..functions.rules import CONTACT_PATHS
+from ..operators.sites import fetch_ok
 from ..operators.state import pending_analysis, pending_discovery, pending_emails
 
 

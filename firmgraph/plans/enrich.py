@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import html as H
 from ..functions.domains import normalize_domain, resolve_url, site_root
+from ..functions.rules import DEFAULT_RULES, RuleLists
 from ..functions.widgets import detect_widget
 from ..operators import sites as S
 from ..operators.classify import classification_normalize, classifier_prompt, latest_replies
@@ -19,13 +20,14 @@ from .common import PhaseResult, restrict_then_extract
 
 
 def discover_domains(firms: DataFrame, domains: DataFrame, responses: DataFrame, *,
-                     threshold: float = DEFAULT_THRESHOLD, now: Column | None = None) -> PhaseResult:
+                     threshold: float = DEFAULT_THRESHOLD, rules: RuleLists = DEFAULT_RULES,
+                     now: Column | None = None) -> PhaseResult:
     """Pending companies with a usable stored response -> one domain decision each."""
     now = now if now is not None else F.current_timestamp()
     pending = pending_discovery(firms, domains).select("id", "name")
     latest = latest_responses(responses.join(pending.select(F.col("id").alias("company_id")),
                                              "company_id", "left_semi"))
-    best = best_domain(latest, pending, threshold=threshold)
+    best = best_domain(latest, pending, threshold=threshold, rules=rules)
     rows = best.select("company_id", "domain", "homepage_url", F.col("provider").alias("method"), "score",
                        "validated").checkpoint()  # scored once, for the table, the counters and the result
     merged = domain_upsert(domains, rows.withColumn("created_at", now), now=now)
@@ -36,7 +38,8 @@ def discover_domains(firms: DataFrame, domains: DataFrame, responses: DataFrame,
     return PhaseResult(rows=rows, tables={"firm_domains": merged}, counters=counters)
 
 
-def home_pages(pages: DataFrame, sites: DataFrame | None = None, *, whole_text: bool = False) -> DataFrame:
+def home_pages(pages: DataFrame, sites: DataFrame | None = None, *, whole_text: bool = False,
+               rules: RuleLists = DEFAULT_RULES) -> DataFrame:
     """Latest successful home page per normalised site, reduced to what analysis needs.
 
     Widget, body text, contact link and chat excerpt are extracted before the
@@ -50,9 +53,9 @@ def home_pages(pages: DataFrame, sites: DataFrame | None = None, *, whole_text:
 
     def extract(h: DataFrame) -> DataFrame:
         return S.with_anchors(h).select(
-            "site", "fetched_at", detect_widget(F.col("html")).alias("widget"),
+            "site", "fetched_at", detect_widget(F.col("html"), rules.widgets).alias("widget"),
             (H.body_text(F.col("html"), None) if whole_text else H.body_text(F.col("html"))).alias("text"),
-            S.contact_href(F.col("anchors")).alias("contact_href"), "chat_excerpt")
+            S.contact_href(F.col("anchors"), rules.contact_keywords).alias("contact_href"), "chat_excerpt")
 
     ext = extract(home) if sites is None else restrict_then_extract(home, sites, "site", extract)
     best = ext.groupBy("site").agg(F.max(F.struct("fetched_at", "widget", "text", "contact_href",
@@ -61,10 +64,10 @@ def home_pages(pages: DataFrame, sites: DataFrame | None = None, *, whole_text:
 
 
 def build_classifier_prompts(firms: DataFrame, domains: DataFrame, analyses: DataFrame,
-                             pages: DataFrame) -> PhaseResult:
+                             pages: DataFrame, *, rules: RuleLists = DEFAULT_RULES) -> PhaseResult:
     """One classification request per pending company that has a stored home page."""
     pending = pending_analysis(firms, domains, analyses).withColumn("site", normalize_domain(F.col("domain")))
-    home = home_pages(pages, pending)
+    home = home_pages(pages, pending, rules=rules)
     j = pending.join(home, "site")
     contact_url = F.when(F.col("contact_href").isNotNull(),
                          resolve_url(site_root(F.col("domain")), F.col("contact_href")))
@@ -76,7 +79,7 @@ def build_classifier_prompts(firms: DataFrame, domains: DataFrame, analyses: Dat
 
 
 def analyze_sites(firms: DataFrame, domains: DataFrame, analyses: DataFrame, pages: DataFrame,
-                  replies: DataFrame, *, now: Column | None = None) -> PhaseResult:
+                  replies: DataFrame, *, rules: RuleLists = DEFAULT_RULES, now: Column | None = None) -> PhaseResult:
     """Latest good reply per pending company -> typed analysis merged into site_analyses."""
     now = now if now is not None else F.current_timestamp()
     pending = pending_analysis(firms, domains, analyses).withColumn("site", normalize_domain(F.col("domain")))
@@ -85,7 +88,7 @@ def analyze_sites(firms: DataFrame, domains: DataFrame, analyses: DataFrame, pag
     parsed = latest.select("company_id", "replied_at", "reply", "error").transform(classification_normalize)
     failed = latest.join(parsed.select("company_id"), "company_id", "left_anti") \
         .select("company_id", "replied_at", "reply")
-    widgets = S.latest_home_pages(pages).select("site", "widget")
+    widgets = S.latest_home_pages(pages, rules=rules).select("site", "widget")
     site_of = pending.select(F.col("id").alias("company_id"), "site")
     j = parsed.join(site_of, "company_id").join(widgets, "site", "left")
     rows = j.select("company_id", "chatbot_type", "widget", "failure_example", "service_count",
@@ -100,16 +103,16 @@ def analyze_sites(firms: DataFrame, domains: DataFrame, analyses: DataFrame, pag
 
 
 def collect_emails(firms: DataFrame, domains: DataFrame, emails: DataFrame, pages: DataFrame, *,
-                   now: Column | None = None) -> PhaseResult:
+                   rules: RuleLists = DEFAULT_RULES, now: Column | None = None) -> PhaseResult:
     """Pending companies -> addresses of their sites' contact pages, or one empty marker."""
     now = now if now is not None else F.current_timestamp()
     pending = pending_emails(firms, domains, emails).withColumn("site", normalize_domain(F.col("domain")))
     sites = pending.select("site").filter(F.col("site").isNotNull())
     keyed = pages.withColumn("site", normalize_domain(F.col("domain")))
     latest = restrict_then_extract(keyed, sites, "site",
-                                   lambda p: S.latest_contact_fetches(p, F.col("site"))).checkpoint()
+                                   lambda p: S.latest_contact_fetches(p, F.col("site"), rules=rules)).checkpoint()
     attempted = latest.select("site").distinct()
-    found = S.first_seen(latest)
+    found = S.first_seen(latest, rules=rules)
     per_company = pending.select(F.col("id").alias("company_id"), "site")
     hits = per_company.join(found, "site").select("company_id", "email", "source_path")
     markers = (per_company.join(attempted, "site", "left_semi")
