@@ -1,7 +1,7 @@
 """Toxicity scores by weak supervision: many voters, a label model, one linear classifier.
 
-Each voter looks for one thing in a text: a listed insult, or a word stem that the labelled
-documents show to be typical of toxic texts. Single votes and human labels can both be wrong,
+Each voter looks for one thing in a text: a listed insult, a pattern such as a threat, or a word
+stem that the labelled documents show to be typical of toxic texts. Single votes and human labels can both be wrong,
 so a generative model estimates how often each voter fires on toxic and on clean texts, and
 which voters merely repeat each other. Its posterior labels train the classifier that then
 scores every document.
@@ -9,6 +9,7 @@ scores every document.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,14 @@ INSULTS = ("idiot", "moron", "stupid", "scum", "loser", "clown", "trash", "pathe
            "imbécile", "connard", "abruti", "crétin", "arschloch", "dummkopf", "trottel", "abschaum",
            "estúpido", "imbécil", "gilipollas", "escoria")
 
+#: Ways of writing that hint at toxic texts: threats, insults to the reader's face, words with
+#: masked letters, and shouting.
+PATTERNS = tuple(re.compile(p) for p in (
+    r"(?i)\b(?:i(?:'ll| will)|je vais|ich werde|voy a) (?:\w+ )?(?:find|hurt|kill|trouver|tuer|finden|töten|matar|encontrar)",
+    rf"(?i)\b(?:you|you're|tu|t'es|du|ihr|eres) (?:\w+ ){{0,3}}(?:{'|'.join(INSULTS)})",
+    r"\b[^\W\d_]+[*$#@]{2,}",
+    r"\b(?:[A-Z]{4,}\b[ ,!]+){3}"))
+
 #: Labelled documents used per label value; more are sampled down to about this number.
 TRAINING_ROWS = 15_000
 #: Learned stems: their lengths, how many toxic documents they need, and the share of toxic ones
@@ -32,7 +41,6 @@ TRAINING_ROWS = 15_000
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 STEM_DOCUMENTS = 3
 STEM_PURITY, TELLING_PURITY = 0.3, 0.85
-MOST_STEMS = 400
 
 #: Correlation of two voters' errors from which they count as repeating each other.
 TOGETHER = 0.6
@@ -45,11 +53,11 @@ THRESHOLD = 0.7
 
 @dataclass
 class ToxicityModel:
-    """Word beginnings that vote, and the classifier's weights over them.
+    """Voters, and the classifier's weights over them.
 
-    The first ``telling`` stems are telling by themselves and vote on the labels; the others only
-    weigh in the classifier. ``weights`` has the intercept, the
-    weights of any telling hit and of their number, and one weight per stem.
+    The first ``telling`` stems are telling by themselves and vote on the labels, as the patterns
+    do; the others only weigh in the classifier. ``weights`` has the intercept, the weights of any
+    telling hit and of their number, and one weight per stem and per pattern.
     """
 
     stems: list[str]
@@ -58,12 +66,14 @@ class ToxicityModel:
 
     def score(self, texts: list[str]) -> np.ndarray:
         finder = _finder(self.stems)
-        return _sigmoid(np.array([self.features(_hits(finder, t)) @ self.weights for t in texts]))
+        found = (self.features(_hits(finder, len(self.stems), t)) for t in texts)
+        return _sigmoid(np.array([values @ self.weights[columns] for columns, values in found]))
 
-    def features(self, hits: list[int]) -> np.ndarray:
-        counts = np.bincount(np.array(hits, dtype=np.int64), minlength=len(self.stems))
-        alone = counts[:self.telling].sum()
-        return np.r_[1, alone > 0, np.log1p(alone), np.log1p(counts)]
+    def features(self, hits: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Columns and values of a text's features; all others are 0."""
+        voters, counts = np.unique(np.array(hits, dtype=np.int64), return_counts=True)
+        alone = counts[voters < self.telling].sum()
+        return np.r_[0, 1, 2, voters + 3], np.r_[1, alone > 0, np.log1p(alone), np.log1p(counts)]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -79,12 +89,11 @@ def _finder(stems: list[str]) -> ahocorasick.Automaton:
     return finder
 
 
-def _hits(finder: ahocorasick.Automaton, text: str) -> list[int]:
-    """Voters that fire in a text, once per word that begins with their stem."""
-    if not len(finder):
-        return []
+def _hits(finder: ahocorasick.Automaton, stems: int, text: str) -> list[int]:
+    """Voters that fire in a text: stems once per word that begins with them, then patterns."""
     low = text.lower()
-    return [i for end, (i, size) in finder.iter(low) if end < size or not low[end - size].isalpha()]
+    found = [i for end, (i, size) in finder.iter(low) if end < size or not low[end - size].isalpha()] if stems else []
+    return found + [i for i, pattern in enumerate(PATTERNS, stems) if pattern.search(text)]
 
 
 def typical_stems(train: DataFrame) -> dict[str, float]:
@@ -101,13 +110,12 @@ def typical_stems(train: DataFrame) -> dict[str, float]:
     found = words.filter(F.length("word") >= min(STEM_LENGTHS)).select(stem.alias("stem"), "hits", "toxic", "clean") \
         .groupBy("stem").agg(*[F.sum(c).alias(c) for c in ("hits", "toxic", "clean")]) \
         .filter((F.col("hits") >= STEM_DOCUMENTS)
-                & (F.col("toxic") >= STEM_PURITY * (F.col("toxic") + F.col("clean")))) \
-        .orderBy(F.desc("hits"), F.length("stem"), "stem").limit(MOST_STEMS * len(STEM_LENGTHS)).collect()
+                & (F.col("toxic") >= STEM_PURITY * (F.col("toxic") + F.col("clean")))).collect()  # of the sample
     kept: dict[str, float] = {}
     for row in sorted(found, key=lambda r: (len(r.stem), -r.hits, r.stem)):
         purity = row.toxic / (row.toxic + row.clean)
         shorter = max((kept.get(row.stem[:n], 0) for n in STEM_LENGTHS if n < len(row.stem)), default=0)
-        if shorter < min(purity, TELLING_PURITY) and len(kept) < MOST_STEMS:
+        if shorter < min(purity, TELLING_PURITY):
             kept[row.stem] = purity
     return kept
 
@@ -123,15 +131,20 @@ def posterior_labels(votes: np.ndarray, label: np.ndarray, weight: np.ndarray, r
     """
     given = np.log(np.where(label > 0, LABELLED_TOXIC[0] / LABELLED_TOXIC[1],
                             (1 - LABELLED_TOXIC[0]) / (1 - LABELLED_TOXIC[1])))
-    cast = [(votes == v).astype(float) for v in (1, 0)]
+    cast = [(votes == v).astype(np.float32) for v in (1, 0) if (votes == v).any()]
+    if not cast:
+        return _sigmoid(given)
+    share = (weight / weight.sum()).astype(np.float32)
     toxic = np.where(label > 0, 0.98, 0.005)
     for _ in range(rounds):
         on, off = toxic * weight, (1 - toxic) * weight
         errors = cast[0].copy()
         for side in (toxic > 0.5, toxic <= 0.5):
-            errors[side] -= errors[side].mean(axis=0) if side.any() else 0
-        spread = np.sqrt((errors ** 2).mean(axis=0)) + 1e-6  # voters that never vote correlate with none
-        together = np.abs(errors.T @ errors / len(errors)) / np.outer(spread, spread)
+            errors[side] -= share[side] @ errors[side] / share[side].sum() if side.any() else 0
+        errors *= np.sqrt(share)[:, None]
+        together = np.abs(errors.T @ errors)
+        spread = np.sqrt(together.diagonal()) + 1e-6  # voters that never vote correlate with none
+        together /= np.outer(spread, spread)
         say = 1 / np.maximum(1, np.where(together > TOGETHER, together, 0).sum(axis=0))
         odds = given + np.log(on.sum() + 1) - np.log(off.sum() + 1)
         for seen in cast:
@@ -140,18 +153,30 @@ def posterior_labels(votes: np.ndarray, label: np.ndarray, weight: np.ndarray, r
     return toxic
 
 
-def _linear_fit(x: np.ndarray, target: np.ndarray, weight: np.ndarray, ridge: float = 0.3) -> np.ndarray:
-    """Logistic regression on soft targets, by Newton steps."""
-    w = np.zeros(x.shape[1])
-    penalty = np.full(x.shape[1], ridge)
+def _linear_fit(features: list[tuple[np.ndarray, np.ndarray]], size: int, target: np.ndarray, weight: np.ndarray,
+                ridge: float = 0.3, steps: int = 1500) -> np.ndarray:
+    """Logistic regression on soft targets over sparse rows, by accelerated gradient steps.
+
+    Each weight has its own step, which bounds the curve of the loss from above. The
+    penalty leaves small weights to features with little evidence, however many there are.
+    """
+    row = np.repeat(np.arange(len(features)), [len(c) for c, _ in features])
+    column, value = (np.concatenate([f[k] for f in features]) for k in (0, 1))
+    column = column.astype(np.int64)
+    penalty = np.full(size, ridge)
     penalty[0] = 1e-3
-    for _ in range(25):
-        p = _sigmoid(x @ w)
-        slope = x.T @ (weight * (p - target)) + penalty * w
-        curve = (x * (weight * (p * (1 - p) + 1e-6))[:, None]).T @ x + np.diag(penalty)
-        step = np.linalg.solve(curve, slope)
-        w -= np.clip(step, -4, 4)
-        if np.abs(step).max() < 1e-4:
+    mass = np.bincount(row, np.abs(value), len(features))
+    bound = np.bincount(column, (weight * mass)[row] * np.abs(value) / 4, size) + penalty
+    w = ahead = np.zeros(size)
+    pace = 1.0
+    for _ in range(steps):
+        p = _sigmoid(np.bincount(row, value * ahead[column], len(features)))
+        slope = np.bincount(column, value * (weight * (p - target))[row], size) + penalty * ahead
+        new, faster = ahead - slope / bound, (1 + np.sqrt(1 + 4 * pace ** 2)) / 2
+        if slope @ (new - w) > 0:  # overshot: start the acceleration afresh
+            pace = faster = 1.0
+        ahead, w, moved, pace = new + (pace - 1) / faster * (new - w), new, np.abs(new - w).max(), faster
+        if moved < 1e-5:
             break
     return w
 
@@ -181,15 +206,22 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id"
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder = _finder(stems)
         for batch in batches:
-            yield batch[["toxic", "weight"]].assign(hits=[_hits(finder, t) for t in batch["text"]])
+            yield batch[["toxic", "weight"]].assign(hits=[_hits(finder, len(stems), t) for t in batch["text"]])
 
     rows = train.mapInPandas(vote, "toxic int, weight double, hits array<int>").toPandas()
     if rows["toxic"].nunique() < 2:
-        return ToxicityModel(list(INSULTS), len(INSULTS), np.array([-4.0, 6.0, 1.0, *[0.0] * len(INSULTS)]))
-    x = np.array([model.features(h) for h in rows["hits"]])
-    label, weight = rows["toxic"].to_numpy(), rows["weight"].to_numpy()
-    target = posterior_labels(np.where(x[:, 3:3 + model.telling] > 0, 1, -1), label, weight)
-    model.weights = _linear_fit(x, target, weight)
+        return ToxicityModel(list(INSULTS), len(INSULTS), np.r_[-4.0, 6.0, 1.0, np.zeros(len(INSULTS) + len(PATTERNS))])
+    # rows with the same votes and label have the same posterior, so each kind is judged once
+    voters = np.r_[np.arange(model.telling), len(stems) + np.arange(len(PATTERNS))]
+    votes = [tuple(np.intersect1d(h, voters)) for h in rows["hits"]]
+    kinds = rows.assign(votes=votes).groupby(["votes", "toxic"], sort=False)
+    each = kinds["weight"].sum().reset_index()
+    table = np.full((len(each), len(voters)), -1, dtype=np.int8)
+    for i, fired in enumerate(each["votes"]):
+        table[i, np.searchsorted(voters, np.array(fired, dtype=np.int64))] = 1
+    target = posterior_labels(table, each["toxic"].to_numpy(), each["weight"].to_numpy())[kinds.ngroup().to_numpy()]
+    model.weights = _linear_fit([model.features(h) for h in rows["hits"]], 3 + len(stems) + len(PATTERNS), target,
+                                rows["weight"].to_numpy())
     return model
 
 

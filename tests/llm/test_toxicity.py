@@ -70,3 +70,55 @@ def test_voters_that_repeat_each_other_count_once():
     votes = np.column_stack([good, noisy(0.1), noisy(0.15), *[bad] * 12]).astype(int)
     found = toxicity.posterior_labels(votes, noisy(0.03), np.ones(4000)) > 0.5
     assert (found == truth).mean() > 0.96
+
+
+def test_label_model_equals_a_plain_version():
+    """The same expectation maximisation, one row, one voter and one pair of voters at a time."""
+    from math import exp, log, sqrt
+
+    rng = random.Random(2)
+    truth = [rng.random() < 0.3 for _ in range(80)]
+    votes = [[1 if rng.random() < (0.7 if t else 0.1 * k) else -1 for k in range(3)] for t in truth]
+    votes = [[*v, v[0]] for v in votes]  # the last voter repeats the first
+    label = [int(t != (rng.random() < 0.05)) for t in truth]
+    weight = [rng.choice([1.0, 2.5]) for _ in truth]
+    rate = toxicity.LABELLED_TOXIC
+    belief = [0.98 if x else 0.005 for x in label]
+    for _ in range(15):
+        def mean(k, side):
+            rows = [i for i, b in enumerate(belief) if (b > 0.5) == side]
+            return sum(weight[i] * (votes[i][k] == 1) for i in rows) / sum(weight[i] for i in rows)
+        means = [[mean(k, side) for side in (False, True)] for k in range(4)]
+        error = [[(v[k] == 1) - means[k][b > 0.5] for k in range(4)] for v, b in zip(votes, belief)]
+        cov = [[sum(w * e[a] * e[b] for w, e in zip(weight, error)) / sum(weight) for b in range(4)] for a in range(4)]
+        corr = [[abs(cov[a][b]) / (sqrt(cov[a][a]) * sqrt(cov[b][b])) for b in range(4)] for a in range(4)]
+        say = [1 / max(1, sum(c for c in row if c > toxicity.TOGETHER)) for row in corr]
+        on, off = sum(w * b for w, b in zip(weight, belief)), sum(w * (1 - b) for w, b in zip(weight, belief))
+        fired = [[sum(w * (b if side else 1 - b) * (v[k] == 1) for w, b, v in zip(weight, belief, votes))
+                  for side in (True, False)] for k in range(4)]
+        belief = []
+        for v, x in zip(votes, label):
+            odds = log(rate[0] / rate[1]) if x else log((1 - rate[0]) / (1 - rate[1]))
+            odds += log(on + 1) - log(off + 1)
+            odds += sum(say[k] * log((fired[k][0] + 0.1) / (on + 0.2) / ((fired[k][1] + 0.1) / (off + 0.2)))
+                        for k in range(4) if v[k] == 1)
+            belief.append(1 / (1 + exp(-odds)))
+    got = toxicity.posterior_labels(np.array(votes), np.array(label), np.array(weight))
+    assert np.allclose(got, belief, atol=1e-3)
+
+
+def test_every_typical_stem_votes(spark):
+    # made-up insults without a common beginning: more than any fixed number of places would hold
+    names = [a + b for a in ("bl", "gr", "kn", "sp", "tw", "fl", "cr", "dr", "sk", "pr") for b in
+             (x + y + z for x in "aeiou" for y in "bdfgklmnpt" for z in "aeiou")][:1200]
+    rows = [(i, f"{n} {names[(i + 1) % 1200]} {names[(i + 7) % 1200]} word", 1) for i, n in enumerate(names)]
+    rows += [(5000 + i, "word only " * 3, 0) for i in range(1200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert len(toxicity.train_toxicity(frame, frame).stems) >= len({n[:4] for n in names})
+
+
+def test_patterns_fire_on_their_own_texts():
+    # made-up toxic phrases, and a harmless one
+    texts = ["I will find you", "you are such a moron", "what an id***", "GET OUT RIGHT AWAY NOW! LEAVE THIS PLACE!", "I will be there"]
+    fired = [[i for i, p in enumerate(toxicity.PATTERNS) if p.search(t)] for t in texts]
+    assert fired == [[0], [1], [2], [3], []]
