@@ -34,7 +34,9 @@ _STARTS = np.array([s for s, _ in SCRIPTS])
 _NAMES = sorted({n for _, n in SCRIPTS})
 _SCRIPT = np.array([_NAMES.index(n) for _, n in SCRIPTS])
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Signs such as ½ and ² that Python's word pattern takes for letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 UNKNOWN = "und"
 #: Labelled documents per language to learn from; more are sampled down to about this number.
 TRAINING_ROWS = 4_000

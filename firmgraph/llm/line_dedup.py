@@ -24,15 +24,22 @@ SKETCH_BITS = 10
 NEAR = 0.15
 
 LINE = ("h1", "h2")
+#: Letters of scripts that set no blanks between words; this many count as a line of enough words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+UNSPACED_LETTERS = 8
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, min_words: int) -> DataFrame:
-    """(id, site, at, h1, h2): place and 96-bit hash of every line that is long enough."""
+    """(id, version, site, at, h1, h2): place and 96-bit hash of every line that is long enough.
+
+    ``version`` is a hash of the whole text, which tells texts with one id apart.
+    """
     line = F.trim(F.col("line"))
-    return docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"),
+    enough = rf"^\s*(?:\S+\s+){{{min_words - 1}}}\S|(?:{UNSPACED}[^\p{{L}}]*){{{UNSPACED_LETTERS}}}"
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(site_col).alias("site"),
                        F.posexplode(F.split(F.col(text_col), "\n")).alias("at", "line")) \
-        .filter(F.col("line").rlike(rf"^\s*(?:\S+\s+){{{min_words - 1}}}\S")) \
-        .select("id", "site", "at", F.xxhash64(line).alias("h1"), F.hash(line).alias("h2"))
+        .filter(F.col("line").rlike(enough)) \
+        .select("id", "version", "site", "at", F.xxhash64(line).alias("h1"), F.hash(line).alias("h2"))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -42,7 +49,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     """
     spread = lines.groupBy(*LINE).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
-        F.min(F.struct("id", "at")).alias("first"))
+        F.min(F.struct("id", "version", "at")).alias("first"))
     spread = stored(spread.filter(F.col("sites") >= min_sites * (1 - NEAR)), "line-spread")
     clear = spread.filter(F.col("sites") > min_sites * (1 + NEAR))
     close = spread.filter(F.col("sites") <= min_sites * (1 + NEAR))
@@ -74,16 +81,18 @@ def remove_boilerplate(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     lines = stored(_lines(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, site_col, min_words), "lines")
     common = boilerplate_lines(lines, min_sites)
-    places = lines.join(common, list(LINE)).filter(F.struct("id", "at") != F.col("first")) \
-        .groupBy("id").agg(F.collect_set("at").alias("_dropped"))
-    places = stored(places.withColumnRenamed("id", "_id"), "dropped-lines")
+    places = lines.join(common, list(LINE)).filter(F.struct("id", "version", "at") != F.col("first")) \
+        .groupBy("id", "version").agg(F.collect_set("at").alias("dropped"))
+    places = stored(places, "dropped-lines")
     # the same join at every size: texts are shuffled once, and no list of documents is broadcast
-    joined = docs.join(places.hint("merge"), F.col(id_col) == F.col("_id"), "left")
-    changed = F.col("_dropped").isNotNull()
-    text = F.when(changed, _without(F.when(changed, F.col(text_col)), F.coalesce("_dropped", F.array().cast("array<int>")))) \
-        .otherwise(F.col(text_col))
-    cleaned = joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])
-    return cleaned, places.select(F.col("_id").alias(id_col), F.size("_dropped").alias("removed"))
+    own = {c: F.col(f"doc.`{c}`") for c in docs.columns}
+    joined = docs.alias("doc").join(places.hint("merge").alias("place"), (own[id_col] == F.col("place.id"))
+                                    & (F.xxhash64(own[text_col]) == F.col("place.version")), "left")
+    dropped = F.col("place.dropped")
+    text = F.when(dropped.isNotNull(), _without(F.when(dropped.isNotNull(), own[text_col]),
+                                                F.coalesce(dropped, F.array().cast("array<int>")))).otherwise(own[text_col])
+    cleaned = joined.select(*[(text if c == text_col else own[c]).alias(c) for c in docs.columns])
+    return cleaned, places.select(F.col("id").alias(id_col), F.size("dropped").alias("removed"))
 
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

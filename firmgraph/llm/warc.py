@@ -134,7 +134,8 @@ class _Bytes:
 def _parse(record: bytes) -> tuple | None:
     """The fields of RECORD_SCHEMA up to the payload; None for records that are not pages."""
     head, _, content = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    lines = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    fields = {name.strip(): value.strip() for name, _, value in lines}
     kind = fields.get("WARC-Type")
     if kind not in ("response", "revisit"):
         return None

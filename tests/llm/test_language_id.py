@@ -60,3 +60,7 @@ def test_held_out_documents(spark, data_root):
     found = language_id.document_languages(spark, folder).filter("held_out")
     rows = found.join(spark.read.parquet(os.path.join(folder, "documents.parquet")), "doc_id").toPandas()
     assert len(rows) > 100 and (rows.lang == rows.lang_pred).mean() > 0.98
+
+
+def test_number_signs_are_no_letters():
+    assert language_id.WORD.findall("½ ² Ⅳ ① 7 _") == [] and language_id.WORD.findall("x² 一二 é") == ["x", "一二", "é"]

@@ -59,3 +59,9 @@ def test_magic_inside_a_record_is_no_record(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages, f"file://{tmp_path}/none")).count() == 0
+
+
+def test_headers_without_blanks():
+    record = warc._parse(b"WARC/1.0\r\nWARC-Type:response\r\nWARC-Record-ID: <urn:page:7>\r\nContent-Length:17\r\n\r\n"
+                         b"HTTP/1.1 200\r\n\r\nx")
+    assert (record[0], record[1], record[-1]) == ("7", "response", b"x")
