@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents its predecessor kept and the
 folder with the other tables. Its result is written as Parquet and read again as the next
 stage's documents, so a lost executor costs one stage at most. All stages but the last
-return documents with the columns that they were given.
+return documents with the columns that they were given. A null text counts as an empty one
+and stays null; such documents are clean, have no lines or passages and encode to no ids.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that several sites publish, but for the first occurrence of each."""
     cleaned, _ = line_dedup.remove_boilerplate(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -41,8 +44,9 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Byte-level BPE ids of every document that is left."""
-    return byte_bpe.encode(docs, byte_bpe.default_ranks())
+    """Byte-level BPE ids of every document that is left, and the digest of what they decode to."""
+    coded = byte_bpe.encode(docs, byte_bpe.default_ranks(), decoded=True)
+    return coded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
