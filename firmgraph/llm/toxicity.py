@@ -9,6 +9,7 @@ scores every document.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,19 +28,19 @@ INSULTS = ("idiot", "moron", "stupid", "scum", "loser", "clown", "trash", "pathe
            "estúpido", "imbécil", "gilipollas", "escoria")
 
 #: Ways of writing that hint at toxic texts: threats, insults to the reader's face, words with
-#: masked letters, and shouting.
-PATTERNS = tuple(re.compile(p) for p in (
-    r"(?i)\b(?:i(?:'ll| will)|je vais|ich werde|voy a) (?:\w+ )?(?:find|hurt|kill|trouver|tuer|finden|töten|matar|encontrar)",
-    rf"(?i)\b(?:you|you're|tu|t'es|du|ihr|eres) (?:\w+ ){{0,3}}(?:{'|'.join(INSULTS)})",
-    r"\b[^\W\d_]+[*$#@]{2,}",
-    r"\b(?:[A-Z]{4,}\b[ ,!]+){3}"))
+#: masked letters, and shouting. A pattern can only match texts with one of its literals, if it has any.
+PATTERNS = (
+    (("find", "hurt", "kill", "trouver", "tuer", "töten", "matar", "encontrar"), re.compile(
+        r"\b(?:i(?:'ll| will)|je vais|ich werde|voy a) (?:\w+ )?(?:find|hurt|kill|trouver|tuer|töten|matar|encontrar)", re.I)),
+    (INSULTS, re.compile(rf"\b(?:you|you're|tu|t'es|du|ihr|eres) (?:\w+ ){{0,3}}(?:{'|'.join(INSULTS)})", re.I)),
+    (("**", "$$", "##", "@@"), re.compile(r"(?<=[^\W\d_])[*$#@]{2}")),
+    ((), re.compile(r"(?:[A-Z]{4,}[ ,!]+){3}")))
 
 #: Labelled documents used per label value; more are sampled down to about this number.
 TRAINING_ROWS = 15_000
-#: Learned stems: their lengths, how many toxic documents they need, and the share of toxic ones
-#: among the documents that have them. From the higher share on, one such word is telling by itself.
+#: Learned stems: their lengths, and the least share of toxic ones among the documents that have
+#: them. From the higher share on, one such word is telling by itself.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-STEM_DOCUMENTS = 3
 STEM_PURITY, TELLING_PURITY = 0.3, 0.85
 
 #: Correlation of two voters' errors from which they count as repeating each other.
@@ -93,24 +94,36 @@ def _hits(finder: ahocorasick.Automaton, stems: int, text: str) -> list[int]:
     """Voters that fire in a text: stems once per word that begins with them, then patterns."""
     low = text.lower()
     found = [i for end, (i, size) in finder.iter(low) if end < size or not low[end - size].isalpha()] if stems else []
-    return found + [i for i, pattern in enumerate(PATTERNS, stems) if pattern.search(text)]
+    return found + [i for i, (literals, pattern) in enumerate(PATTERNS, stems)
+                    if (not literals or any(x in low for x in literals)) and pattern.search(text)]
 
 
 def typical_stems(train: DataFrame) -> dict[str, float]:
     """Word beginnings that are typical of toxic documents, with the share of toxic ones among
     the documents that have them. A longer one is left out if its own beginning is as good.
 
+    Words must be typical beyond chance: the likelihood gained by their own share of toxic
+    documents has to outweigh the number of beginnings that were tried. Copies of a text tell
+    no more than the text, so a word counts once per word that stands before it.
     ``train`` has (text, toxic, weight): a row stands for ``weight`` documents of its label.
     """
-    word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
-    words = train.select("toxic", "weight", word).groupBy("word").agg(
-        F.sum("toxic").alias("hits"), F.sum(F.col("toxic") * F.col("weight")).alias("toxic"),
-        F.sum((1 - F.col("toxic")) * F.col("weight")).alias("clean"))
+    train = train.withColumn("words", F.split(F.lower("text"), r"[^\p{L}]+"))
+    words = train.select("toxic", "weight", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
+        F.sum(F.col("toxic") * F.col("weight")).alias("toxic"), F.sum((1 - F.col("toxic")) * F.col("weight")).alias("clean"))
+    before = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.when(i > 0, F.get("words", i - 1)).alias("before")))
+    places = train.filter("toxic = 1").select(F.explode(before).alias("p")).select("p.*").distinct() \
+        .groupBy("word").agg(F.count("*").alias("places"))
     stem = F.explode(F.array_distinct(F.array(*[F.substring("word", 1, n) for n in STEM_LENGTHS])))
-    found = words.filter(F.length("word") >= min(STEM_LENGTHS)).select(stem.alias("stem"), "hits", "toxic", "clean") \
-        .groupBy("stem").agg(*[F.sum(c).alias(c) for c in ("hits", "toxic", "clean")]) \
-        .filter((F.col("hits") >= STEM_DOCUMENTS)
-                & (F.col("toxic") >= STEM_PURITY * (F.col("toxic") + F.col("clean")))).collect()  # of the sample
+    stems = words.filter(F.length("word") >= min(STEM_LENGTHS)).join(places, "word", "left") \
+        .select(stem.alias("stem"), "places", "toxic", "clean").groupBy("stem").agg(
+            F.sum("places").alias("hits"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    stems = stored(stems, "toxicity-stems")
+    base, tried = train.agg(F.sum(F.col("toxic") * F.col("weight")) / F.sum("weight")).first()[0], stems.count()
+    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    others = F.when(share < 1, (1 - share) / share * F.log((1 - share) / (1 - F.lit(base)))).otherwise(0)
+    found = stems.filter((share >= STEM_PURITY) & (share > F.lit(base))
+                         & (F.col("hits") * (F.log(share / F.lit(base)) + others) >= math.log(max(tried, 1)))).collect() \
+        if base else []  # of a bounded sample
     kept: dict[str, float] = {}
     for row in sorted(found, key=lambda r: (len(r.stem), -r.hits, r.stem)):
         purity = row.toxic / (row.toxic + row.clean)

@@ -120,5 +120,15 @@ def test_every_typical_stem_votes(spark):
 def test_patterns_fire_on_their_own_texts():
     # made-up toxic phrases, and a harmless one
     texts = ["I will find you", "you are such a moron", "what an id***", "GET OUT RIGHT AWAY NOW! LEAVE THIS PLACE!", "I will be there"]
-    fired = [[i for i, p in enumerate(toxicity.PATTERNS) if p.search(t)] for t in texts]
+    fired = [toxicity._hits(None, 0, t) for t in texts]
     assert fired == [[0], [1], [2], [3], []]
+
+
+def test_copies_of_a_toxic_text_make_no_stems(spark):
+    # made-up texts: thirty copies of one toxic text with rare words, and toxic texts with a common insult
+    rows = [(i, "grobble " + " ".join(random.Random(7).choices(WORDS, k=20)) + " zanterol quimbash", 1) for i in range(30)]
+    rows += [(100 + i, " ".join([*random.Random(i).choices(WORDS, k=20), "grobble"]), 1) for i in range(60)]
+    rows += [(300 + i, " ".join(random.Random(i).choices(WORDS, k=40)), 0) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    stems = toxicity.train_toxicity(frame, frame).stems
+    assert "grob" in stems and "zant" not in stems and "quim" not in stems
