@@ -26,6 +26,7 @@ from .operators import recheck as RC
 from .operators import registry as RG
 from .operators import sites as SI
 from .operators import state as ST
+from .operators import upkeep as UP
 from .operators.clusters import duplicate_company_clusters as _clusters
 from .operators.html_tables import page_tables
 from .operators.merge import company_resolve as _resolve
@@ -551,6 +552,44 @@ def message_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _written_requests(spark, "message_requests", OU.message_requests(*tables))
 
 
+def changed_site_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the requests for companies whose site changed its chat widget since the analysis."""
+    _prep(spark)
+    stored = _stored(spark, folder, "firms", "firm_domains", "site_analyses")
+    return _written_requests(spark, "changed_sites", EN.changed_sites(*stored, _site_pages(spark, folder)))
+
+
+def recovered_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Find missing tax ids in registry records and on own pages, and write the new companies."""
+    _prep(spark)
+    firms, domains = _stored(spark, folder, "firms", "firm_domains")
+    records = RG.registry_row_filter(RG.registry_extract(_pages(spark, folder)))
+    found = UP.missing_tax_ids(firms, domains, records, _site_pages(spark, folder)).checkpoint()
+    save_table(UP.with_tax_ids(firms, found), _session.new_run_folder(spark, "tax_ids"), "firms")
+    return found
+
+
+def refreshed_company_acts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the companies' latest registry acts up to date, and write the new companies."""
+    _prep(spark)
+    firms, sequences, outreach = _stored(spark, folder, "firms", "email_sequences", "outreach")
+    acts = UP.refreshed_acts(firms, load_input(spark, folder, "registry_acts"), OU.send_list(firms, sequences, outreach)).checkpoint()
+    save_table(UP.with_acts(firms, acts), _session.new_run_folder(spark, "acts"), "firms")
+    return acts
+
+
+def stored_replies(read: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """Write a table with the usable replies that were read, and the unusable ones with their reason."""
+    spark = read.sparkSession
+    _prep(spark)
+    read = read.checkpoint()
+    out = _session.new_run_folder(spark, name)
+    merged = OU.add_new(stored, read, name).checkpoint()
+    save_table(merged.drop("is_new"), out, name)
+    save_table(read.filter("issue IS NOT NULL").select("company_id", "issue"), out, "unusable_replies")
+    return merged
+
+
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     names = ("firms",) + CHILD_TABLES

@@ -78,6 +78,24 @@ def build_classifier_prompts(firms: DataFrame, domains: DataFrame, analyses: Dat
     return PhaseResult(rows=rows, tables={})
 
 
+def changed_sites(firms: DataFrame, domains: DataFrame, analyses: DataFrame, pages: DataFrame, *,
+                  rules: RuleLists = DEFAULT_RULES) -> DataFrame:
+    """New classification requests for analysed companies whose site has another widget since.
+
+    (company_id, domain, old_widget, new_widget, change, prompt). Only a home page fetched after
+    the analysis counts; no widget is a value like others.
+    """
+    sites = (firms.select(F.col("id").alias("company_id"), "name")
+             .join(domains.filter(F.col("validated") & F.col("domain").isNotNull()).select("company_id", "domain"), "company_id")
+             .join(analyses.select("company_id", F.col("widget").alias("old_widget"), "analyzed_at"), "company_id")
+             .withColumn("site", normalize_domain(F.col("domain"))))
+    rows = sites.join(home_pages(pages, sites, rules=rules).withColumnRenamed("widget", "new_widget"), "site") \
+        .filter((F.col("fetched_at") > F.col("analyzed_at")) & ~F.col("old_widget").eqNullSafe(F.col("new_widget")))
+    change = F.when(F.col("old_widget").isNull(), "added").when(F.col("new_widget").isNull(), "removed").otherwise("replaced")
+    prompt = classifier_prompt(F.col("name"), F.col("new_widget"), F.col("text"), F.col("chat_excerpt"))
+    return rows.select("company_id", "domain", "old_widget", "new_widget", change.alias("change"), prompt.alias("prompt"))
+
+
 def analyze_sites(firms: DataFrame, domains: DataFrame, analyses: DataFrame, pages: DataFrame,
                   replies: DataFrame, *, rules: RuleLists = DEFAULT_RULES, now: Column | None = None) -> PhaseResult:
     """Latest good reply per pending company -> typed analysis merged into site_analyses."""
