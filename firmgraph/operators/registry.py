@@ -124,25 +124,24 @@ def registry_row_filter(records: DataFrame) -> DataFrame:
 
 def registry_scope(records: DataFrame, pages: DataFrame, *, district: str = "Aveiro",
                    start: _dt.date | str | None = None, end: _dt.date | str | None = None,
-                   run_day: Column | _dt.date | str | None = None, days: int = 30) -> DataFrame:
+                   run_day: _dt.date | str | None = None, days: int = 30) -> DataFrame:
     """Records of one district whose ``dd-MM-yyyy`` act date lies in the window.
 
     Unless both ``start`` and ``end`` are given, the window is the ``days``
-    days before ``run_day`` up to that day, both ends inclusive. ``run_day``
-    may be a column; by default it is each page's capture day, the day the
-    portal applied its own default window.
+    days before ``run_day`` up to that day, both ends inclusive. By default the
+    run day is that of the newest page.
     """
-    meta = pages.select("page_id", "district", F.to_date("captured_at").alias("_captured"))
-    df = records.join(meta, "page_id").filter(F.col("district") == district)
+    df = records.join(pages.select("page_id", "district"), "page_id").filter(F.col("district") == district)
     act = F.try_to_timestamp(F.col("act_date"), F.lit("dd-MM-yyyy")).cast("date")
     if start is not None and end is not None:
         lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     else:
-        day = F.col("_captured") if run_day is None else (
-            run_day if isinstance(run_day, Column) else F.lit(run_day).cast("date"))
+        if run_day is None:
+            run_day = pages.agg(F.to_date(F.max("captured_at"))).first()[0]
+        day = F.lit(run_day).cast("date")
         lo, hi = F.date_sub(day, days), day
     strict = F.col("act_date").rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$")
-    return df.filter(strict & act.isNotNull() & act.between(lo, hi)).drop("_captured")
+    return df.filter(strict & act.isNotNull() & act.between(lo, hi))
 
 
 def latest_captures(pages: DataFrame) -> DataFrame:

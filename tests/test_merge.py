@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from firmgraph.operators.merge import company_upsert, domain_upsert, email_upsert
+from firmgraph.operators.merge import analysis_upsert, company_upsert, domain_upsert, email_upsert
 from firmgraph.operators.state import pending_discovery
 
 FIRMS = "id long, tax_id string, name string, municipality string, district string, source string"
@@ -140,3 +140,21 @@ def test_unvalidated_row_is_not_pending(spark):
     firms = spark.createDataFrame([(1, None, "A", "X", "Aveiro", "csv_manual"), (2, None, "B", "X", "Aveiro", "csv_manual")], FIRMS)
     domains = spark.createDataFrame([(1, None, False)], "company_id long, domain string, validated boolean")
     assert [r.id for r in pending_discovery(firms, domains).collect()] == [2]
+
+
+def test_new_analysis_replaces_the_stored_one_with_its_nulls(spark):
+    day = dt.datetime(2025, 1, 1)
+    schema = "company_id long, chatbot_type string, widget string, failure_example string, signals_json string, analyzed_at timestamp"
+    stored = spark.createDataFrame([(1, "chatbot_ia_real", "crisp", "x", "{}", day), (2, "sem_chatbot", "drift", "y", "{}", day)], schema)
+    new = spark.createDataFrame([(1, "sem_chatbot", None, None, None, day), (3, "sem_chatbot", None, None, None, day)], schema)
+    assert sorted(tuple(r)[:5] for r in analysis_upsert(stored, new).collect()) == [
+        (1, "sem_chatbot", None, None, None), (2, "sem_chatbot", "drift", "y", "{}"), (3, "sem_chatbot", None, None, None)]
+
+
+def test_latest_of_repeated_addresses_stays(spark):
+    days = [dt.datetime(2025, 1, d) for d in (1, 2)]
+    rows = [(1, "a@x.pt", "/new", days[1]), (1, "a@x.pt", "/old", days[0]), (2, "b@x.pt", None, days[0]), (2, "b@x.pt", "/b", days[0]),
+            (2, "b@x.pt", "/a", days[0]), (3, None, None, days[0]), (3, None, "/x", days[0]), (4, "c@x.pt", "/", None)]
+    stored = spark.createDataFrame(rows, "company_id long, email string, source_path string, created_at timestamp")
+    got = {(r.company_id, r.source_path, r.created_at) for r in email_upsert(stored, stored.limit(0)).collect()}
+    assert got == {(1, "/new", days[1]), (2, "/a", days[0]), (3, "/x", days[0]), (4, "/", None)}
