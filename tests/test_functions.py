@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmgraph.functions.domains import normalize_domain, resolve_url
 from firmgraph.functions.replies import json_span, parse_reply
-from firmgraph.functions.scoring import lcs_length, name_score, token_set_ratio
+from firmgraph.functions.scoring import lcs_length, lcs_lengths, name_scores, token_set_ratios
 from firmgraph.functions.widgets import WIDGET_SIGNATURES, detect_widget
 
 
@@ -90,12 +90,16 @@ def test_lcs_matches_dynamic_programming(a, b):
     assert lcs_length(a, b) == _lcs_dp(a, b)
 
 
+def test_lcs_of_a_batch():
+    rng = random.Random(3)
+    pairs = [tuple("".join(rng.choices("abcdé𓀀 ", k=rng.choice((0, 1, 5, 30, 63, 64, 65, 90)))) for _ in range(2)) for _ in range(300)]
+    assert lcs_lengths(pairs).tolist() == [_lcs_dp(a, b) for a, b in pairs]
+
+
 def test_token_set_ratio_examples():
-    assert token_set_ratio("acme lda", "lda acme porto") == 100.0
-    assert token_set_ratio("abcd", "abce") == 75.0
-    assert token_set_ratio("", "abc") == 0.0
+    assert token_set_ratios([("acme lda", "lda acme porto"), ("abcd", "abce"), ("", "abc")]).tolist() == [100.0, 75.0, 0.0]
     # company name in upper case with a suffix against its mixed-case title
-    assert name_score("CERÂMICA BOGABO S.A.", "Cerâmica Bogabo", "bogabo.pt") >= 70
+    assert name_scores(["CERÂMICA BOGABO S.A."], ["Cerâmica Bogabo"], ["bogabo.pt"])[0] >= 70
 
 
 def test_token_set_ratio_brute_force():
@@ -118,7 +122,7 @@ def test_token_set_ratio_brute_force():
             def r(x, y):
                 return 200.0 * _lcs_dp(x, y) / (len(x) + len(y)) if (x or y) else 0.0
             expect = max(r(inter, fa), r(inter, fb), r(fa, fb))
-        assert abs(token_set_ratio(a, b) - expect) < 1e-9
+        assert abs(token_set_ratios([(a, b)])[0] - expect) < 1e-9
 
 
 def test_unescape_each_matches_piecewise_decoding(spark):
