@@ -30,9 +30,10 @@ def test_resume_after_stop_equals_one_run(spark, sf001):
     # running again over the same state folder changes nothing
     again, _ = enrichment_run(spark, inputs, stored, folder)
     assert rows(again, *cols) == rows(resumed, *cols)
-    # a fresh pass over the finished state finds no search or reply work left
+    # a fresh pass over the finished state leaves every row of every table as it was
     _, later = enrichment_run(spark, inputs, state, tempfile.mkdtemp(prefix="run-c-"))
-    assert later["site_analyses"].count() == state["site_analyses"].count()
+    for name in STORED_SCHEMAS:
+        assert rows(later[name], *later[name].columns) == rows(state[name], *state[name].columns), name
 
 
 def test_streamed_discovery_equals_batch(spark, sf001):
