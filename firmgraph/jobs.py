@@ -32,7 +32,7 @@ from .operators.html_tables import page_tables
 from .operators.merge import company_resolve as _resolve
 from .operators.merge import company_upsert as _upsert
 from .operators.merge import domain_upsert
-from .operators.preview import rule_list_preview
+from .operators.preview import import_change_report, rule_list_preview
 from .operators.quality import cascade_delete as _cascade
 from .operators.quality import constraint_check as _check
 from .plans import enrich as EN
@@ -105,6 +105,12 @@ def _named_rows(spark, folder):
     return rows.filter(F.col("issue").isNull() | (F.col("issue") != "no_name"))
 
 
+def _incoming_companies(spark, folder):
+    return _named_rows(spark, folder).select(
+        F.col("file").alias("o1"), F.col("seq").alias("o2"), F.lit(0).cast("long").alias("o3"), "name", "tax_id",
+        "activity_code", "municipality", "parish", "district", F.lit("csv_manual").alias("source"))
+
+
 def csv_row_matches(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     (firms,) = _stored(spark, folder, "firms")
@@ -114,11 +120,7 @@ def csv_row_matches(spark: SparkSession, folder: str) -> DataFrame:
 def merged_companies(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     (firms,) = _stored(spark, folder, "firms")
-    rows = _named_rows(spark, folder)
-    incoming = rows.select(F.col("file").alias("o1"), F.col("seq").alias("o2"), F.lit(0).cast("long").alias("o3"),
-                           "name", "tax_id", "activity_code", "municipality", "parish", "district",
-                           F.lit("csv_manual").alias("source"))
-    companies, mapping, rejects = _upsert(firms, incoming)
+    companies, mapping, rejects = _upsert(firms, _incoming_companies(spark, folder))
     out = _session.new_run_folder(spark, "company_upsert")
     save_table(companies, out, "firms")
     save_table(mapping.select(F.col("o1").alias("file"), F.col("o2").alias("seq"), "company_id"), out, "mapping")
@@ -127,6 +129,16 @@ def merged_companies(spark: SparkSession, folder: str) -> DataFrame:
         "id", "tax_id", "name", "activity_code", "municipality", "parish", "district", "source")
 
 
+def import_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored company values that importing the CSV files would overwrite. Nothing is imported."""
+    _prep(spark)
+    (firms,) = _stored(spark, folder, "firms")
+    incoming = _incoming_companies(spark, folder).checkpoint()
+    companies, mapping, _ = _upsert(firms, incoming)
+    return import_change_report(firms, incoming, companies, mapping).select(
+        "company_id", "field", "old_value", "new_value", F.col("o1").alias("file"), F.col("o2").alias("seq"), "matched_by")
+
+
 def csv_import(spark: SparkSession, folder: str) -> DataFrame:
     _prep(spark)
     firms, domains, imported = _stored(spark, folder, "firms", "firm_domains", "csv_imports")
