@@ -4,8 +4,9 @@ A text is cut into parts of some words, and each part's digest is added to three
 a small table. Subtracting the tables of two versions cancels all they share. A cell left with
 a single digest reveals it; taking that digest out of its other cells bares further ones, until
 all differing digests are known. If some stay hidden, the table was too small for the
-difference, and both versions are compared again with a larger one. Everything is built from
-Spark's own functions.
+difference, and both versions are compared again with a larger one. A text's fingerprint is
+its smallest table, written as hex digits, so fingerprints are compared by subtracting them.
+Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from .common import stored
 #: Words of one part. The first parts of a text are smaller, so that short texts have several, too:
 #: so many of each size given. Where a text is cut depends on the words before, never on its length.
 PART_WORDS = 16
+#: A run of other characters than blanks counts as a word for every so many characters. So texts in
+#: scripts without blanks have parts, too.
+WORD_CHARS = 12
 FIRST_SIZES, FIRST_PARTS = (1, 2, 4, 8), 4
 #: Cells per third of the table that a written fingerprint has.
 WRITTEN_CELLS = 8
@@ -30,6 +34,9 @@ ENLARGE, ATTEMPTS = 2, 10
 
 _CHECK = 9
 _NEGATIVE = -(1 << 63)
+_WORD = rf"\S{{1,{WORD_CHARS}}}+"
+#: Hex digits of a written cell: its count, the sum of its digests and that of their check sums.
+_DIGITS = (8, 16, 16)
 
 
 def _first_parts(words: Column) -> Column:
@@ -45,21 +52,83 @@ def paragraph_digests(text: str) -> Column:
     A null, empty or blank text has none.
     """
     column = F.coalesce(F.col(text), F.lit(""))
-    start = F.regexp_extract(column, rf"^(?:\s*+\S++){{0,{sum(FIRST_SIZES) * FIRST_PARTS}}}+", 0)
-    words = F.array(F.regexp_extract_all(start, F.lit(r"\S++"), F.lit(0)))  # of one element, to be split once
+    start = F.regexp_extract(column, rf"^(?:\s*+{_WORD}){{0,{sum(FIRST_SIZES) * FIRST_PARTS}}}+", 0)
+    words = F.array(F.regexp_extract_all(start, F.lit(_WORD), F.lit(0)))  # of one element, to be split once
     later = F.regexp_extract_all(F.substring(column, F.length(start) + 1, F.length(column)),
-                                 F.lit(rf"\S++(?:[^\S\n]++\S++){{0,{PART_WORDS - 1}}}+"), F.lit(0))
+                                 F.lit(rf"{_WORD}(?:[^\S\n]*+{_WORD}){{0,{PART_WORDS - 1}}}+"), F.lit(0))
     parts = F.concat(F.flatten(F.transform(words, _first_parts)), later)
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _slots(digest: Column) -> Column:
+    """Places of a digest in the three thirds of a written table."""
+    return F.array(*[F.pmod(F.xxhash64(digest, F.lit(third)), F.lit(WRITTEN_CELLS)) for third in range(3)])
+
+
 def fingerprint(digests: str) -> Column:
-    """The sums of a small table's cells as hex digits. Texts with the same parts have the same one."""
-    def cell(third: int, at: int) -> Column:
-        inside = F.filter(F.col(digests), lambda d: F.pmod(F.shiftright(d, 8 * third), F.lit(WRITTEN_CELLS)) == at)
-        return F.lpad(F.hex(F.aggregate(inside, F.lit(0).cast("long"), lambda total, d: total.bitwiseXOR(d))), 16, "0")
+    """The smallest table of some digests: count, sum and check sum of each cell as hex digits.
+
+    Texts with the same parts have the same fingerprint; null digests count as none.
+    """
+    zero = F.struct(*[F.lit(0).cast("long").alias(c) for c in ("key", "check")])
+
+    def cell(entries: Column, third: int, at: int) -> Column:
+        inside = F.filter(entries, lambda e: e["slots"][third] == at)
+        sums = _bound(inside, lambda i: F.struct(F.size(i).alias("n"), F.aggregate(i, zero, lambda total, e: F.struct(
+            total["key"].bitwiseXOR(e["key"]).alias("key"), total["check"].bitwiseXOR(e["check"]).alias("check"))).alias("s")))
+        return _bound(sums, lambda c: F.concat(*[F.lpad(F.hex(v), digits, "0") for v, digits in
+                                                 zip((c["n"], c["s"]["key"], c["s"]["check"]), _DIGITS)]))
 
-    return F.lower(F.concat(*[cell(third, at) for third in range(3) for at in range(WRITTEN_CELLS)]))
+    entries = F.transform(F.coalesce(F.col(digests), F.array().cast("array<bigint>")), lambda d: F.struct(
+        d.alias("key"), F.xxhash64(d, F.lit(_CHECK)).alias("check"), _slots(d).alias("slots")))
+    return F.lower(_bound(entries, lambda e: F.concat(
+        *[cell(e, third, at) for third in range(3) for at in range(WRITTEN_CELLS)])))
+
+
+def _read(written: Column, cell: Column, field: int) -> Column:
+    start = cell * sum(_DIGITS) + sum(_DIGITS[:field]) + 1
+    return F.conv(F.substring(written, start, F.lit(_DIGITS[field])), 16, -10).cast("long")
+
+
+def fingerprint_likeness(old: str, new: str) -> Column:
+    """Share of digests that two fingerprints have in common, 0 to 1; null if the tables are too small to tell.
+
+    The tables are subtracted and peeled within the row. Two empty tables are alike.
+    """
+    cells = F.sequence(F.lit(0), F.lit(3 * WRITTEN_CELLS - 1))
+    a, b = F.col(old), F.col(new)
+    difference = F.transform(cells, lambda i: F.struct(
+        (_read(a, i, 0) - _read(b, i, 0)).alias("n"), _read(a, i, 1).bitwiseXOR(_read(b, i, 1)).alias("key"),
+        _read(a, i, 2).bitwiseXOR(_read(b, i, 2)).alias("check")))
+    total = F.aggregate(F.slice(cells, 1, WRITTEN_CELLS), F.lit(0).cast("long"),
+                        lambda n, i: n + _read(a, i, 0) + _read(b, i, 0))
+
+    def third_of(i: Column) -> Column:
+        return F.floor(i / WRITTEN_CELLS).cast("int")
+
+    def without(cell: Column, i: Column, found: Column) -> Column:
+        here = F.filter(found, lambda f: F.get(f["slots"], third_of(i)) == i % WRITTEN_CELLS)
+        return F.aggregate(here, cell, lambda c, f: F.struct(
+            (c["n"] - f["n"]).alias("n"), c["key"].bitwiseXOR(f["key"]).alias("key"),
+            c["check"].bitwiseXOR(f["check"]).alias("check")))
+
+    def peel(state: Column, turn: Column) -> Column:
+        alone = F.filter(state["cells"], lambda c, i: (third_of(i) == turn % 3) & (F.abs(c["n"]) == 1)
+                         & (F.xxhash64(c["key"], F.lit(_CHECK)) == c["check"]))
+        found = F.transform(alone, lambda c: F.struct(
+            c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"), _slots(c["key"]).alias("slots")))
+        return _bound(found, lambda f: F.struct(F.transform(state["cells"], lambda c, i: without(c, i, f)).alias("cells"),
+                                                (state["found"] + F.size(f)).alias("found")))
+
+    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"))
+    peeled = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, peel)
+    share = _bound(peeled, lambda p: F.when(~F.exists(p["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), p["found"]))
+    return F.when(a == b, 1.0).otherwise(1 - share / total)
 
 
 def _place(digest: Column, third: int) -> Column:
@@ -136,9 +205,18 @@ def version_changes(pairs: DataFrame, *, expected: float = 0.5, listed: bool = T
 def likeness(pairs: DataFrame, *, expected: float = 0.5) -> DataFrame:
     """(pair, likeness) for rows of (pair, old, new): the share of digests that both versions have, 0 to 1.
 
-    Two versions without digests are alike. See `version_changes` for odd rows.
+    The versions' fingerprints are compared; only pairs that differ in more than these can hold
+    need larger tables. Two versions without digests are alike. See `version_changes` for odd rows.
     """
-    sizes = pairs.groupBy("pair").agg(F.first(F.coalesce(F.size("old"), F.lit(0)) + F.coalesce(F.size("new"), F.lit(0))).alias("n"))
-    changes = version_changes(pairs, expected=expected, listed=False).withColumnRenamed("pair", "changed")
-    return sizes.join(changes, F.col("pair").eqNullSafe(F.col("changed"))).select(
-        "pair", F.when(F.col("n") == 0, 1.0).otherwise(1 - (F.col("removed") + F.col("added")) / F.col("n")).alias("likeness"))
+    near = fingerprint_likeness("old_print", "new_print")
+    compared = stored(pairs.select("pair", "old", "new", fingerprint("old").alias("old_print"), fingerprint("new").alias("new_print"))
+                      .select("pair", "old", "new", near.alias("likeness"))
+                      .select("pair", "likeness", *[F.when(F.col("likeness").isNull(), F.col(v)).alias(v) for v in ("old", "new")]),
+                      "compared-fingerprints")
+    larger = compared.filter("likeness IS NULL")
+    sizes = larger.groupBy("pair").agg(F.first(F.coalesce(F.size("old"), F.lit(0)) + F.coalesce(F.size("new"), F.lit(0))).alias("n"))
+    changes = version_changes(larger, expected=expected, listed=False).withColumnRenamed("pair", "changed")
+    rest = sizes.join(changes, F.col("pair").eqNullSafe(F.col("changed"))) \
+        .select("pair", (1 - (F.col("removed") + F.col("added")) / F.col("n")).alias("likeness"))
+    return compared.filter("likeness IS NOT NULL").select("pair", "likeness").unionByName(rest) \
+        .groupBy("pair").agg(F.max("likeness").alias("likeness"))

@@ -49,4 +49,28 @@ def test_equal_texts_have_equal_fingerprints(spark):
     prints = [r[0] for r in frame.withColumn("d", paragraph_digests("text")).orderBy("doc_id")
               .select(fingerprint.fingerprint("d")).collect()]
     assert prints[0] == prints[1] and prints[2] == prints[3] and len(set(prints)) == 5
-    assert {len(p) for p in prints} == {24 * 16}
+    assert {len(p) for p in prints} == {24 * 40}
+
+
+def test_fingerprints_alone_tell_small_differences(spark):
+    rng = random.Random(4)
+    digests = lambda n: [rng.randrange(-2**63, 2**63) for _ in range(n)]
+    rows = []
+    for i in range(300):
+        common, removed, added = digests(rng.choice([0, 5, 90])), digests(rng.choice([0, 1, 4, 40])), digests(rng.choice([0, 2, 5]))
+        rows.append((i, common + removed, added + common))
+    frame = spark.createDataFrame(rows, "pair long, old array<long>, new array<long>")
+    prints = frame.select("pair", fingerprint.fingerprint("old").alias("a"), fingerprint.fingerprint("new").alias("b"))
+    got = {r[0]: r[1] for r in prints.select("pair", fingerprint.fingerprint_likeness("a", "b")).collect()}
+    differing = {i: len(set(a) ^ set(b)) for i, a, b in rows}
+    want = {i: 1 - differing[i] / (len(a) + len(b)) if a or b else 1.0 for i, a, b in rows}
+    assert {i: n for i, n in got.items() if n is not None} == {i: pytest.approx(want[i]) for i, n in got.items() if n is not None}
+    small = [got[i] is not None for i, n in differing.items() if n <= 9]
+    assert sum(small) > 0.9 * len(small) and all(got[i] is None for i, n in differing.items() if n > 24)
+    assert {r.pair: r.likeness for r in likeness(frame).collect()} == {i: pytest.approx(w) for i, w in want.items()}
+
+
+def test_texts_without_blanks_have_parts(spark):
+    # made-up text: characters in no sensible order
+    text = "".join(chr(0x4E00 + i * i % 5003) for i in range(900))
+    assert likeness(_pairs(spark, [(1, text, text[:700] + text[:200])])).first().likeness > 0.6
