@@ -65,9 +65,9 @@ def _bound(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _slots(digest: Column) -> Column:
-    """Places of a digest in the three thirds of a written table."""
-    return F.array(*[F.pmod(F.xxhash64(digest, F.lit(third)), F.lit(WRITTEN_CELLS)) for third in range(3)])
+def _slot(digest: Column, third: int) -> Column:
+    """Place of a digest in one third of a written table. Digests are hashes, so their own bits will do."""
+    return F.pmod(F.shiftright(digest, 20 * third), F.lit(WRITTEN_CELLS))
 
 
 def fingerprint(digests: str) -> Column:
@@ -75,24 +75,25 @@ def fingerprint(digests: str) -> Column:
 
     Texts with the same parts have the same fingerprint; null digests count as none.
     """
-    zero = F.struct(*[F.lit(0).cast("long").alias(c) for c in ("key", "check")])
+    zero = F.struct(*[F.lit(0).cast("long").alias(c) for c in ("n", "key", "check")])
 
-    def cell(entries: Column, third: int, at: int) -> Column:
-        inside = F.filter(entries, lambda e: e["slots"][third] == at)
-        sums = _bound(inside, lambda i: F.struct(F.size(i).alias("n"), F.aggregate(i, zero, lambda total, e: F.struct(
-            total["key"].bitwiseXOR(e["key"]).alias("key"), total["check"].bitwiseXOR(e["check"]).alias("check"))).alias("s")))
-        return _bound(sums, lambda c: F.concat(*[F.lpad(F.hex(v), digits, "0") for v, digits in
-                                                 zip((c["n"], c["s"]["key"], c["s"]["check"]), _DIGITS)]))
+    def cell(third: int, at: int) -> Column:
+        sums = F.aggregate(F.filter(F.col(digests), lambda d: _slot(d, third) == at), zero, lambda total, d: F.struct(
+            (total["n"] + 1).alias("n"), total["key"].bitwiseXOR(d).alias("key"),
+            total["check"].bitwiseXOR(F.xxhash64(d, F.lit(_CHECK))).alias("check")),
+            lambda c: F.concat(*[F.lpad(F.hex(c[f]), size, "0") for f, size in zip(("n", "key", "check"), _DIGITS)]))
+        return F.coalesce(sums, F.lit("0" * sum(_DIGITS)))
 
-    entries = F.transform(F.coalesce(F.col(digests), F.array().cast("array<bigint>")), lambda d: F.struct(
-        d.alias("key"), F.xxhash64(d, F.lit(_CHECK)).alias("check"), _slots(d).alias("slots")))
-    return F.lower(_bound(entries, lambda e: F.concat(
-        *[cell(e, third, at) for third in range(3) for at in range(WRITTEN_CELLS)])))
+    return F.lower(F.concat(*[cell(third, at) for third in range(3) for at in range(WRITTEN_CELLS)]))
 
 
-def _read(written: Column, cell: Column, field: int) -> Column:
-    start = cell * sum(_DIGITS) + sum(_DIGITS[:field]) + 1
-    return F.conv(F.substring(written, start, F.lit(_DIGITS[field])), 16, -10).cast("long")
+def _cells(written: str) -> Column:
+    """The cells of a fingerprint, still as hex digits."""
+    return F.regexp_extract_all(F.col(written), F.lit(f".{{{sum(_DIGITS)}}}"), F.lit(0))
+
+
+def _read(cell: Column, field: int) -> Column:
+    return F.conv(F.substring(cell, sum(_DIGITS[:field]) + 1, _DIGITS[field]), 16, -10).cast("long")
 
 
 def fingerprint_likeness(old: str, new: str) -> Column:
@@ -100,35 +101,30 @@ def fingerprint_likeness(old: str, new: str) -> Column:
 
     The tables are subtracted and peeled within the row. Two empty tables are alike.
     """
-    cells = F.sequence(F.lit(0), F.lit(3 * WRITTEN_CELLS - 1))
-    a, b = F.col(old), F.col(new)
-    difference = F.transform(cells, lambda i: F.struct(
-        (_read(a, i, 0) - _read(b, i, 0)).alias("n"), _read(a, i, 1).bitwiseXOR(_read(b, i, 1)).alias("key"),
-        _read(a, i, 2).bitwiseXOR(_read(b, i, 2)).alias("check")))
-    total = F.aggregate(F.slice(cells, 1, WRITTEN_CELLS), F.lit(0).cast("long"),
-                        lambda n, i: n + _read(a, i, 0) + _read(b, i, 0))
-
-    def third_of(i: Column) -> Column:
-        return F.floor(i / WRITTEN_CELLS).cast("int")
+    difference = F.zip_with(_cells(old), _cells(new), lambda a, b: F.struct(
+        (_read(a, 0) - _read(b, 0)).alias("n"), _read(a, 1).bitwiseXOR(_read(b, 1)).alias("key"),
+        _read(a, 2).bitwiseXOR(_read(b, 2)).alias("check")))
+    total = F.aggregate(F.concat(*[F.slice(_cells(v), 1, WRITTEN_CELLS) for v in (old, new)]), F.lit(0).cast("long"),
+                        lambda n, cell: n + _read(cell, 0))
 
     def without(cell: Column, i: Column, found: Column) -> Column:
-        here = F.filter(found, lambda f: F.get(f["slots"], third_of(i)) == i % WRITTEN_CELLS)
-        return F.aggregate(here, cell, lambda c, f: F.struct(
+        return F.aggregate(F.filter(found, lambda f: F.array_contains(f["slots"], i)), cell, lambda c, f: F.struct(
             (c["n"] - f["n"]).alias("n"), c["key"].bitwiseXOR(f["key"]).alias("key"),
             c["check"].bitwiseXOR(f["check"]).alias("check")))
 
-    def peel(state: Column, turn: Column) -> Column:
-        alone = F.filter(state["cells"], lambda c, i: (third_of(i) == turn % 3) & (F.abs(c["n"]) == 1)
+    def peel(state: Column, first: Column) -> Column:
+        alone = F.filter(state["cells"], lambda c, i: (F.abs(c["n"]) == 1) & (i >= first) & (i < first + WRITTEN_CELLS)
                          & (F.xxhash64(c["key"], F.lit(_CHECK)) == c["check"]))
         found = F.transform(alone, lambda c: F.struct(
-            c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"), _slots(c["key"]).alias("slots")))
-        return _bound(found, lambda f: F.struct(F.transform(state["cells"], lambda c, i: without(c, i, f)).alias("cells"),
-                                                (state["found"] + F.size(f)).alias("found")))
+            c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"), F.array(*[(_slot(c["key"], t) + t * WRITTEN_CELLS).cast("int") for t in range(3)]).alias("slots")))
+        return _bound(found, lambda f: F.when(F.size(f) == 0, state).otherwise(F.struct(
+            F.transform(state["cells"], lambda c, i: without(c, i, f)).alias("cells"), (state["found"] + F.size(f)).alias("found"))))
 
     start = F.struct(difference.alias("cells"), F.lit(0).alias("found"))
-    peeled = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, peel)
+    thirds = F.array(*[F.lit(r % 3 * WRITTEN_CELLS) for r in range(ROUNDS)])
+    peeled = F.aggregate(thirds, start, peel)
     share = _bound(peeled, lambda p: F.when(~F.exists(p["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), p["found"]))
-    return F.when(a == b, 1.0).otherwise(1 - share / total)
+    return F.when(F.col(old) == F.col(new), 1.0).otherwise(1 - share / total)
 
 
 def _place(digest: Column, third: int) -> Column:
