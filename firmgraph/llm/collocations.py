@@ -63,14 +63,14 @@ def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[by
 
 
 def _phrase_numbers(lang: str, words: list[bytes], numbers: _Numbers) -> list[np.ndarray]:
-    """A number for the two and for the three words from each place on; 0 across a phrase's end."""
+    """A number for the two and for the three words from each place on; 0 across a phrase's end only."""
     one = np.fromiter(map(numbers.__getitem__, words), dtype=np.uint64, count=len(words))
-    out, longer = [], one ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
-    longer[one == 0] = 0
+    out, longer, inside = [], one ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode())), one != 0
     for size in (1, 2):
         mixed = longer[:-1] * _MIX
-        longer = np.where((longer[:-1] != 0) & (one[size:] != 0), ((mixed ^ (mixed >> np.uint64(29))) + one[size:]) * _MIX, 0)
-        out.append(longer)
+        longer = ((mixed ^ (mixed >> np.uint64(29))) + one[size:]) * _MIX
+        inside = inside[:-1] & (one[size:] != 0)
+        out.append(np.where(inside, longer | np.uint64(1), np.uint64(0)))
     return out
 
 

@@ -47,6 +47,14 @@ def test_equals_a_plain_count(spark, data_root, monkeypatch, held):
     assert [tuple(r) for r in got] == want and len(want) > 100
 
 
+def test_phrases_that_begin_with_the_name_of_their_language(spark):
+    rows = [("es", "es un libro. esto es todo")] * 12 + [("it", "it is, it is")] * 5
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    got = collocations.collocations(docs).orderBy("lang", "rank").collect()
+    assert [tuple(r) for r in got] == plain_collocations(rows, 10, 2000, 50)
+    assert {r.phrase for r in got} == {"es un libro", "esto es todo", "it is"}
+
+
 def test_products_beyond_64_bits(spark, monkeypatch):
     n = 3_000_000_000
     rows = [("x", p, len(p.split()), c) for p, c in [("", 9 * n), ("a", 2 * n), ("b", 3 * n), ("a b", n)]]
