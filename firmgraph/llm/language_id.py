@@ -37,6 +37,8 @@ _SCRIPT = np.array([_NAMES.index(n) for _, n in SCRIPTS])
 #: Signs such as ½ and ² that Python's word pattern takes for letters.
 NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
 WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+#: The same and number signs, found much faster.
+_RUN = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 #: Labelled documents per language to learn from; more are sampled down to about this number.
 TRAINING_ROWS = 4_000
@@ -54,6 +56,14 @@ BUCKETS = 1 << 16
 _MARK = 10
 
 
+def words_of(text: str) -> list[str]:
+    """All matches of ``WORD``. Only the few runs that hold a number sign are searched for it."""
+    runs = _RUN.findall(text)
+    if not runs or "".join(runs).isalpha():
+        return runs
+    return [word for run in runs for word in ((run,) if run.isalpha() else WORD.findall(run))]
+
+
 def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(buckets, valid, first): the two n-grams that start at each byte of the marked words,
     whether they stay in their word, and the place where each word begins."""
@@ -110,7 +120,7 @@ class LanguageModel:
         places, lengths = [], []
         for rows in text_blocks(texts):
             for text in texts.iloc[rows]:
-                words = WORD.findall(text.lower())
+                words = words_of(text.lower())
                 places.append(np.fromiter(map(self._ids.__getitem__, words), dtype=np.int32, count=len(words)))
                 lengths.append(np.fromiter(map(len, words), dtype=np.int32, count=len(words)))
             self._extend()
@@ -193,7 +203,7 @@ def train_language_model(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
             for lang, texts in batch.groupby("lang")["text"]:
                 seen = grams.setdefault(lang, np.zeros(BUCKETS + len(_NAMES)))
                 for rows in text_blocks(texts):
-                    words = [w for t in texts.iloc[rows] for w in WORD.findall(t.lower())]
+                    words = [w for t in texts.iloc[rows] for w in words_of(t.lower())]
                     for i in range(0, len(words), 100_000):
                         part = words[i:i + 100_000]
                         codes, valid, _ = _grams(part)

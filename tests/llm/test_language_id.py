@@ -64,3 +64,9 @@ def test_held_out_documents(spark, data_root):
 
 def test_number_signs_are_no_letters():
     assert language_id.WORD.findall("½ ² Ⅳ ① 7 _") == [] and language_id.WORD.findall("x² 一二 é") == ["x", "一二", "é"]
+
+
+def test_words_are_found_as_the_pattern_says():
+    every = "".join(c for c in map(chr, range(0x30000)) if c.isprintable())
+    for text in ("", "12 %", "no signs_here", "x²y ½ a", every):
+        assert language_id.words_of(text) == language_id.WORD.findall(text)
