@@ -5,7 +5,7 @@ import time
 
 import pandas as pd
 
-from firmgraph.operators.merge import _replay_partitions, company_resolve
+from firmgraph.operators.merge import ROWS_HELD, _replay_partitions, company_resolve
 from firmgraph.plans.importing import import_companies, import_registry
 from firmgraph.sources.csv_files import read_companies
 from firmgraph.tables import STORED_SCHEMAS
@@ -73,13 +73,24 @@ def test_registry_import(spark):
     assert result.counters.first().asDict() == {"pages": 2, "records": 4, "invalid_records": 1, "upserts": 2}
 
 
+def tangled_rows(n):
+    """Incoming rows of one group, two for each tax id."""
+    frame = pd.DataFrame({"label": "x", "phase": 1, "id": None, "o1": "f", "o2": range(n), "o3": 0,
+                          "name": [f"n{i}" for i in range(n)], "tax_id": [str(i // 2) for i in range(n)]})
+    for c in ("activity_code", "municipality", "parish", "act_date", "act_type", "status", "source_url",
+              "raw_html_path", "district", "source", "created_at"):
+        frame[c] = None
+    return frame
+
+
+def test_replay_holds_few_rows_at_a_time():
+    sizes = [len(f) for f in _replay_partitions([tangled_rows(5 * ROWS_HELD)])]
+    assert max(sizes) <= ROWS_HELD and sum(sizes) == 7.5 * ROWS_HELD
+
+
 def test_replay_time_grows_with_the_rows():
     def seconds(n):
-        frame = pd.DataFrame({"label": "x", "phase": 1, "id": None, "o1": "f", "o2": range(n), "o3": 0,
-                              "name": [f"n{i}" for i in range(n)], "tax_id": [str(i // 2) for i in range(n)]})
-        for c in ("activity_code", "municipality", "parish", "act_date", "act_type", "status", "source_url",
-                  "raw_html_path", "district", "source", "created_at"):
-            frame[c] = None
+        frame = tangled_rows(n)
         started = time.process_time()
         assert sum(len(f) for f in _replay_partitions([frame])) == n + n // 2
         return time.process_time() - started
